@@ -1,0 +1,77 @@
+"""Leaf paths and value kinds of JSON documents, for schema inference.
+
+A small per-record helper: it walks one JSON text and yields the distinct
+(path, kind) pairs of its non-null scalars.  Spark runs it in Arrow batches
+and does the aggregation across all records (see
+:mod:`pagetide.operators.normalize`).
+"""
+
+from __future__ import annotations
+
+import json
+import re
+
+import pandas as pd
+
+ISO_DATETIME = re.compile(
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+)
+
+# Kinds of non-null values: scalar kinds, then containers.
+BOOLEAN, INTEGER, FRACTION, DATETIME, TEXT, CONTAINER = "boolean", "integer", "fraction", "datetime", "text", "container"
+
+
+def _valid_datetime(text: str) -> bool:
+    if not ISO_DATETIME.match(text):
+        return False
+    hour, minute, second = int(text[11:13]), int(text[14:16]), int(text[17:19])
+    month, day = int(text[5:7]), int(text[8:10])
+    return hour < 24 and minute < 60 and second < 60 and 1 <= month <= 12 and 1 <= day <= 31
+
+
+def kind_of(value) -> str | None:
+    if value is None:
+        return None
+    if isinstance(value, bool):
+        return BOOLEAN
+    if isinstance(value, int):
+        return INTEGER
+    if isinstance(value, float):
+        return FRACTION
+    if isinstance(value, str):
+        return DATETIME if _valid_datetime(value) else TEXT
+    return CONTAINER
+
+
+def leaf_kinds(text: str) -> list[tuple[str, str]]:
+    """Distinct (path, kind) of one JSON document's non-null values.
+
+    Object keys are joined by '.', array elements add '[]' to their parent
+    (``labels[].name``).  Containers are reported too, so that a path that
+    is an object in one record and a scalar in another can be detected.
+    """
+    try:
+        doc = json.loads(text)
+    except (TypeError, ValueError):
+        return []
+    out: set[tuple[str, str]] = set()
+    stack = [("", doc)]
+    while stack:
+        path, value = stack.pop()
+        kind = kind_of(value)
+        if kind is None:
+            continue
+        if path:
+            out.add((path, kind))
+        if isinstance(value, dict):
+            for key, child in value.items():
+                stack.append((f"{path}.{key}" if path else key, child))
+        elif isinstance(value, list):
+            for child in value:
+                stack.append((f"{path}[]", child))
+    return sorted(out)
+
+
+def leaf_kinds_batch(texts: pd.Series) -> pd.Series:
+    """Vectorized entry point for a pandas UDF."""
+    return texts.map(lambda t: [{"path": p, "kind": k} for p, k in leaf_kinds(t)] if t is not None else [])

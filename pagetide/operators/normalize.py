@@ -1,0 +1,110 @@
+"""JSON records into relational tables: infer, flatten, unnest.
+
+* :func:`infer_paths` derives (path, data_type) from all records with no
+  declared schema.  A small per-record helper lists the (path, kind) pairs
+  of each document; Spark aggregates the kinds per path across all records
+  (map-side combined, one row per path per task).
+* :func:`flatten` turns nested struct columns into flat, SQL-safe columns
+  joined by '__' in one projection.
+* :func:`unnest` turns an array column into a child table keyed by the root
+  key and a 0-based position.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pagetide.functions import jsonpaths
+from pagetide.functions.naming import destination, flat_name, normalize_key
+
+_KINDS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("kind", T.StringType())]))
+
+
+@F.pandas_udf(_KINDS)
+def _leaf_kinds(texts: pd.Series) -> pd.Series:
+    return jsonpaths.leaf_kinds_batch(texts)
+
+
+def path_kinds(df: DataFrame, json_col: str, keys: list[str] | None = None) -> DataFrame:
+    """Distinct (keys..., path, kind) over the JSON documents in ``json_col``."""
+    keys = keys or []
+    exploded = df.select(*keys, F.explode(_leaf_kinds(F.col(json_col))).alias("pk")).select(
+        *keys, F.col("pk.path").alias("path"), F.col("pk.kind").alias("kind")
+    )
+    return exploded.distinct()
+
+
+def data_type_of(kinds: Column) -> Column:
+    """Map the set of kinds seen at a path to a column type (null: not a column)."""
+    scalars = F.array_except(kinds, F.array(F.lit(jsonpaths.CONTAINER)))
+    has_container = F.array_contains(kinds, jsonpaths.CONTAINER)
+
+    def only(*allowed: str) -> Column:
+        return F.size(F.array_except(scalars, F.array(*[F.lit(a) for a in allowed]))) == 0
+
+    return (
+        F.when(F.size(scalars) == 0, F.lit(None).cast("string"))
+        .when(has_container, "string")
+        .when(only(jsonpaths.BOOLEAN), "boolean")
+        .when(only(jsonpaths.INTEGER), "bigint")
+        .when(only(jsonpaths.INTEGER, jsonpaths.FRACTION), "double")
+        .when(only(jsonpaths.DATETIME), "timestamp")
+        .otherwise("string")
+    )
+
+
+def infer_paths(df: DataFrame, json_col: str, keys: list[str] | None = None) -> DataFrame:
+    """(keys..., path, data_type) for every path holding a non-null scalar."""
+    keys = keys or []
+    kinds = path_kinds(df, json_col, keys).groupBy(*keys, "path").agg(F.collect_set("kind").alias("kinds"))
+    return kinds.select(*keys, "path", data_type_of(F.col("kinds")).alias("data_type")).where(
+        F.col("data_type").isNotNull()
+    )
+
+
+@F.udf("struct<table_name:string,column_name:string>")
+def _destination(root: str, path: str):
+    table, column = destination(root, path)
+    return (table, column)
+
+
+def column_mapping(paths: DataFrame, root_table: str) -> DataFrame:
+    """path -> (table_name, column_name) for inferred paths (one row per path)."""
+    mapped = paths.select("path", _destination(F.lit(root_table), F.col("path")).alias("d"))
+    return mapped.select("path", "d.table_name", "d.column_name")
+
+
+def flatten(df: DataFrame, column: str, prefix: str | None = None, skip_arrays: bool = True) -> list[Column]:
+    """Flat columns for a struct column: nested keys joined by '__'."""
+    field = df.schema[column]
+    out: list[Column] = []
+
+    def walk(dtype: T.DataType, expr: Column, keys: list[str]) -> None:
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                walk(f.dataType, expr.getField(f.name), keys + [f.name])
+        elif isinstance(dtype, T.ArrayType) and skip_arrays:
+            return
+        else:
+            out.append(expr.alias(flat_name(*keys)))
+
+    walk(field.dataType, F.col(column), [prefix or column] if prefix != "" else [])
+    return out
+
+
+def unnest(df: DataFrame, root_key: str, array_col: str, fields: list[str] | None = None) -> DataFrame:
+    """Child table of an array column: _root_id, _idx (0-based) and element fields.
+
+    Empty and null arrays contribute no rows.
+    """
+    exploded = df.select(F.col(root_key).alias("_root_id"), F.posexplode(array_col).alias("_idx", "_e"))
+    element = exploded.schema["_e"].dataType
+    if isinstance(element, T.StructType):
+        names = fields or [f.name for f in element.fields]
+        values = [F.col("_e").getField(n).alias(normalize_key(n)) for n in names]
+    else:
+        values = [F.col("_e").alias("value")]
+    return exploded.select("_root_id", F.col("_idx").cast("bigint").alias("_idx"), *values)
