@@ -2,9 +2,11 @@
 
 A table is a catalog entry pointing at one immutable snapshot folder.  A
 write never touches the folder being read: it writes a new snapshot, then
-moves the catalog pointer (``ALTER TABLE ... SET LOCATION``), which is the
-commit.  Readers see the old or the new snapshot, never a mix, and a job
-that dies mid-write leaves the table as it was.
+replaces the catalog entry in one statement (a view over the snapshot, so
+the entry's schema always follows the snapshot's, which a location move
+would not).  That statement is the commit: readers see the old or the new
+snapshot, never a mix, and a job that dies mid-write leaves the table as it
+was.  Filters and column pruning still reach the snapshot's Parquet scan.
 """
 
 from __future__ import annotations
@@ -36,12 +38,10 @@ def write_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None =
 
 
 def point(spark: SparkSession, table: str, path: str) -> None:
-    """Create the table at ``path`` or move it there (the commit)."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {quote(table)} USING parquet LOCATION '{path}'")
+    """Create the table over ``path`` or move it there (the commit)."""
+    if "`" in path:
+        raise ValueError(f"unsupported character in snapshot path: {path}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(table)} AS SELECT * FROM parquet.`{path}`")
 
 
 def replace_table(spark: SparkSession, table: str, df: DataFrame, folder: str) -> DataFrame:
@@ -56,11 +56,6 @@ def replace_table(spark: SparkSession, table: str, df: DataFrame, folder: str) -
     return spark.table(table)
 
 
-def location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
-
-
 def export_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to a folder of its own, timestamps in microseconds.
 
