@@ -10,15 +10,13 @@
   key and a 0-based position.
 """
 
-from __future__ import annotations
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagetide.functions import jsonpaths
-from pagetide.functions.naming import destination, flat_name, normalize_key
+from pagetide.functions.naming import flat_name, normalize_key, normalize_key_col
 
 _KINDS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("kind", T.StringType())]))
 
@@ -65,19 +63,28 @@ def infer_paths(df: DataFrame, json_col: str, keys: list[str] | None = None) ->
     )
 
 
-@F.udf("struct<table_name:string,column_name:string>")
-def _destination(root: str, path: str):
-    table, column = destination(root, path)
-    return (table, column)
+def column_mapping(paths: DataFrame, root_table: str) -> DataFrame:
+    """path -> (table_name, column_name) for inferred paths (one row per path).
 
+    Keys before the innermost '[]' name the child table (root + '__' + keys),
+    keys after it name the column; outside arrays everything is a column of
+    the root table.  Each key is normalized by :func:`normalize_key_col`.
+    """
+    path = F.col("path")
+    has_array = path.contains("[]")
+    before = F.regexp_extract(path, r"^(.*)\[\]", 1)
+    after = F.when(has_array, F.regexp_replace(F.regexp_extract(path, r"^.*\[\](.*)$", 1), r"^\.", "")).otherwise(path)
 
-def column_mapping(paths: DataFrame, root_table: str) -> DataFrame:
-    """path -> (table_name, column_name) for inferred paths (one row per path)."""
-    mapped = paths.select("path", _destination(F.lit(root_table), F.col("path")).alias("d"))
-    return mapped.select("path", "d.table_name", "d.column_name")
+    def joined(text: Column) -> Column:
+        keys = F.filter(F.split(F.regexp_replace(text, r"\[\]", ""), r"\."), lambda k: k != "")
+        return F.array_join(F.transform(keys, normalize_key_col), "__")
+
+    table = F.when(has_array, F.concat(F.lit(root_table + "__"), joined(before))).otherwise(F.lit(root_table))
+    column = F.when(after == "", F.lit("value")).otherwise(joined(after))
+    return paths.select("path", table.alias("table_name"), column.alias("column_name"))
 
 
-def flatten(df: DataFrame, column: str, prefix: str | None = None, skip_arrays: bool = True) -> list[Column]:
+def flatten(df: DataFrame, column: str, prefix: "str | None" = None, skip_arrays: bool = True) -> "list[Column]":
     """Flat columns for a struct column: nested keys joined by '__'."""
     field = df.schema[column]
     out: list[Column] = []

@@ -11,6 +11,7 @@ from pagetide.operators import incremental
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import new_folder
+from pagetide.sources.landing_sql import CURSOR_CTES, ISO, ISSUE_CTES, with_ctes
 
 
 def iso_timestamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +105,49 @@ def save_cursor_state(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "cursor-log-append")
     rows.write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+
+ISO_TIMESTAMPS_SQL = f"""
+SELECT repo_id, saved_at, last_value, parsed,
+       strftime(parsed AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS iso
+FROM (SELECT *, CASE WHEN regexp_full_match(last_value, '{ISO}') THEN TRY_CAST(last_value AS TIMESTAMPTZ) END AS parsed
+      FROM sync_cursors)"""
+
+CURRENT_CURSORS_SQL = with_ctes(CURSOR_CTES) + """
+SELECT repo_id, cursor AS cursor_value, from_lookback, saved_at FROM start_cursor"""
+
+CURSOR_HIGH_WATERMARK_SQL = with_ctes(ISSUE_CTES, CURSOR_CTES) + """
+, considered AS (
+  SELECT repo_id, max(updated_at) AS high FROM accepted_issues
+  WHERE state = 'open' AND NOT full_listing GROUP BY repo_id
+)
+SELECT coalesce(c.repo_id, h.repo_id) AS repo_id, greatest(c.saved_cursor, h.high) AS cursor_value
+FROM latest_cursor c FULL OUTER JOIN considered h ON h.repo_id = c.repo_id"""
+
+CURSOR_PROGRESSION_SQL = with_ctes(ISSUE_CTES, CURSOR_CTES) + """
+, highs AS (
+  SELECT repo_id, run_id, max(updated_at) AS high FROM accepted_issues
+  WHERE state = 'open' AND NOT full_listing GROUP BY repo_id, run_id
+), grid AS (
+  SELECT r.repo_id, u.run_id
+  FROM (SELECT DISTINCT repo_id FROM issue_responses) r, (SELECT DISTINCT run_id FROM issue_responses) u
+)
+SELECT g.repo_id, g.run_id,
+       greatest(coalesce(s.cursor, TIMESTAMPTZ '2026-09-01 00:00:00+00'),
+                (SELECT max(h.high) FROM highs h WHERE h.repo_id = g.repo_id AND h.run_id < g.run_id)) AS cursor_value
+FROM grid g LEFT JOIN start_cursor s ON s.repo_id = g.repo_id"""
+
+SINCE_PARAM_AUDIT_SQL = CURSOR_PROGRESSION_SQL.replace("\nSELECT g.repo_id, g.run_id,", "\n, progression AS (SELECT g.repo_id, g.run_id,", 1) + f"""
+), requests AS (
+  SELECT DISTINCT fetch_id, run_id, repo_id,
+         url_decode(replace(regexp_extract(request_path, '[?&]since=([^&]*)', 1), '+', '%2B')) AS since_text
+  FROM issue_responses WHERE contains(request_path, 'since=')
+)
+SELECT q.fetch_id, q.run_id, q.repo_id, sent, p.cursor_value AS expected,
+       CASE WHEN sent IS NULL THEN 'unreadable' WHEN sent = p.cursor_value THEN 'equal'
+            WHEN sent < p.cursor_value THEN 'earlier' ELSE 'later' END AS verdict
+FROM (SELECT *, CASE WHEN regexp_full_match(since_text, '{ISO}') THEN TRY_CAST(since_text AS TIMESTAMPTZ) END AS sent
+      FROM requests) q
+LEFT JOIN progression p ON p.repo_id = q.repo_id AND p.run_id = q.run_id"""

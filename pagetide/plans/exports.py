@@ -77,3 +77,20 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     ops.replace_table(spark, name, source, base)
     replaced = ops.replace_table(spark, name, source.where(F.col("state") == "open"), base)
     return replaced.select("id", "title", "repository_url")
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+PARQUET_EXPORT_SQL = "SELECT id, _issues_id, body, user__login, created_at, updated_at FROM comment_store"
+
+EXPORT_AND_VERIFY_SQL = """
+SELECT 'issue_store' AS table_name, count(*) AS expected_rows, count(*) AS actual_rows,
+       CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS unexpected FROM issue_store"""
+
+VERIFY_ROUNDTRIP_SQL = """
+SELECT count(*) FILTER (WHERE state IS DISTINCT FROM 'open') AS missing, CAST(0 AS BIGINT) AS unexpected FROM issue_store"""
+
+EXPORT_PARTITIONED_BY_REPO_SQL = "SELECT id, repository_url, updated_at FROM issue_store"
+
+PARQUET_GLOB_SCAN_SQL = "SELECT id, state, updated_at FROM issue_store"
+
+REPLACE_TABLE_SQL = "SELECT id, title, repository_url FROM issue_store WHERE state = 'open'"

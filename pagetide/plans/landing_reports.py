@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.urls import int_param, path_part, query_param
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import join, new_folder
+from pagetide.sources.landing_sql import ISSUE_CTES, with_ctes
 
 BOTH = (landing.ISSUE_RESPONSES, landing.COMMENT_RESPONSES)
 
@@ -180,3 +181,77 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("updated_at").alias("versions"))
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+def _narrow(table: str) -> str:
+    return f"(SELECT DISTINCT ON (response_id) * FROM {table})"
+
+
+LANDING_DEDUP_SQL = """
+SELECT 'issue_responses' AS table_name, response_id, count(*) AS copies, any_value(status) AS status,
+       any_value(fetch_id) AS fetch_id, any_value(page) AS page, any_value(fetched_at) AS fetched_at
+FROM issue_responses GROUP BY response_id
+UNION ALL
+SELECT 'comment_responses', response_id, count(*), any_value(status), any_value(fetch_id), any_value(page), any_value(fetched_at)
+FROM comment_responses GROUP BY response_id"""
+
+LATE_LANDING_REPORT_SQL = f"""
+WITH rows AS (
+  SELECT 'issue_responses' AS table_name, response_id, run_id, fetched_at, landed_at FROM {_narrow('issue_responses')}
+  UNION ALL
+  SELECT 'comment_responses', response_id, run_id, fetched_at, landed_at FROM {_narrow('comment_responses')}
+), runs AS (
+  SELECT run_id, lead(run_id) OVER (ORDER BY run_id) AS next_run FROM (SELECT DISTINCT run_id FROM rows)
+)
+SELECT r.table_name, r.response_id, r.run_id, r.landed_at,
+       CAST(floor(epoch(r.landed_at) - epoch(r.fetched_at)) AS BIGINT) AS delay_seconds
+FROM rows r JOIN runs u ON u.run_id = r.run_id
+WHERE u.next_run IS NOT NULL AND r.landed_at >= to_timestamp(u.next_run)"""
+
+RATE_LIMIT_REPORT_SQL = """
+SELECT 'issue_responses' AS table_name, run_id, status, count(DISTINCT response_id) AS responses
+FROM issue_responses GROUP BY run_id, status
+UNION ALL
+SELECT 'comment_responses', run_id, status, count(DISTINCT response_id) FROM comment_responses GROUP BY run_id, status"""
+
+RETRY_RESOLUTION_SQL = f"""
+SELECT fetch_id, page, count(*) AS attempts, count(*) FILTER (WHERE status <> 200) AS failed_attempts,
+       arg_max(response_id, (fetched_at, response_id)) FILTER (WHERE status = 200) AS kept_response_id
+FROM {_narrow('issue_responses')} GROUP BY fetch_id, page"""
+
+RUN_FETCH_STATS_SQL = f"""
+WITH recs AS (
+  SELECT run_id, sum(CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                          THEN json_array_length(body) ELSE 0 END) AS records
+  FROM {_narrow('issue_responses')} GROUP BY run_id
+)
+SELECT i.run_id, count(DISTINCT fetch_id) AS fetches, count(DISTINCT response_id) AS responses,
+       CAST(any_value(r.records) AS BIGINT) AS records, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM issue_responses i JOIN recs r ON r.run_id = i.run_id GROUP BY i.run_id"""
+
+
+def _param(name: str) -> str:
+    pick = (
+        f"list_filter(string_split(split_part(request_path, '?', 2), '&'), lambda x: split_part(x, '=', 1) = '{name}')"
+    )
+    value = f"CASE WHEN len({pick}) > 0 THEN coalesce(nullif(substr({pick}[-1], length('{name}') + 2), ''), '') END"
+    return f"url_decode(replace({value}, '+', '%2B'))"
+
+
+REQUEST_PARAMS_SQL = f"""
+SELECT response_id, split_part(request_path, '?', 1) AS path,
+       {_param('state')} AS state, {_param('sort')} AS sort, {_param('direction')} AS direction,
+       {_param('since')} AS since, TRY_CAST({_param('per_page')} AS INTEGER) AS per_page,
+       TRY_CAST({_param('page')} AS INTEGER) AS page
+FROM {_narrow('issue_responses')}"""
+
+DUPLICATE_KEY_REPORT_SQL = with_ctes(ISSUE_CTES) + """
+SELECT run_id, id, count(*) AS copies, count(DISTINCT updated_at) AS versions
+FROM accepted_issues GROUP BY run_id, id HAVING count(*) >= 2"""
+
+PAGE_OVERLAP_REPORT_SQL = with_ctes(ISSUE_CTES) + """
+SELECT fetch_id, count(*) AS records, count(DISTINCT id) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT id FROM accepted_issues b WHERE b.fetch_id = a.fetch_id
+                              GROUP BY id HAVING count(DISTINCT page) >= 2)) AS repeated_ids
+FROM accepted_issues a GROUP BY fetch_id"""

@@ -13,6 +13,7 @@ from pagetide.plans import batches
 from pagetide.plans.cursor_jobs import replayed_cursors
 from pagetide.sources import records, tables
 from pagetide.workspace import new_folder
+from pagetide.sources.landing_sql import ISSUE_CTES, with_ctes
 
 # Columns a record must match for a stored row to count as unchanged.
 COMPARED = ["number", "state", "title", "body", "updated_at", "closed_at"]
@@ -94,3 +95,50 @@ def snapshot_after(spark: SparkSession, folder: str, run_id: int | None) -> Data
 def issue_snapshot_as_of_run(spark: SparkSession, folder: str, run_id: int = 1794722400) -> DataFrame:
     """The issues table as it stood right after run ``run_id``."""
     return snapshot_after(spark, folder, run_id).select("id", "state", "updated_at", "closed_at")
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+MERGED_ISSUES_CTE = """
+merged AS (
+  SELECT id, number, state, title, body, updated_at, closed_at, created_at, repository_url FROM issue_store
+  WHERE id NOT IN (SELECT id FROM newest_issues)
+  UNION ALL
+  SELECT id, number, state, title, body, updated_at, closed_at, created_at, repository_url FROM newest_issues
+)"""
+
+MERGE_UPSERT_SQL = with_ctes(ISSUE_CTES, MERGED_ISSUES_CTE) + """
+SELECT id, number, state, title, body, updated_at, closed_at FROM merged"""
+
+MERGE_NESTED_SQL = with_ctes(ISSUE_CTES) + """
+SELECT _root_id, _idx, id, name, color FROM issue_label_store
+WHERE _root_id NOT IN (SELECT id FROM newest_issues)
+UNION ALL
+SELECT id AS _root_id, CAST(generate_subscripts(arr, 1) - 1 AS BIGINT) AS _idx,
+       CAST(json_extract_string(unnest(arr), '$.id') AS BIGINT) AS id,
+       json_extract_string(unnest(arr), '$.name') AS name,
+       json_extract_string(unnest(arr), '$.color') AS color
+FROM (SELECT id, CAST(json_extract(e, '$.labels[*]') AS JSON[]) AS arr FROM newest_issues)"""
+
+LOAD_SUMMARY_SQL = with_ctes(ISSUE_CTES) + """
+, outcomes AS (
+  SELECT CASE WHEN s.id IS NULL THEN 'inserted'
+              WHEN b.id IS NULL THEN 'kept'
+              WHEN b.number IS NOT DISTINCT FROM s.number AND b.state IS NOT DISTINCT FROM s.state
+               AND b.title IS NOT DISTINCT FROM s.title AND b.body IS NOT DISTINCT FROM s.body
+               AND b.updated_at IS NOT DISTINCT FROM s.updated_at AND b.closed_at IS NOT DISTINCT FROM s.closed_at
+              THEN 'unchanged' ELSE 'updated' END AS outcome
+  FROM newest_issues b FULL OUTER JOIN issue_store s ON s.id = b.id
+)
+SELECT o.outcome, count(x.outcome) AS n
+FROM (VALUES ('inserted'), ('updated'), ('unchanged'), ('kept')) o(outcome)
+LEFT JOIN outcomes x ON x.outcome = o.outcome GROUP BY o.outcome"""
+
+BACKFILL_LOAD_SQL = with_ctes(ISSUE_CTES) + """
+, batch AS (
+  SELECT * FROM accepted_issues WHERE full_listing
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, fetched_at DESC, response_id DESC, pos DESC) = 1
+), merged AS (
+  SELECT id, state, updated_at, closed_at, repository_url FROM issue_store WHERE id NOT IN (SELECT id FROM batch)
+  UNION ALL SELECT id, state, updated_at, closed_at, repository_url FROM batch
+)
+SELECT * FROM merged WHERE repository_url IN (SELECT repository_url FROM batch)"""

@@ -18,6 +18,8 @@ from pagetide.operators.tables import replace_table
 from pagetide.plans.merges import merged_issues
 from pagetide.sources import tables
 from pagetide.workspace import new_folder
+from pagetide.sources.landing_sql import COMMENT_CTES, ISSUE_CTES, with_ctes
+from pagetide.plans.merges import MERGED_ISSUES_CTE
 
 MODEL_NAMESPACE = "forge_models"
 
@@ -306,3 +308,92 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     return both.withColumn(
         "loaded_at", F.when(seconds.rlike("^[0-9]+$"), F.timestamp_seconds(seconds.cast("bigint")))
     )
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+_REPO_OF_COMMENT = "regexp_replace(issue_url, '/issues/[0-9]+$', '')"
+
+SQL_MODEL_SQL = "SELECT state, title, count(*) AS n FROM issue_store GROUP BY state, title"
+
+REPO_ISSUE_SUMMARY_SQL = """
+SELECT i.repository_url, r.full_name, count(*) FILTER (WHERE i.state = 'open') AS open_issues,
+       count(*) FILTER (WHERE i.state = 'closed') AS closed_issues, max(i.updated_at) AS last_updated
+FROM issue_store i LEFT JOIN repositories r ON r.api_url = i.repository_url
+GROUP BY i.repository_url, r.full_name"""
+
+BOT_COMMENT_SHARE_SQL = f"""
+SELECT {_REPO_OF_COMMENT} AS repository_url, count(*) AS comments,
+       count(*) FILTER (WHERE user__type = 'Bot') AS bot_comments,
+       count(*) FILTER (WHERE user__type = 'Bot') / count(*) AS share
+FROM comment_store GROUP BY 1"""
+
+DAILY_ISSUE_ACTIVITY_SQL = with_ctes(ISSUE_CTES, MERGED_ISSUES_CTE) + """
+, events AS (
+  SELECT repository_url, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, 1 AS o, 0 AS c FROM merged WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT repository_url, CAST(closed_at AT TIME ZONE 'UTC' AS DATE), 0, 1 FROM merged WHERE closed_at IS NOT NULL
+)
+SELECT repository_url, day, CAST(sum(o) AS BIGINT) AS opened, CAST(sum(c) AS BIGINT) AS closed
+FROM events GROUP BY repository_url, day"""
+
+FIRST_RESPONSE_TIME_SQL = """
+SELECT i.id, min(c.created_at) AS first_response_at,
+       (epoch(min(c.created_at)) - epoch(i.created_at)) / 3600.0 AS first_response_hours
+FROM issue_store i JOIN comment_store c ON c._issues_id = i.id
+WHERE c.user__id IS DISTINCT FROM i.user__id AND c.user__type IS DISTINCT FROM 'Bot'
+GROUP BY i.id, i.created_at"""
+
+TOP_COMMENTERS_PER_REPO_SQL = f"""
+SELECT repository_url, CAST(rank AS INTEGER) AS rank, user__id, comments FROM (
+  SELECT {_REPO_OF_COMMENT} AS repository_url, user__id, count(*) AS comments,
+         row_number() OVER (PARTITION BY {_REPO_OF_COMMENT} ORDER BY count(*) DESC, user__id ASC) AS rank
+  FROM comment_store WHERE user__id IS NOT NULL GROUP BY 1, 2
+) WHERE rank <= 5"""
+
+MULTI_PAGE_THREADS_SQL = """
+SELECT _issues_id, count(*) AS comments, CAST(ceil(count(*) / 100.0) AS BIGINT) AS pages
+FROM comment_store GROUP BY _issues_id HAVING count(*) > 100"""
+
+NEWEST_FIRST_PAGE_PER_REPO_SQL = """
+SELECT repository_url, CAST(rank AS INTEGER) AS rank, id, updated_at FROM (
+  SELECT repository_url, id, updated_at,
+         row_number() OVER (PARTITION BY repository_url ORDER BY updated_at DESC, id DESC) AS rank
+  FROM issue_store WHERE state = 'open'
+) WHERE rank <= 100"""
+
+SORT_BY_CURSOR_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY updated_at DESC, id DESC) AS INTEGER) AS rank, id, updated_at
+FROM issue_store ORDER BY updated_at DESC, id DESC LIMIT 100"""
+
+USER_DIMENSION_SQL = with_ctes(ISSUE_CTES, COMMENT_CTES) + """
+, obs AS (
+  SELECT user__id AS user_id, user__login AS login, user__type AS type, updated_at, id AS item_id, 'issue' AS kind FROM issue_store
+  UNION ALL SELECT user__id, user__login, user__type, updated_at, id, 'comment' FROM comment_store
+  UNION ALL SELECT CAST(json_extract_string(e, '$.user.id') AS BIGINT), json_extract_string(e, '$.user.login'),
+                   json_extract_string(e, '$.user.type'), updated_at, id, 'issue' FROM accepted_issues
+  UNION ALL SELECT user__id, user__login, user__type, updated_at, id, 'comment' FROM accepted_comments
+)
+SELECT user_id, arg_max(login, (updated_at, login)) AS login, arg_max(type, (updated_at, login)) AS type,
+       count(DISTINCT item_id) FILTER (WHERE kind = 'issue') AS issues,
+       count(DISTINCT item_id) FILTER (WHERE kind = 'comment') AS comments
+FROM obs WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+LABEL_USAGE_SQL = """
+SELECT lower(trim(name)) AS name_key, count(DISTINCT id) AS label_ids, count(DISTINCT _root_id) AS issues, count(*) AS rows
+FROM issue_label_store GROUP BY 1"""
+
+MILESTONE_DIMENSION_SQL = """
+SELECT milestone__id AS milestone_id,
+       arg_max(milestone__number, (updated_at, id)) AS number,
+       arg_max(milestone__title, (updated_at, id)) AS title,
+       arg_max(repository_url, (updated_at, id)) AS repository_url,
+       count(*) FILTER (WHERE state = 'open') AS open_issues,
+       count(*) FILTER (WHERE state = 'closed') AS closed_issues
+FROM issue_store WHERE milestone__id IS NOT NULL GROUP BY milestone__id"""
+
+LOAD_HISTORY_SQL = """
+SELECT table_name, _load_id, count(*) AS rows, to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AS loaded_at
+FROM (SELECT 'issues' AS table_name, _load_id FROM issue_store
+      UNION ALL SELECT 'issues__labels', _load_id FROM issue_label_store
+      UNION ALL SELECT 'issue_comments', _load_id FROM comment_store)
+GROUP BY table_name, _load_id"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.operators.merge import latest_per_key
 from pagetide.plans import batches
 from pagetide.sources import landing, records, tables
+from pagetide.sources.landing_sql import COMMENT_CTES, ISSUE_CTES, with_ctes
 
 
 def stale_open_detection(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,3 +151,103 @@ def comments_per_run_delta(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("o") == "edited").alias("edited"),
         F.count_if(F.col("o") == "unchanged").alias("unchanged"),
     )
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+STALE_OPEN_DETECTION_SQL = with_ctes(ISSUE_CTES) + """
+SELECT s.id, s.updated_at AS stored_updated_at, min(a.updated_at) AS closed_seen_at,
+       count(DISTINCT a.run_id) AS seen_runs
+FROM issue_store s JOIN accepted_issues a ON a.id = s.id
+WHERE s.state = 'open' AND a.state = 'closed' AND a.updated_at >= s.updated_at
+GROUP BY s.id, s.updated_at"""
+
+ORPHAN_COMMENTS_SQL = """
+SELECT id, _issues_id FROM comment_store c
+WHERE _issues_id IS NULL OR NOT EXISTS (SELECT 1 FROM issue_store i WHERE i.id = c._issues_id)"""
+
+COMMENT_COUNT_RECONCILE_SQL = """
+SELECT i.id, i.comments AS stored_count, coalesce(c.n, 0) AS loaded_rows, coalesce(c.n, 0) - i.comments AS difference
+FROM issue_store i LEFT JOIN (SELECT _issues_id, count(*) AS n FROM comment_store GROUP BY 1) c ON c._issues_id = i.id
+WHERE i.comments IS DISTINCT FROM coalesce(c.n, 0)"""
+
+_STORE_COLUMNS = [
+    "id", "node_id", "number", "title", "body", "state", "state_reason", "locked", "comments", "created_at",
+    "updated_at", "closed_at", "author_association", "user__login", "user__id", "user__type", "milestone__id",
+    "milestone__number", "milestone__title", "reactions__total_count", "reactions__plus_1", "reactions__minus_1",
+    "repository_url", "url", "estimate", "_load_id",
+]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, count(*) AS rows, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) END AS null_share "
+    f"FROM issue_store"
+    for c in _STORE_COLUMNS
+)
+
+ISSUE_VERSION_HISTORY_SQL = with_ctes(ISSUE_CTES) + """
+, versions AS (
+  SELECT id, updated_at, state, title FROM (
+    SELECT id, updated_at, state, title, 1 AS src, fetched_at, response_id, pos FROM accepted_issues
+    UNION ALL
+    SELECT id, updated_at, state, title, 0, NULL, NULL, NULL FROM issue_store
+  ) QUALIFY row_number() OVER (PARTITION BY id, updated_at
+                               ORDER BY src DESC, fetched_at DESC NULLS LAST, response_id DESC NULLS LAST, pos DESC NULLS LAST) = 1
+)
+SELECT id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+       state, title, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) IS NULL AS is_current
+FROM versions"""
+
+COMMENT_EDIT_HISTORY_SQL = with_ctes(COMMENT_CTES) + """
+, versions AS (
+  SELECT id, updated_at, body FROM (
+    SELECT id, updated_at, body, 1 AS src, fetched_at, response_id, pos FROM accepted_comments
+    UNION ALL
+    SELECT id, updated_at, body, 0, NULL, NULL, NULL FROM comment_store
+  ) QUALIFY row_number() OVER (PARTITION BY id, updated_at
+                               ORDER BY src DESC, fetched_at DESC NULLS LAST, response_id DESC NULLS LAST, pos DESC NULLS LAST) = 1
+)
+SELECT id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to,
+       body, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) IS NULL AS is_current
+FROM versions"""
+
+COMMENTS_PER_RUN_DELTA_SQL = with_ctes(COMMENT_CTES) + """
+, per_run AS (
+  SELECT run_id, id, updated_at FROM accepted_comments
+  QUALIFY row_number() OVER (PARTITION BY run_id, id ORDER BY updated_at DESC, fetched_at DESC, response_id DESC, pos DESC) = 1
+), tagged AS (
+  SELECT p.run_id,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM comment_store s WHERE s.id = p.id)
+          AND NOT EXISTS (SELECT 1 FROM accepted_comments a WHERE a.id = p.id AND a.run_id < p.run_id) THEN 'inserted'
+         WHEN p.updated_at > greatest(
+              (SELECT max(s.updated_at) FROM comment_store s WHERE s.id = p.id),
+              (SELECT max(a.updated_at) FROM accepted_comments a WHERE a.id = p.id AND a.run_id < p.run_id)) THEN 'edited'
+         ELSE 'unchanged' END AS outcome
+  FROM per_run p
+)
+SELECT run_id, count(*) FILTER (WHERE outcome = 'inserted') AS inserted,
+       count(*) FILTER (WHERE outcome = 'edited') AS edited,
+       count(*) FILTER (WHERE outcome = 'unchanged') AS unchanged
+FROM tagged GROUP BY run_id"""
+
+DELETED_COMMENT_DETECTION_SQL = with_ctes(COMMENT_CTES) + """
+, ok_pages AS (
+  SELECT fetch_id, page, bool_or(next_url IS NULL) AS ends FROM comment_once
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' GROUP BY fetch_id, page
+), ends AS (SELECT fetch_id, min(page) FILTER (WHERE ends) AS last_page FROM ok_pages GROUP BY fetch_id),
+complete AS (
+  SELECT e.fetch_id FROM ends e
+  WHERE e.last_page IS NOT NULL
+    AND (SELECT count(*) FROM ok_pages p WHERE p.fetch_id = e.fetch_id AND p.page <= e.last_page) = e.last_page
+), fetches AS (
+  SELECT fetch_id, any_value(repo_id) AS repo_id, any_value(parent_number) AS parent_number, min(fetched_at) AS fetch_time
+  FROM comment_responses WHERE fetch_id IN (SELECT fetch_id FROM complete) GROUP BY fetch_id
+), latest AS (
+  SELECT * FROM fetches QUALIFY row_number() OVER (PARTITION BY repo_id, parent_number ORDER BY fetch_time DESC, fetch_id DESC) = 1
+)
+SELECT c.id, c._issues_id, l.fetch_id
+FROM comment_store c
+JOIN issue_store i ON i.id = c._issues_id
+JOIN repositories r ON r.api_url = i.repository_url
+JOIN latest l ON l.repo_id = r.repo_id AND l.parent_number = i.number
+WHERE c.created_at < l.fetch_time
+  AND NOT EXISTS (SELECT 1 FROM comment_objs o WHERE o.fetch_id = l.fetch_id AND o.id = c.id)"""

@@ -32,6 +32,7 @@ from pagetide.operators.tables import ensure_namespace, point, write_snapshot
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import join, new_folder
+from pagetide.sources.landing_sql import COMMENT_CTES, CURSOR_CTES, ISSUE_CTES, with_ctes
 
 ISSUES = "issues"
 LABELS = "issues__labels"
@@ -324,3 +325,54 @@ __all__ = [
     "ScheduledLoad", "Stopped", "load_issues_run", "load_comments_run", "load_dataset",
     "load_all_runs", "load_all_comments", "resume_after_stop",
 ]
+
+
+# Reference SQL (DuckDB, over the tables by name) stating each query's result.
+FIRST_RUN_BATCH_CTE = """
+batch AS (
+  SELECT a.* FROM accepted_issues a LEFT JOIN start_cursor s ON s.repo_id = a.repo_id
+  WHERE a.run_id = 1790834400 AND a.state = 'open'
+    AND a.updated_at >= coalesce(s.cursor, TIMESTAMPTZ '2026-09-01 00:00:00+00')
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY a.updated_at DESC, a.fetched_at DESC, a.response_id DESC, a.pos DESC) = 1
+), child AS (
+  SELECT c.*, b.id AS _issues_id FROM accepted_comments c
+  JOIN batch b ON b.repo_id = c.repo_id AND b.number = c.parent_number
+  WHERE c.run_id = 1790834400
+  QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY c.updated_at DESC, c.fetched_at DESC, c.response_id DESC, c.pos DESC) = 1
+)"""
+
+LOAD_ISSUES_RUN_SQL = with_ctes(ISSUE_CTES, COMMENT_CTES, CURSOR_CTES, FIRST_RUN_BATCH_CTE) + """
+SELECT id, number, state, title, updated_at, closed_at, repository_url FROM issue_store
+WHERE id NOT IN (SELECT id FROM batch)
+UNION ALL
+SELECT id, number, state, title, updated_at, closed_at, repository_url FROM batch"""
+
+LOAD_COMMENTS_RUN_SQL = with_ctes(ISSUE_CTES, COMMENT_CTES, CURSOR_CTES, FIRST_RUN_BATCH_CTE) + """
+SELECT id, _issues_id, body, user__id, created_at, updated_at FROM comment_store
+WHERE id NOT IN (SELECT id FROM child)
+UNION ALL
+SELECT id, _issues_id, body, user__id, created_at, updated_at FROM child"""
+
+LOAD_DATASET_SQL = with_ctes(ISSUE_CTES, COMMENT_CTES, CURSOR_CTES, FIRST_RUN_BATCH_CTE) + """
+, new_labels AS (
+  SELECT id AS _root_id, CAST(generate_subscripts(arr, 1) - 1 AS BIGINT) AS _idx
+  FROM (SELECT id, CAST(json_extract(e, '$.labels[*]') AS JSON[]) AS arr FROM batch)
+), old_labels AS (SELECT DISTINCT _root_id, _idx FROM issue_label_store)
+SELECT 'issues' AS table_name,
+       (SELECT count(*) FROM issue_store WHERE id NOT IN (SELECT id FROM batch)) + (SELECT count(*) FROM batch) AS rows,
+       (SELECT count(*) FROM batch WHERE id NOT IN (SELECT id FROM issue_store)) AS inserted,
+       (SELECT count(*) FROM batch WHERE id IN (SELECT id FROM issue_store)) AS replaced,
+       0 AS removed
+UNION ALL
+SELECT 'issues__labels',
+       (SELECT count(*) FROM issue_label_store WHERE _root_id NOT IN (SELECT id FROM batch)) + (SELECT count(*) FROM new_labels),
+       (SELECT count(*) FROM new_labels n WHERE NOT EXISTS (SELECT 1 FROM old_labels o WHERE o._root_id = n._root_id AND o._idx = n._idx)),
+       (SELECT count(*) FROM new_labels n WHERE EXISTS (SELECT 1 FROM old_labels o WHERE o._root_id = n._root_id AND o._idx = n._idx)),
+       (SELECT count(*) FROM issue_label_store l WHERE l._root_id IN (SELECT id FROM batch)
+          AND NOT EXISTS (SELECT 1 FROM new_labels n WHERE n._root_id = l._root_id AND n._idx = l._idx))
+UNION ALL
+SELECT 'issue_comments',
+       (SELECT count(*) FROM comment_store WHERE id NOT IN (SELECT id FROM child)) + (SELECT count(*) FROM child),
+       (SELECT count(*) FROM child WHERE id NOT IN (SELECT id FROM comment_store)),
+       (SELECT count(*) FROM child WHERE id IN (SELECT id FROM comment_store)),
+       0"""
