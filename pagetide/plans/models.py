@@ -373,7 +373,7 @@ USER_DIMENSION_SQL = with_ctes(ISSUE_CTES, COMMENT_CTES) + """
                    json_extract_string(e, '$.user.type'), updated_at, id, 'issue' FROM accepted_issues
   UNION ALL SELECT user__id, user__login, user__type, updated_at, id, 'comment' FROM accepted_comments
 )
-SELECT user_id, arg_max(login, (updated_at, login)) AS login, arg_max(type, (updated_at, login)) AS type,
+SELECT user_id, arg_max_null(login, (updated_at, login)) AS login, arg_max_null(type, (updated_at, login)) AS type,
        count(DISTINCT item_id) FILTER (WHERE kind = 'issue') AS issues,
        count(DISTINCT item_id) FILTER (WHERE kind = 'comment') AS comments
 FROM obs WHERE user_id IS NOT NULL GROUP BY user_id"""
@@ -384,9 +384,9 @@ FROM issue_label_store GROUP BY 1"""
 
 MILESTONE_DIMENSION_SQL = """
 SELECT milestone__id AS milestone_id,
-       arg_max(milestone__number, (updated_at, id)) AS number,
-       arg_max(milestone__title, (updated_at, id)) AS title,
-       arg_max(repository_url, (updated_at, id)) AS repository_url,
+       arg_max_null(milestone__number, (updated_at, id)) AS number,
+       arg_max_null(milestone__title, (updated_at, id)) AS title,
+       arg_max_null(repository_url, (updated_at, id)) AS repository_url,
        count(*) FILTER (WHERE state = 'open') AS open_issues,
        count(*) FILTER (WHERE state = 'closed') AS closed_issues
 FROM issue_store WHERE milestone__id IS NOT NULL GROUP BY milestone__id"""

@@ -204,16 +204,22 @@ class ScheduledLoad:
         self.commit(CURSOR_LOG, self.table(CURSOR_LOG).unionByName(rows).unionByName(marker))
 
     # -- the schedule -----------------------------------------------------
-    def run_all(self, until: int | None = None, stop: tuple[int, str] | None = None) -> None:
+    def run_all(self, until: int | None = None, stop: tuple[int, str] | None = None) -> list[RunResult]:
         """Run every landed run not yet finished, strictly in run order."""
         self.initialize()
         done = self.finished_runs()
+        results = []
         for run_id in self.landed_runs():
             if until is not None and run_id > until:
                 break
             if run_id in done:
                 continue
-            self.run(run_id, stop[1] if stop and stop[0] == run_id else None)
+            results.append(self.run(run_id, stop[1] if stop and stop[0] == run_id else None))
+        return results
+
+    def final_cursors(self) -> DataFrame:
+        """(repo_id, cursor_value) currently saved."""
+        return self.saved_cursors().select("repo_id", F.col("cursor").alias("cursor_value"))
 
 
 def final_issue_columns(df: DataFrame) -> DataFrame:
