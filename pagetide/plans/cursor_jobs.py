@@ -41,13 +41,13 @@ def cursor_high_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 def cursor_progression(spark: SparkSession, folder: str) -> DataFrame:
     """The cursor every repository starts each run with (running maximum)."""
-    once = landing.read_once(spark, folder, landing.ISSUE_RESPONSES)
-    acc = records.accepted(records.issue_objects(once))
+    responses = tables.read(spark, folder, landing.ISSUE_RESPONSES)
+    acc = records.accepted(records.issue_objects(responses))
     considered = acc.where((F.col("state") == "open") & ~F.col("full_listing"))
     highs = considered.groupBy("repo_id", "run_id").agg(F.max("updated_at").alias("high"))
     starting = cursors.starting_cursors(tables.read(spark, folder, "sync_cursors"))
-    runs = cursors.run_ids(once)
-    return cursors.progression(highs, once, runs, starting)
+    runs = cursors.run_ids(responses)
+    return cursors.progression(highs, responses, runs, starting)
 
 
 def since_param_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,13 +72,17 @@ def since_param_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replayed_cursors(spark: SparkSession, folder: str):
-    """(once, accepted, runs, run cursors, batches) of a full replay."""
-    once = landing.read_once(spark, folder, landing.ISSUE_RESPONSES)
-    acc = records.accepted(records.issue_objects(once))
-    runs = cursors.run_ids(once)
+    """(responses, accepted, runs, run cursors, batches) of a full replay.
+
+    Copies of a response are not removed: every use is a maximum or a
+    one-per-id reduction, which identical copies cannot change.
+    """
+    responses = tables.read(spark, folder, landing.ISSUE_RESPONSES)
+    acc = records.accepted(records.issue_objects(responses))
+    runs = cursors.run_ids(responses)
     log = tables.read(spark, folder, "sync_cursors")
-    run_cursor = batches.run_cursors(acc, once, log, runs)
-    return once, acc, runs, run_cursor, batches.run_batches(acc, run_cursor)
+    run_cursor = batches.run_cursors(acc, responses, log, runs)
+    return responses, acc, runs, run_cursor, batches.run_batches(acc, run_cursor)
 
 
 def save_cursor_state(spark: SparkSession, folder: str) -> DataFrame:

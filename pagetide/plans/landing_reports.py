@@ -128,7 +128,9 @@ def page_chain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch: accepted records, distinct ids and ids seen on two or more pages."""
-    acc = records.accepted_issues(spark, folder).select("fetch_id", "page", "id")
+    acc = records.once_per_position(
+        records.accepted_issues(spark, folder).select("response_id", "pos", "fetch_id", "page", "id")
+    )
     per_id = acc.groupBy("fetch_id", "id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("page").alias("pages")
     )
@@ -148,9 +150,11 @@ def run_fetch_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
     )
-    once = landing.once(raw.select("response_id", "run_id", "status", "body"))
-    counted = landing.with_elements(once).groupBy("run_id").agg(
-        F.sum(F.coalesce(F.size("_elements"), F.lit(0))).cast("bigint").alias("records")
+    sizes = landing.with_elements(raw.select("response_id", "run_id", "status", "body")).select(
+        "response_id", "run_id", F.coalesce(F.size("_elements"), F.lit(0)).alias("n")
+    )
+    counted = sizes.dropDuplicates(["response_id"]).groupBy("run_id").agg(
+        F.sum("n").cast("bigint").alias("records")
     )
     return base.join(counted, "run_id", "left").select(
         "run_id", "fetches", "responses", F.coalesce("records", F.lit(0)).alias("records"), "first_fetch", "last_fetch"
@@ -175,7 +179,9 @@ def request_params(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that arrive more than once within one run's batch, with their distinct versions."""
-    acc = records.accepted_issues(spark, folder).select("run_id", "id", "updated_at")
+    acc = records.once_per_position(
+        records.accepted_issues(spark, folder).select("response_id", "pos", "run_id", "id", "updated_at")
+    )
     return (
         acc.groupBy("run_id", "id")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("updated_at").alias("versions"))

@@ -27,8 +27,7 @@ def complete_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Comment fetches whose pages 1..end all have a usable response: fetch_id, repo_id, parent_number, fetched_at."""
     raw = tables.read(spark, folder, landing.COMMENT_RESPONSES)
     narrow = raw.select("response_id", "fetch_id", "repo_id", "parent_number", "page", "status", "fetched_at", "next_url", "body")
-    once = landing.once(narrow)
-    usable = landing.with_elements(once).select(
+    usable = landing.with_elements(narrow).select(
         "fetch_id", "page", "next_url", F.col("_elements").isNotNull().alias("ok")
     ).where("ok")
     pages = usable.groupBy("fetch_id", "page").agg(F.max(F.col("next_url").isNull()).alias("ends"))
@@ -58,8 +57,8 @@ def deleted_comment_detection(spark: SparkSession, folder: str) -> DataFrame:
     stored = tables.read(spark, folder, "comment_store").select("id", "_issues_id", "created_at")
     with_fetch = stored.join(issues, "_issues_id").join(latest, ["repo_id", "parent_number"])
     candidates = with_fetch.where(F.col("created_at") < F.col("fetch_time"))
-    once = landing.read_once(spark, folder, landing.COMMENT_RESPONSES)
-    returned = records.comment_objects(once).select("fetch_id", "id").where(F.col("id").isNotNull()).distinct()
+    landed = tables.read(spark, folder, landing.COMMENT_RESPONSES)
+    returned = records.comment_objects(landed).select("fetch_id", "id").where(F.col("id").isNotNull()).distinct()
     return candidates.join(returned, ["fetch_id", "id"], "left_anti").select("id", "_issues_id", "fetch_id")
 
 

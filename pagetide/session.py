@@ -20,7 +20,7 @@ DEFAULTS = {
 def build(master: str = "local[*]", app: str = "pagetide", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the ingestion defaults applied."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**DEFAULTS, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**DEFAULTS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

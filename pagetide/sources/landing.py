@@ -6,9 +6,16 @@ a JSON array (HTML error pages, cut-off JSON).  This module turns it into
 usable pages and their array elements, and sets the rest aside with a reason.
 
 Copies of one response share ``response_id``.  Bodies are large, so copies
-are removed without shuffling them: only the ids of repeated responses are
-aggregated (a narrow, map-side combined shuffle), and only the rows with a
-repeated id go through a deduplicating shuffle.
+are never removed by shuffling whole responses when it can be avoided:
+
+* reports that need one row per response deduplicate a narrow projection
+  (ids, status, sizes) with the body already reduced to what they need;
+* record-level work parses every landed row and removes copies on the
+  projected records by (response_id, pos), or lets a one-per-key reduction
+  absorb them (copies are identical records);
+* :func:`once`, which must keep whole rows, aggregates only the ids of
+  repeated responses and joins them back with a broadcast whose size has
+  been counted first, falling back to a shuffle past that bound.
 """
 
 from __future__ import annotations
@@ -25,11 +32,27 @@ COMMENT_RESPONSES = "comment_responses"
 FULL_LISTING = "state=all"
 
 
+# Largest number of repeated response ids joined back by broadcast (8 bytes each).
+BROADCAST_ID_LIMIT = 2_000_000
+
+
 def once(responses: DataFrame, key: str = "response_id") -> DataFrame:
-    """Keep one row per response id (copies are identical rows)."""
+    """Keep one row per response id (copies are identical rows), whole rows kept.
+
+    Counts the repeated ids first (an id-only aggregate).  None: the input is
+    returned as is.  Up to :data:`BROADCAST_ID_LIMIT`: rows with a repeated id
+    are split off by a broadcast join and deduplicated alone, so the bodies of
+    all other rows never move.  Beyond it: a plain deduplicating shuffle.
+    """
     repeated = responses.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key)
-    single = responses.join(repeated, key, "left_anti")
-    deduped = responses.join(repeated, key, "left_semi").dropDuplicates([key])
+    n = repeated.count()
+    if n == 0:
+        return responses
+    if n > BROADCAST_ID_LIMIT:
+        return responses.dropDuplicates([key])
+    small = F.broadcast(repeated)
+    single = responses.join(small, key, "left_anti")
+    deduped = responses.join(small, key, "left_semi").dropDuplicates([key])
     return single.unionByName(deduped)
 
 
@@ -67,15 +90,23 @@ def problem_reason(status: Column, body: Column) -> Column:
 
 
 def quarantine(responses: DataFrame, table_name: str) -> DataFrame:
-    """Responses that cannot yield records, with the reason."""
+    """Responses that cannot yield records, with the reason (one row per response).
+
+    The reason is computed where the body is read; copies are removed on the
+    narrow result, so no body is shuffled.
+    """
     reason = problem_reason(F.col("status"), F.col("body"))
-    return responses.select(
-        F.lit(table_name).alias("table_name"),
-        "response_id",
-        "run_id",
-        "status",
-        reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    return (
+        responses.select(
+            F.lit(table_name).alias("table_name"),
+            "response_id",
+            "run_id",
+            "status",
+            reason.alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
+        .dropDuplicates(["response_id"])
+    )
 
 
 def is_full_listing(request_path: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import parse_iso
-from pagetide.sources import landing
+from pagetide.sources import landing, tables
 
 _USER = "struct<login:string,id:string,type:string,site_admin:string>"
 
@@ -160,12 +160,27 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
 
 
+def once_per_position(objects: DataFrame) -> DataFrame:
+    """One row per (response_id, pos): removes records of landed copies.
+
+    Apply after projecting to the columns a query needs, so only those move.
+    """
+    return objects.dropDuplicates(["response_id", "pos"])
+
+
+def landed_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue objects of every landed row (copies of a response included)."""
+    return issue_objects(tables.read(spark, folder, landing.ISSUE_RESPONSES))
+
+
 def accepted_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted(issue_objects(landing.read_once(spark, folder, landing.ISSUE_RESPONSES)))
+    """Accepted issue records; a copy of a response repeats its records."""
+    return accepted(landed_issues(spark, folder))
 
 
 def accepted_comments(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted(comment_objects(landing.read_once(spark, folder, landing.COMMENT_RESPONSES)))
+    """Accepted comment objects; a copy of a response repeats its records."""
+    return accepted(comment_objects(tables.read(spark, folder, landing.COMMENT_RESPONSES)))
 
 
 def estimate_text(raw: Column) -> Column:

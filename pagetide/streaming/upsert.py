@@ -71,10 +71,11 @@ class StreamingUpsert:
             point(self.spark, self.table, write_snapshot(with_meta(stored), join(self.folder, "table")))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        once = landing.once(batch)
-        quarantine = landing.quarantine(once, self.landing_table)
+        # Copies of a response need no removal here: they yield identical
+        # versions, and the newest-wins merge keeps one.
+        quarantine = landing.quarantine(batch, self.landing_table)
         quarantine.write.mode("overwrite").parquet(join(self.folder, "_quarantine", f"batch={batch_id}"))
-        incoming = self.prepare(once).withColumn("_src", F.lit(1))
+        incoming = self.prepare(batch).withColumn("_src", F.lit(1))
         current = self.spark.table(self.table)
         merged = newest_wins(current, incoming)
         point(self.spark, self.table, write_snapshot(merged, join(self.folder, "table")))
