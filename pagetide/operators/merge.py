@@ -55,16 +55,42 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n:
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert new keys, replace existing rows whole, keep the rest."""
+# Most batch keys sent to every task instead of shuffling the stored table.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def key_side(keys_df: DataFrame, broadcast_limit: int | None) -> DataFrame:
+    """Broadcast a key set when it is counted to be small; otherwise leave it to the planner.
+
+    Only pass a limit when ``keys_df`` is cheap to count (read from a written
+    batch); counting a lazy plan would compute it twice.
+    """
+    if broadcast_limit is not None and keys_df.count() <= broadcast_limit:
+        return F.broadcast(keys_df)
+    return keys_df
+
+
+def upsert(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], broadcast_limit: int | None = None
+) -> DataFrame:
+    """Insert new keys, replace existing rows whole, keep the rest.
+
+    With ``broadcast_limit``, a batch of at most that many keys is broadcast
+    so the stored table is filtered in place and never shuffled.
+    """
     keys = list(keys)
     batch_aligned, target_aligned = align_to(batch, target)
-    kept = target_aligned.join(batch_aligned.select(*keys), keys, "left_anti")
+    batch_keys = key_side(batch_aligned.select(*keys), broadcast_limit)
+    kept = target_aligned.join(batch_keys, keys, "left_anti")
     return kept.unionByName(batch_aligned)
 
 
 def replace_children(
-    children: DataFrame, new_children: DataFrame, replaced_roots: DataFrame, root_key: str = "_root_id"
+    children: DataFrame,
+    new_children: DataFrame,
+    replaced_roots: DataFrame,
+    root_key: str = "_root_id",
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
     """Drop every child of a replaced root, then add the new children.
 
@@ -73,7 +99,8 @@ def replace_children(
     rows, is what lets an emptied array remove its old rows.
     """
     new_aligned, children_aligned = align_to(new_children, children)
-    kept = children_aligned.join(replaced_roots.select(root_key).distinct(), root_key, "left_anti")
+    roots = key_side(replaced_roots.select(root_key).distinct(), broadcast_limit)
+    kept = children_aligned.join(roots, root_key, "left_anti")
     return kept.unionByName(new_aligned)
 
 

@@ -10,7 +10,7 @@ from pagetide.functions.urls import query_param
 from pagetide.operators import incremental
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
-from pagetide.workspace import new_folder
+from pagetide.workspace import join, new_folder
 from pagetide.sources.landing_sql import CURSOR_CTES, ISO, ISSUE_CTES, with_ctes
 
 
@@ -71,14 +71,19 @@ def since_param_audit(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("fetch_id", "run_id", "repo_id", "sent", "expected", verdict.alias("verdict"))
 
 
-def replayed_cursors(spark: SparkSession, folder: str):
+def replayed_cursors(spark: SparkSession, folder: str, staging: str | None = None):
     """(responses, accepted, runs, run cursors, batches) of a full replay.
 
     Copies of a response are not removed: every use is a maximum or a
-    one-per-id reduction, which identical copies cannot change.
+    one-per-id reduction, which identical copies cannot change.  With
+    ``staging``, the parsed candidate records are written there once, since
+    both the cursors and the batches read them.
     """
     responses = tables.read(spark, folder, landing.ISSUE_RESPONSES)
     acc = records.accepted(records.issue_objects(responses))
+    if staging is not None:
+        batches.candidates(acc).drop("elem").write.parquet(join(staging, "candidates"))
+        acc = spark.read.parquet(join(staging, "candidates"))
     runs = cursors.run_ids(responses)
     log = tables.read(spark, folder, "sync_cursors")
     run_cursor = batches.run_cursors(acc, responses, log, runs)

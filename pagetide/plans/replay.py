@@ -39,19 +39,31 @@ def run_comment_batches(spark: SparkSession, folder: str, run_batches: DataFrame
     return batches.newest_per_id(linked, ["run_id", "id"])
 
 
-def replay(spark: SparkSession, folder: str, until: int | None = None) -> dict[str, DataFrame]:
-    """Destination tables and final cursors after the landed runs (up to ``until``)."""
-    once, acc, runs, run_cursor, batch = replayed_cursors(spark, folder)
+def replay(spark: SparkSession, folder: str, until: int | None = None, staging: str | None = None) -> dict[str, DataFrame]:
+    """Destination tables and final cursors after the landed runs (up to ``until``).
+
+    With ``staging``, the per-run batches are written there once and every
+    output reads them back.
+    """
+    _, acc, runs, run_cursor, batch = replayed_cursors(spark, folder, staging)
     if until is not None:
         batch = batch.where(F.col("run_id") <= until)
         runs = [r for r in runs if r <= until]
+    limit = None
+    if staging is not None:
+        batch.write.parquet(join(staging, "batches"))
+        batch = spark.read.parquet(join(staging, "batches"))
+        limit = merge.BROADCAST_KEY_LIMIT
     load_id = new_load_id()
     last = batches.last_batch_record(batch)
-    issues = merge.upsert(tables.read(spark, folder, "issue_store"), records.issue_table_row(last, load_id), ["id"])
+    issues = merge.upsert(
+        tables.read(spark, folder, "issue_store"), records.issue_table_row(last, load_id), ["id"], limit
+    )
     labels = merge.replace_children(
         tables.read(spark, folder, "issue_label_store"),
         records.label_rows(last, load_id),
         last.select(F.col("id").alias("_root_id")),
+        broadcast_limit=limit,
     )
     child = batches.last_batch_record(run_comment_batches(spark, folder, batch))
     comments = merge.upsert(
@@ -62,9 +74,13 @@ def replay(spark: SparkSession, folder: str, until: int | None = None) -> dict[s
 
 
 def write_replay(spark: SparkSession, folder: str, until: int | None = None) -> dict[str, DataFrame]:
-    """Write the replayed tables, then the cursor rows last; return them read back."""
+    """Write the replayed tables, then the cursor rows last; return them read back.
+
+    The per-run batches feed all four outputs, so they are written once
+    first (cutting their lineage) instead of being recomputed per output.
+    """
     out = new_folder(spark, "replay")
-    result = replay(spark, folder, until)
+    result = replay(spark, folder, until, staging=join(out, "_batches"))
     written = {}
     for name in ("issues", "issues__labels", "issue_comments", "cursors"):
         path = write_snapshot(result[name], join(out, name))

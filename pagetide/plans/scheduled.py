@@ -157,21 +157,23 @@ class ScheduledLoad:
 
         result.before[ISSUES] = self.table(ISSUES)
         result.before[LABELS] = self.table(LABELS)
-        issues = merge.upsert(result.before[ISSUES], records.issue_table_row(batch, load_id), ["id"])
+        limit = merge.BROADCAST_KEY_LIMIT
+        issues = merge.upsert(result.before[ISSUES], records.issue_table_row(batch, load_id), ["id"], limit)
         result.after[ISSUES] = self.commit(ISSUES, issues)
         labels = merge.replace_children(
             result.before[LABELS],
             records.label_rows(batch, load_id),
             batch.select(F.col("id").alias("_root_id")),
+            broadcast_limit=limit,
         )
         result.after[LABELS] = self.commit(LABELS, labels)
         if stop_after == "issues":
             raise Stopped(f"stopped after the issue merge of run {run_id}")
 
         result.before[COMMENTS] = self.table(COMMENTS)
-        child = self.child_batch(run_id, batch)
+        child = self.child_batch(run_id, batch).persist()
         result.child_batch = child
-        comments = merge.upsert(result.before[COMMENTS], records.comment_table_row(child, load_id), ["id"])
+        comments = merge.upsert(result.before[COMMENTS], records.comment_table_row(child, load_id), ["id"], limit)
         result.after[COMMENTS] = self.commit(COMMENTS, comments)
         if stop_after == "comments":
             raise Stopped(f"stopped after the comment merge of run {run_id}")

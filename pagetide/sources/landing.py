@@ -61,8 +61,12 @@ def read_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def elements_expr(body: Column) -> Column:
-    """Array elements of a body as JSON text; null unless the body is a JSON array."""
-    return F.when(F.json_array_length(body).isNotNull(), F.from_json(body, "array<string>"))
+    """Array elements of a body as JSON text; null unless the body is a JSON array.
+
+    One parse: ``from_json`` with an array-of-text schema yields null for
+    invalid JSON and for any other top-level value (object, scalar, HTML).
+    """
+    return F.from_json(body, "array<string>")
 
 
 def with_elements(responses: DataFrame) -> DataFrame:
