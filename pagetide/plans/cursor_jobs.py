@@ -160,3 +160,41 @@ SELECT q.fetch_id, q.run_id, q.repo_id, sent, p.cursor_value AS expected,
 FROM (SELECT *, CASE WHEN regexp_full_match(since_text, '{ISO}') THEN TRY_CAST(since_text AS TIMESTAMPTZ) END AS sent
       FROM requests) q
 LEFT JOIN progression p ON p.repo_id = q.repo_id AND p.run_id = q.run_id"""
+
+
+def repo_cursor_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository: how far its saved cursor trails the newest landed open record.
+
+    A growing lag means incremental loads are not keeping up (failed runs,
+    rate limits, a cursor that stopped advancing).  One row per repository of
+    the cursor log or the landed records: repo_id, cursor_value (current
+    start, lookback when never loaded), newest_seen (latest accepted open
+    record of incremental pages), lag_hours (null when nothing was seen).
+    """
+    start = cursors.starting_cursors(tables.read(spark, folder, "sync_cursors")).select(
+        "repo_id", F.col("cursor").alias("cursor_value")
+    )
+    acc = records.accepted_issues(spark, folder)
+    seen = acc.where((F.col("state") == "open") & ~F.col("full_listing")).groupBy("repo_id").agg(
+        F.max("updated_at").alias("newest_seen")
+    )
+    both = start.join(seen, "repo_id", "full_outer")
+    cursor = F.coalesce(F.col("cursor_value"), utc_literal(cursors.default_start()))
+    lag = F.when(
+        F.col("newest_seen").isNotNull(),
+        F.greatest(F.lit(0.0), (F.unix_micros("newest_seen") - F.unix_micros(cursor)) / F.lit(3_600_000_000.0)),
+    )
+    return both.select("repo_id", cursor.alias("cursor_value"), "newest_seen", lag.alias("lag_hours"))
+
+
+REPO_CURSOR_LAG_SQL = with_ctes(ISSUE_CTES, CURSOR_CTES) + """
+, seen AS (
+  SELECT repo_id, max(updated_at) AS newest_seen FROM accepted_issues
+  WHERE state = 'open' AND NOT full_listing GROUP BY repo_id
+)
+SELECT coalesce(s.repo_id, n.repo_id) AS repo_id,
+       coalesce(s.cursor, TIMESTAMPTZ '2026-09-01 00:00:00+00') AS cursor_value,
+       n.newest_seen,
+       CASE WHEN n.newest_seen IS NOT NULL THEN greatest(0.0,
+         (epoch(n.newest_seen) - epoch(coalesce(s.cursor, TIMESTAMPTZ '2026-09-01 00:00:00+00'))) / 3600.0) END AS lag_hours
+FROM start_cursor s FULL OUTER JOIN seen n ON n.repo_id = s.repo_id"""

@@ -34,6 +34,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # (url, headers) -> (status, response headers, body text)
 Transport = Callable[[str, dict[str, str]], tuple[int, dict[str, str], str | None]]
@@ -240,3 +241,79 @@ def comment_requests(parents: DataFrame, repositories: DataFrame) -> DataFrame:
         ).alias("path"),
         F.create_map().cast("map<string,string>").alias("params"),
     )
+
+
+def replay_transport(root: str) -> Transport:
+    """Serve recorded pages from files: ``<root>/<path>/page-<n>.json``.
+
+    For offline runs and tests.  A missing file is an empty page.
+    """
+
+    def get(url: str, headers: dict[str, str]) -> tuple[int, dict[str, str], str | None]:
+        parts = urllib.parse.urlsplit(url)
+        page = urllib.parse.parse_qs(parts.query).get("page", ["1"])[-1]
+        path = os.path.join(root, parts.path.strip("/"), f"page-{page}.json")
+        if not os.path.exists(path):
+            return 200, {}, "[]"
+        with open(path, encoding="utf-8") as handle:
+            return 200, {}, handle.read()
+
+    return get
+
+
+class RestDataSource(DataSource):
+    """``spark.read.format("rest")``: landing rows of paged REST collections.
+
+    Options: ``base_url``; ``paths`` (comma-separated endpoint paths, one
+    input partition each); ``params`` (JSON object of query parameters);
+    ``per_page`` (default 100); ``token_env`` (environment variable holding
+    the bearer token, read on the executors); ``replay_dir`` (serve recorded
+    pages from files instead of HTTP).
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "rest"
+
+    def schema(self) -> str:
+        return LANDING_SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return RestReader(self.options)
+
+
+class RestPartition(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class RestReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.options = dict(options)
+
+    def partitions(self) -> list[RestPartition]:
+        paths = [p.strip() for p in self.options.get("paths", "").split(",") if p.strip()]
+        return [RestPartition(p) for p in paths]
+
+    def read(self, partition: RestPartition):
+        import datetime as dt
+
+        opts = self.options
+        endpoint = Endpoint(
+            opts["base_url"], partition.path, json.loads(opts.get("params", "{}")), int(opts.get("per_page", "100"))
+        )
+        transport = replay_transport(opts["replay_dir"]) if opts.get("replay_dir") else urllib_transport()
+        token = os.environ.get(opts["token_env"]) if opts.get("token_env") else None
+        for row in fetch_rows(endpoint, transport, token, sleep=time.sleep):
+            yield (
+                row["response_id"], row["fetch_id"], partition.path, row["page"], row["request_path"], row["status"],
+                dt.datetime.fromtimestamp(row["fetched_at"], dt.timezone.utc),
+                dt.datetime.fromtimestamp(row["landed_at"], dt.timezone.utc),
+                row["next_url"], row["body"],
+            )
+
+
+def register(spark) -> None:
+    """Make ``spark.read.format("rest")`` available in this session."""
+    spark.dataSource.register(RestDataSource)

@@ -89,3 +89,27 @@ def test_fetch_requests_on_executors_lands_parseable_pages(spark):
     objs = records.issue_objects(landed).collect()
     assert sorted(o["id"] for o in objs) == list(range(120))
     assert {o["page"] for o in objs} == {1, 2}
+
+
+def test_rest_data_source_reads_recorded_pages(spark, tmp_path):
+    # Made-up recorded pages: 150 issues over two pages of one endpoint, none for the second.
+    folder = tmp_path / "repos" / "a" / "b" / "issues"
+    folder.mkdir(parents=True)
+    issues = made_up_issues(150)
+    (folder / "page-1.json").write_text(json.dumps(issues[:100]))
+    (folder / "page-2.json").write_text(json.dumps(issues[100:]))
+    rest.register(spark)
+    landed = (
+        spark.read.format("rest")
+        .option("base_url", "https://api.example.test")
+        .option("paths", "/repos/a/b/issues,/repos/c/d/issues")
+        .option("params", json.dumps({"state": "open"}))
+        .option("replay_dir", str(tmp_path))
+        .load()
+    )
+    rows = landed.collect()
+    assert sorted((r["request_key"], r["page"]) for r in rows) == [
+        ("/repos/a/b/issues", 1), ("/repos/a/b/issues", 2), ("/repos/c/d/issues", 1)
+    ]
+    objs = records.issue_objects(landed.selectExpr("*", "CAST(1 AS BIGINT) AS run_id", "CAST(1 AS BIGINT) AS repo_id"))
+    assert sorted(o["id"] for o in objs.collect()) == list(range(150))
