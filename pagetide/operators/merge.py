@@ -59,19 +59,25 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n:
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def key_side(keys_df: DataFrame, broadcast_limit: int | None) -> DataFrame:
-    """Broadcast a key set when it is counted to be small; otherwise leave it to the planner.
+def key_side(keys_df: DataFrame, broadcast_limit: int | None, broadcast: bool | None = None) -> DataFrame:
+    """Broadcast a key set when it is known to be small; otherwise leave it to the planner.
 
-    Only pass a limit when ``keys_df`` is cheap to count (read from a written
-    batch); counting a lazy plan would compute it twice.
+    ``broadcast`` states the size check's outcome when the caller already
+    counted; else ``broadcast_limit`` counts here.  Only count a key set that
+    is cheap to count (read from a written or cached batch); counting a lazy
+    plan would compute it twice.
     """
-    if broadcast_limit is not None and keys_df.count() <= broadcast_limit:
-        return F.broadcast(keys_df)
-    return keys_df
+    if broadcast is None and broadcast_limit is not None:
+        broadcast = keys_df.count() <= broadcast_limit
+    return F.broadcast(keys_df) if broadcast else keys_df
 
 
 def upsert(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], broadcast_limit: int | None = None
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    broadcast_limit: int | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Insert new keys, replace existing rows whole, keep the rest.
 
@@ -80,7 +86,7 @@ def upsert(
     """
     keys = list(keys)
     batch_aligned, target_aligned = align_to(batch, target)
-    batch_keys = key_side(batch_aligned.select(*keys), broadcast_limit)
+    batch_keys = key_side(batch_aligned.select(*keys), broadcast_limit, broadcast)
     kept = target_aligned.join(batch_keys, keys, "left_anti")
     return kept.unionByName(batch_aligned)
 
@@ -91,6 +97,7 @@ def replace_children(
     replaced_roots: DataFrame,
     root_key: str = "_root_id",
     broadcast_limit: int | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Drop every child of a replaced root, then add the new children.
 
@@ -99,7 +106,7 @@ def replace_children(
     rows, is what lets an emptied array remove its old rows.
     """
     new_aligned, children_aligned = align_to(new_children, children)
-    roots = key_side(replaced_roots.select(root_key).distinct(), broadcast_limit)
+    roots = key_side(replaced_roots.select(root_key).distinct(), broadcast_limit, broadcast)
     kept = children_aligned.join(roots, root_key, "left_anti")
     return kept.unionByName(new_aligned)
 

@@ -69,6 +69,7 @@ class ScheduledLoad:
         self.dataset = dataset or f"forge_{uuid.uuid4().hex[:10]}"
         self.folder = folder or new_folder(spark, self.dataset)
         self.start = cursors.default_start()
+        self._quarantine_view = False
 
     # -- catalog ----------------------------------------------------------
     def table_name(self, name: str) -> str:
@@ -89,18 +90,24 @@ class ScheduledLoad:
             return
         for name, source in ((ISSUES, "issue_store"), (LABELS, "issue_label_store"), (COMMENTS, "comment_store")):
             point(self.spark, self.table_name(name), tables.table_path(self.landing, source))
-        log = self.spark.createDataFrame(
-            [], "repo_id bigint, pipeline_name string, resource string, cursor_path string, "
-            "last_value string, saved_at timestamp, run_id bigint"
+        # An empty log needs no files: a view over no rows, replaced at the first save.
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.table_name(CURSOR_LOG)} AS SELECT CAST(NULL AS BIGINT) AS repo_id, "
+            "CAST(NULL AS STRING) AS pipeline_name, CAST(NULL AS STRING) AS resource, "
+            "CAST(NULL AS STRING) AS cursor_path, CAST(NULL AS STRING) AS last_value, "
+            "CAST(NULL AS TIMESTAMP) AS saved_at, CAST(NULL AS BIGINT) AS run_id WHERE false"
         )
-        self.commit(CURSOR_LOG, log)
 
     # -- cursors ----------------------------------------------------------
-    def saved_cursors(self) -> DataFrame:
-        """Current cursor per repository: the given log plus this job's saves."""
+    def cursor_log(self) -> DataFrame:
+        """The given cursor log plus this job's saves: repo_id, last_value, saved_at."""
         given = tables.read(self.spark, self.landing, "sync_cursors").select("repo_id", "last_value", "saved_at")
         own = self.table(CURSOR_LOG).where(F.col("repo_id").isNotNull()).select("repo_id", "last_value", "saved_at")
-        return cursors.starting_cursors(given.unionByName(own), self.start)
+        return given.unionByName(own)
+
+    def saved_cursors(self) -> DataFrame:
+        """Current cursor per repository."""
+        return cursors.starting_cursors(self.cursor_log(), self.start)
 
     def finished_runs(self) -> set[int]:
         return {r[0] for r in self.table(CURSOR_LOG).select("run_id").distinct().collect()}
@@ -108,86 +115,109 @@ class ScheduledLoad:
     def landed_runs(self) -> list[int]:
         return cursors.run_ids(tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES))
 
-    # -- one run ----------------------------------------------------------
-    def stage(self, run_id: int) -> DataFrame:
-        """Parse the run's landed pages once; keep every object with its reject reason.
+    # -- runs -------------------------------------------------------------
+    def stage(self, runs: list[int]) -> DataFrame:
+        """Parse the runs' landed pages once; keep every object with its reject reason.
 
-        The staged objects are the run's quarantine (rows with a reason,
-        listed by the ``_quarantine`` view) and the input of its batch.
+        The staged objects are the runs' quarantine (rows with a reason,
+        listed by the ``_quarantine`` view) and the input of their batches.
         """
-        responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id") == run_id)
-        objs = records.issue_objects(landing.once(responses))
+        responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
+        objs = records.once_per_position(records.issue_objects(responses))
         reason = F.when(F.col("id").isNull(), "null_id").when(F.col("updated_at").isNull(), "bad_cursor")
-        path = join(self.folder, "_staged", f"run={run_id}-{uuid.uuid4().hex[:8]}")
+        path = join(self.folder, "_staged", f"runs={runs[0]}-{runs[-1]}-{uuid.uuid4().hex[:8]}")
         objs.withColumn("reject_reason", reason).write.parquet(path)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.table_name(QUARANTINE)} AS "
-            f"SELECT run_id, response_id, pos, reject_reason AS reason, elem AS record "
-            f"FROM parquet.`{join(self.folder, '_staged')}` WHERE reject_reason IS NOT NULL"
-        )
+        if not self._quarantine_view:
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.table_name(QUARANTINE)} AS "
+                f"SELECT run_id, response_id, pos, reject_reason AS reason, elem AS record "
+                f"FROM parquet.`{join(self.folder, '_staged')}` WHERE reject_reason IS NOT NULL"
+            )
+            self._quarantine_view = True
         return self.spark.read.parquet(path)
 
-    def batch(self, run_id: int) -> DataFrame:
-        """The run's batch from its staged objects (kept in memory for the run)."""
-        staged = self.stage(run_id).where(F.col("reject_reason").isNull()).drop("reject_reason", "elem")
-        cand = batches.candidates(staged)
-        start = self.saved_cursors().select("repo_id", F.col("cursor").alias("cursor_value"))
-        kept = cand.join(start, "repo_id", "left").where(
-            F.col("full_listing")
-            | (F.col("updated_at") >= F.coalesce(F.col("cursor_value"), utc_literal(self.start)))
-        ).drop("cursor_value")
-        return batches.newest_per_id(kept).persist()
-
-    def child_batch(self, run_id: int, parents: DataFrame) -> DataFrame:
-        """Comments fetched in the run for its batch's parents, one per comment id."""
-        responses = tables.read(self.spark, self.landing, landing.COMMENT_RESPONSES).where(F.col("run_id") == run_id)
-        comments = records.accepted(records.comment_objects(landing.once(responses)))
+    def batches(self, runs: list[int]) -> tuple[DataFrame, DataFrame]:
+        """(per-run batches, per-run start cursors) of consecutive pending runs.
+
+        The first run starts from the saved cursors; each later run from the
+        running maximum the runs before it raised, exactly as if every run
+        had saved its cursor before the next one started.
+        """
+        staged = self.stage(runs).where(F.col("reject_reason").isNull()).drop("reject_reason", "elem")
+        responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
+        run_cursor = batches.run_cursors(staged, responses, self.cursor_log(), runs, self.start)
+        run_cursor = run_cursor.persist()
+        return batches.run_batches(staged, run_cursor).persist(), run_cursor
+
+    def child_batch(self, runs: list[int], parents: DataFrame) -> DataFrame:
+        """Comments fetched in each run for that run's batch parents, one per (run, comment id)."""
+        responses = tables.read(self.spark, self.landing, landing.COMMENT_RESPONSES).where(F.col("run_id").isin(runs))
+        # Copies of a landed page repeat identical objects; one-per-id keeps one.
+        comments = records.accepted(records.comment_objects(responses))
         linked = comments.join(
-            parents.select("repo_id", F.col("number").alias("parent_number"), F.col("id").alias("_issues_id")),
-            ["repo_id", "parent_number"],
+            parents.select(
+                "run_id", "repo_id", F.col("number").alias("parent_number"), F.col("id").alias("_issues_id")
+            ),
+            ["run_id", "repo_id", "parent_number"],
             "inner",
         )
-        return batches.newest_per_id(linked)
+        return batches.newest_per_id(linked, ["run_id", "id"])
 
     def run(self, run_id: int, stop_after: str | None = None) -> RunResult:
-        result = RunResult(run_id)
-        load_id = _load_id(run_id)
-        batch = self.batch(run_id)
+        """Load one landed run."""
+        return self.load([run_id], stop_after)
+
+    def load(self, runs: list[int], stop_after: str | None = None) -> RunResult:
+        """Load consecutive landed runs in one pass, with the result of loading them one by one.
+
+        Issues and labels are merged first, then comments, then every run's
+        raised cursor is appended to the log - the commit.  Each id ends with
+        its record from the last run whose batch holds it.
+        """
+        result = RunResult(runs[-1])
+        load_id = _load_id(runs[-1])
+        batch, run_cursor = self.batches(runs)
         result.batch = batch
+        last = batches.last_batch_record(batch).persist()
+        n_last = last.count()
+        broadcast = n_last <= merge.BROADCAST_KEY_LIMIT
 
         result.before[ISSUES] = self.table(ISSUES)
         result.before[LABELS] = self.table(LABELS)
-        limit = merge.BROADCAST_KEY_LIMIT
-        issues = merge.upsert(result.before[ISSUES], records.issue_table_row(batch, load_id), ["id"], limit)
+        issues = merge.upsert(result.before[ISSUES], records.issue_table_row(last, load_id), ["id"], broadcast=broadcast)
         result.after[ISSUES] = self.commit(ISSUES, issues)
         labels = merge.replace_children(
             result.before[LABELS],
-            records.label_rows(batch, load_id),
-            batch.select(F.col("id").alias("_root_id")),
-            broadcast_limit=limit,
+            records.label_rows(last, load_id),
+            last.select(F.col("id").alias("_root_id")),
+            broadcast=broadcast,
         )
         result.after[LABELS] = self.commit(LABELS, labels)
         if stop_after == "issues":
-            raise Stopped(f"stopped after the issue merge of run {run_id}")
+            raise Stopped(f"stopped after the issue merge of run {runs[-1]}")
 
         result.before[COMMENTS] = self.table(COMMENTS)
-        child = self.child_batch(run_id, batch).persist()
+        child = batches.last_batch_record(self.child_batch(runs, batch)).persist()
         result.child_batch = child
-        comments = merge.upsert(result.before[COMMENTS], records.comment_table_row(child, load_id), ["id"], limit)
+        comments = merge.upsert(
+            result.before[COMMENTS], records.comment_table_row(child, load_id), ["id"],
+            broadcast=child.count() <= merge.BROADCAST_KEY_LIMIT,
+        )
         result.after[COMMENTS] = self.commit(COMMENTS, comments)
         if stop_after == "comments":
-            raise Stopped(f"stopped after the comment merge of run {run_id}")
+            raise Stopped(f"stopped after the comment merge of run {runs[-1]}")
 
-        self.save_cursors(run_id, batch)
-        batch.unpersist()
+        self.save_cursors(runs, batch, run_cursor)
+        for df in (batch, run_cursor, last):
+            df.unpersist()
         return result
 
-    def save_cursors(self, run_id: int, batch: DataFrame) -> None:
-        """Append each repository's raised cursor (the commit of the run)."""
-        start = self.saved_cursors().select("repo_id", "cursor")
-        highs = batch.where(~F.col("full_listing")).groupBy("repo_id").agg(F.max("updated_at").alias("high"))
-        raised = highs.join(start, "repo_id", "left").select(
-            "repo_id", F.greatest(F.coalesce("cursor", utc_literal(self.start)), F.col("high")).alias("value")
+    def save_cursors(self, runs: list[int], batch: DataFrame, run_cursor: DataFrame) -> None:
+        """Append each run's raised cursor per repository (the commit of the runs)."""
+        highs = batch.where(~F.col("full_listing")).groupBy("repo_id", "run_id").agg(F.max("updated_at").alias("high"))
+        raised = highs.join(run_cursor, ["repo_id", "run_id"], "left").select(
+            "repo_id", "run_id",
+            F.greatest(F.coalesce("cursor_value", utc_literal(self.start)), F.col("high")).alias("value"),
         )
         rows = raised.select(
             "repo_id",
@@ -195,34 +225,49 @@ class ScheduledLoad:
             F.lit(cursors.RESOURCE).alias("resource"),
             F.lit(cursors.CURSOR_PATH).alias("cursor_path"),
             format_iso_compact(F.col("value")).alias("last_value"),
-            F.current_timestamp().alias("saved_at"),
-            F.lit(run_id).cast("bigint").alias("run_id"),
+            # Later runs save later (by a microsecond each), so a repository's
+            # latest row is its newest cursor.
+            F.timestamp_micros(
+                F.unix_micros(F.current_timestamp()) + F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("run_id"))
+            ).alias("saved_at"),
+            F.col("run_id").cast("bigint").alias("run_id"),
         )
         # A run with nothing to raise still leaves a row (null repo) that marks it finished.
-        marker = self.spark.createDataFrame([(run_id,)], "run_id bigint").select(
+        marker = self.spark.createDataFrame([(r,) for r in runs], "run_id bigint").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.table(CURSOR_LOG).schema.fields if f.name != "run_id"],
             "run_id",
         )
         self.commit(CURSOR_LOG, self.table(CURSOR_LOG).unionByName(rows).unionByName(marker))
 
-    # -- the schedule -----------------------------------------------------
-    def run_all(self, until: int | None = None, stop: tuple[int, str] | None = None) -> list[RunResult]:
-        """Run every landed run not yet finished, strictly in run order."""
-        self.initialize()
-        done = self.finished_runs()
-        results = []
-        for run_id in self.landed_runs():
-            if until is not None and run_id > until:
-                break
-            if run_id in done:
-                continue
-            results.append(self.run(run_id, stop[1] if stop and stop[0] == run_id else None))
-        return results
-
     def final_cursors(self) -> DataFrame:
         """(repo_id, cursor_value) currently saved."""
         return self.saved_cursors().select("repo_id", F.col("cursor").alias("cursor_value"))
 
+    # -- the schedule -----------------------------------------------------
+    def run_all(
+        self, until: int | None = None, stop: tuple[int, str] | None = None, one_by_one: bool = False
+    ) -> list[RunResult]:
+        """Load every landed run not yet finished, in run order.
+
+        By default the pending runs are loaded in one pass (a job catching up
+        after downtime does not rewrite its tables once per missed run);
+        ``one_by_one`` loads and commits them separately.  ``stop`` stops the
+        job after a stage of one run, for recovery drills.
+        """
+        self.initialize()
+        done = self.finished_runs()
+        todo = [r for r in self.landed_runs() if r not in done and (until is None or r <= until)]
+        if not todo:
+            return []
+        if one_by_one:
+            return [self.load([r], stop[1] if stop and stop[0] == r else None) for r in todo]
+        if stop and stop[0] in todo:
+            before = [r for r in todo if r < stop[0]]
+            results = [self.load(before)] if before else []
+            results.append(self.load([stop[0]], stop[1]))
+            return results
+        return [self.load(todo)]
+
 
 def final_issue_columns(df: DataFrame) -> DataFrame:
     return df.select("id", "number", "state", "title", "updated_at", "closed_at", "repository_url")

@@ -23,7 +23,7 @@ def rows(df, drop=("_load_id",)):
 def replayed(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
     job = scheduled.ScheduledLoad(spark, folder)
-    results = job.run_all()
+    results = job.run_all(one_by_one=True)
     return folder, job, results
 
 
@@ -35,6 +35,16 @@ def test_tables_equal_sequential_runs(spark, replayed):
     assert rows(result["issue_comments"]) == rows(job.table(scheduled.COMMENTS))
 
 
+def test_catching_up_in_one_pass_equals_sequential_runs(spark, replayed):
+    folder, job, _ = replayed
+    catch_up = scheduled.ScheduledLoad(spark, folder)
+    catch_up.run_all()
+    for name in (scheduled.ISSUES, scheduled.LABELS, scheduled.COMMENTS):
+        assert rows(catch_up.table(name)) == rows(job.table(name))
+    assert rows(catch_up.final_cursors()) == rows(job.final_cursors())
+    assert catch_up.finished_runs() == job.finished_runs()
+
+
 def test_cursors_equal_sequential_runs(spark, replayed):
     folder, job, _ = replayed
     final = replay.replay(spark, folder)["cursors"]
@@ -54,7 +64,7 @@ def test_snapshot_as_of_run_equals_partial_replay(spark, replayed, data_root):
     runs = [r.run_id for r in results]
     cut = runs[len(runs) // 2]
     partial = scheduled.ScheduledLoad(spark, folder)
-    partial.run_all(until=cut)
+    partial.run_all(until=cut, one_by_one=True)
     got = merges.issue_snapshot_as_of_run(spark, folder, cut)
     want = partial.table(scheduled.ISSUES).select("id", "state", "updated_at", "closed_at")
     assert rows(got) == rows(want)
