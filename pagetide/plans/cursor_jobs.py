@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from pagetide.functions.urls import query_param
 from pagetide.operators import incremental
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
-from pagetide.workspace import join, new_folder
+from pagetide.workspace import join, root
 from pagetide.sources.landing_sql import CURSOR_CTES, ISO, ISSUE_CTES, with_ctes
 
 
@@ -90,11 +92,13 @@ def replayed_cursors(spark: SparkSession, folder: str, staging: str | None = Non
     return responses, acc, runs, run_cursor, batches.run_batches(acc, run_cursor)
 
 
-def save_cursor_state(spark: SparkSession, folder: str) -> DataFrame:
+def save_cursor_state(spark: SparkSession, folder: str, log_folder: str | None = None) -> DataFrame:
     """Rows appended to the cursor log after replaying all runs.
 
-    One row per repository whose cursor moved; the log is only appended to,
-    never rewritten.
+    One row per repository whose cursor moved.  The log is append-only: each
+    save adds its own ``append=<id>`` part under ``log_folder`` (by default a
+    log in the shared workspace) and never rewrites earlier parts; reading the
+    folder gives the whole history.
     """
     once, acc, runs, run_cursor, batch = replayed_cursors(spark, folder)
     final = batches.final_cursors(run_cursor, batch, runs[-1])
@@ -111,9 +115,10 @@ def save_cursor_state(spark: SparkSession, folder: str) -> DataFrame:
         format_iso_compact(F.col("cursor_value")).alias("last_value"),
         F.current_timestamp().alias("saved_at"),
     )
-    out = new_folder(spark, "cursor-log-append")
-    rows.write.parquet(out)
-    return spark.read.parquet(out)
+    log = log_folder or join(root(spark), "pagetide", "cursor_log")
+    part = join(log, f"append={uuid.uuid4().hex}")
+    rows.write.mode("errorifexists").parquet(part)
+    return spark.read.parquet(part)
 
 
 # Reference SQL (DuckDB, over the tables by name) stating each query's result.

@@ -39,6 +39,8 @@ LABELS = "issues__labels"
 COMMENTS = "issue_comments"
 CURSOR_LOG = "_cursor_log"
 QUARANTINE = "_quarantine"
+PAGE_QUARANTINE = "_quarantine_pages"
+LOADS = "_loads"
 
 STAGES = ("issues", "comments", "cursor")
 
@@ -53,7 +55,9 @@ class RunResult:
     before: dict[str, DataFrame] = field(default_factory=dict)
     after: dict[str, DataFrame] = field(default_factory=dict)
     batch: DataFrame | None = None
+    last: DataFrame | None = None
     child_batch: DataFrame | None = None
+    load_id: str = ""
 
 
 def _load_id(run_id: int) -> str:
@@ -176,9 +180,12 @@ class ScheduledLoad:
         """
         result = RunResult(runs[-1])
         load_id = _load_id(runs[-1])
+        result.load_id = load_id
+        self.quarantine_pages(runs)
         batch, run_cursor = self.batches(runs)
         result.batch = batch
         last = batches.last_batch_record(batch).persist()
+        result.last = last
         n_last = last.count()
         broadcast = n_last <= merge.BROADCAST_KEY_LIMIT
 
@@ -207,11 +214,35 @@ class ScheduledLoad:
         if stop_after == "comments":
             raise Stopped(f"stopped after the comment merge of run {runs[-1]}")
 
+        self.save_report(runs, result)
         self.save_cursors(runs, batch, run_cursor)
-        for df in (batch, run_cursor, last):
+        for df in (batch, run_cursor, last, child):
             df.unpersist()
         return result
 
+    def quarantine_pages(self, runs: list[int]) -> None:
+        """Set aside the runs' landed responses that yield no records (both resources)."""
+        parts = [
+            landing.quarantine(
+                tables.read(self.spark, self.landing, name).where(F.col("run_id").isin(runs)), name
+            )
+            for name in (landing.ISSUE_RESPONSES, landing.COMMENT_RESPONSES)
+        ]
+        path = join(self.folder, PAGE_QUARANTINE, f"runs={runs[0]}-{runs[-1]}-{uuid.uuid4().hex[:8]}")
+        parts[0].unionByName(parts[1]).write.parquet(path)
+
+    def save_report(self, runs: list[int], result: RunResult) -> None:
+        """Append the load summary (rows, inserted, replaced, removed per table)."""
+        report = dataset_report(result).select(
+            F.lit(result.load_id).alias("_load_id"),
+            F.lit(runs[0]).cast("bigint").alias("first_run"),
+            F.lit(runs[-1]).cast("bigint").alias("last_run"),
+            "*",
+        )
+        if self.spark.catalog.tableExists(self.table_name(LOADS)):
+            report = self.table(LOADS).unionByName(report)
+        self.commit(LOADS, report)
+
     def save_cursors(self, runs: list[int], batch: DataFrame, run_cursor: DataFrame) -> None:
         """Append each run's raised cursor per repository (the commit of the runs)."""
         highs = batch.where(~F.col("full_listing")).groupBy("repo_id", "run_id").agg(F.max("updated_at").alias("high"))
@@ -297,7 +328,8 @@ def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
     job = ScheduledLoad(spark, folder)
     job.initialize()
     result = job.run(FIRST_RUN)
-    return dataset_report(result)
+    report = job.table(LOADS).where(F.col("_load_id") == result.load_id)
+    return report.select("table_name", "rows", "inserted", "replaced", "removed")
 
 
 def dataset_report(result: RunResult) -> DataFrame:
@@ -319,8 +351,8 @@ def dataset_report(result: RunResult) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit("rows").alias("metric"), "n"
         )
 
-    batch_ids = result.batch.select("id")
-    new_labels = records.label_rows(result.batch, "").select(*label_keys)
+    batch_ids = result.last.select("id")
+    new_labels = records.label_rows(result.last, "").select(*label_keys)
     removed = (
         result.before[LABELS].join(batch_ids.withColumnRenamed("id", "_root_id"), "_root_id", "left_semi")
         .join(new_labels, label_keys, "left_anti")
