@@ -51,12 +51,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def epoch_seconds(seconds: Column | str) -> Column:
-    """Timestamp from whole epoch seconds."""
-    c = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(c)
-
-
 def hours_between(later: Column, earlier: Column) -> Column:
     """Exact hours between two timestamps as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(3_600_000_000.0)

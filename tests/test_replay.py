@@ -7,7 +7,6 @@ run in order, merging and saving cursors as it goes.
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pagetide.plans import batches, cursor_jobs, merges, replay, scheduled
 from tests.compare import normalize
