@@ -44,6 +44,41 @@ def point(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {quote(table)} AS SELECT * FROM parquet.`{path}`")
 
 
+def replace_bucketed(
+    spark: SparkSession,
+    table: str,
+    df: DataFrame,
+    folder: str,
+    key: str,
+    buckets: int,
+    previous: str | None = None,
+) -> str:
+    """Replace ``table`` with a new snapshot bucketed (and sorted) by ``key``.
+
+    The snapshot is registered as its own catalog table so that its bucket
+    layout is known; the table name is a view over it.  A later join or
+    merge on ``key`` then reads the stored rows already partitioned by key
+    and shuffles only the other side.  Returns the snapshot's table name;
+    ``previous`` (the snapshot being replaced) is dropped from the catalog
+    after the swap, its files kept for readers still using it.
+    """
+    namespace, name = table.rsplit(".", 1)
+    version = f"{namespace}.{name}__v{uuid.uuid4().hex[:12]}"
+    path = join(folder, f"v-{uuid.uuid4().hex[:16]}")
+    (
+        df.write.mode("errorifexists")
+        .option("path", path)
+        .option("compression", "zstd")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(version)
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(table)} AS SELECT * FROM {quote(version)}")
+    if previous:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(previous)}")
+    return version
+
+
 def replace_table(spark: SparkSession, table: str, df: DataFrame, folder: str) -> DataFrame:
     """Create or replace ``table`` (``namespace.name``) with the rows of ``df``.
 

@@ -45,10 +45,11 @@ def starting_cursors(sync_cursors: DataFrame, start: dt.datetime | None = None)
     """repo_id, cursor, from_lookback, saved_at: the cursor a first replayed run uses."""
     fallback = utc_literal(start or default_start())
     latest = latest_saved(sync_cursors)
+    never_loaded = F.col("last_value").isNull()
     return latest.select(
         "repo_id",
-        F.coalesce("saved_cursor", fallback).alias("cursor"),
-        F.col("saved_cursor").isNull().alias("from_lookback"),
+        F.when(never_loaded, fallback).otherwise(F.col("saved_cursor")).alias("cursor"),
+        never_loaded.alias("from_lookback"),
         "saved_at",
     )
 

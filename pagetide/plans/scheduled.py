@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import format_iso_compact, utc_literal
 from pagetide.operators import merge
-from pagetide.operators.tables import ensure_namespace, point, write_snapshot
+from pagetide.operators.tables import ensure_namespace, point, replace_bucketed, write_snapshot
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import join, new_folder
@@ -44,6 +44,9 @@ LOADS = "_loads"
 
 STAGES = ("issues", "comments", "cursor")
 
+# The key each destination table is bucketed by (merges join on it).
+BUCKET_KEYS = {ISSUES: "id", LABELS: "_root_id", COMMENTS: "id"}
+
 
 class Stopped(RuntimeError):
     """Raised when a run is stopped on purpose after a stage."""
@@ -67,12 +70,21 @@ def _load_id(run_id: int) -> str:
 class ScheduledLoad:
     """The incremental issues/comments job over one landing folder and one dataset."""
 
-    def __init__(self, spark: SparkSession, landing_folder: str, dataset: str | None = None, folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_folder: str,
+        dataset: str | None = None,
+        folder: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.landing = landing_folder
         self.dataset = dataset or f"forge_{uuid.uuid4().hex[:10]}"
         self.folder = folder or new_folder(spark, self.dataset)
         self.start = cursors.default_start()
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self._versions: dict[str, str] = {}
         self._quarantine_view = False
 
     # -- catalog ----------------------------------------------------------
@@ -83,6 +95,18 @@ class ScheduledLoad:
         return self.spark.table(self.table_name(name))
 
     def commit(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a new snapshot of a table and swap the catalog entry to it.
+
+        Keyed tables are bucketed by their key, so the next merge reads the
+        stored rows in place and shuffles only the batch.
+        """
+        key = BUCKET_KEYS.get(name)
+        if key is not None:
+            self._versions[name] = replace_bucketed(
+                self.spark, self.table_name(name), df, join(self.folder, name), key, self.buckets,
+                previous=self._versions.get(name),
+            )
+            return self.table(name)
         path = write_snapshot(df, join(self.folder, name))
         point(self.spark, self.table_name(name), path)
         return self.table(name)

@@ -84,8 +84,8 @@ latest_cursor AS (
   FROM sync_cursors QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY saved_at DESC) = 1
 ),
 start_cursor AS (
-  SELECT repo_id, coalesce(saved_cursor, TIMESTAMPTZ '2026-09-01 00:00:00+00') AS cursor,
-         saved_cursor IS NULL AS from_lookback, saved_at
+  SELECT repo_id, CASE WHEN last_value IS NULL THEN TIMESTAMPTZ '2026-09-01 00:00:00+00' ELSE saved_cursor END AS cursor,
+         last_value IS NULL AS from_lookback, saved_at
   FROM latest_cursor
 )"""
 
