@@ -10,7 +10,8 @@ rule is a maximum, so merging is commutative and idempotent: the result
 does not depend on arrival order or micro-batch boundaries, a late page
 never regresses a row, and a micro-batch replayed after a restart changes
 nothing.  Progress lives in the stream checkpoint; the table is a snapshot
-plus a catalog swap per micro-batch.
+(bucketed by key) plus a catalog swap per micro-batch, and a micro-batch
+only re-decides the keys it carries.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.merge import latest_per_key
-from pagetide.operators.tables import ensure_namespace, point, write_snapshot
+from pagetide.operators.merge import BROADCAST_KEY_LIMIT, key_side, latest_per_key
+from pagetide.operators.tables import ensure_namespace, replace_bucketed
 from pagetide.sources import landing, records
 from pagetide.workspace import join
 
@@ -42,10 +43,19 @@ def with_meta(stored: DataFrame) -> DataFrame:
     )
 
 
-def newest_wins(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
-    """Merge by keeping, per key, the greatest version under :data:`WIN_ORDER`."""
-    both = current.unionByName(incoming.select(*current.columns))
-    return latest_per_key(both, [key], WIN_ORDER).select(*current.columns)
+def newest_wins(current: DataFrame, incoming: DataFrame, key: str = "id", broadcast: bool | None = None) -> DataFrame:
+    """Merge by keeping, per key, the greatest version under :data:`WIN_ORDER`.
+
+    Only keys present in ``incoming`` are contested: the stored rows of
+    those keys meet the incoming versions in a one-per-key reduction, every
+    other stored row passes through untouched (no shuffle of the table).
+    """
+    incoming = incoming.select(*current.columns)
+    keys = key_side(incoming.select(key).distinct(), None, broadcast)
+    untouched = current.join(keys, key, "left_anti")
+    contested = current.join(keys, key, "left_semi").unionByName(incoming)
+    winners = latest_per_key(contested, [key], WIN_ORDER).select(*current.columns)
+    return untouched.unionByName(winners)
 
 
 class StreamingUpsert:
@@ -64,21 +74,30 @@ class StreamingUpsert:
         self.folder = folder
         self.prepare = prepare
         self.landing_table = landing_table
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.version: str | None = None
 
     def initialize(self, stored: DataFrame) -> None:
         ensure_namespace(self.spark, self.table.rsplit(".", 1)[0])
         if not self.spark.catalog.tableExists(self.table):
-            point(self.spark, self.table, write_snapshot(with_meta(stored), join(self.folder, "table")))
+            self.commit(with_meta(stored))
+
+    def commit(self, df: DataFrame) -> None:
+        """New snapshot bucketed by key, so the next micro-batch reads it in place."""
+        self.version = replace_bucketed(
+            self.spark, self.table, df, join(self.folder, "table"), "id", self.buckets, previous=self.version
+        )
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Copies of a response need no removal here: they yield identical
         # versions, and the newest-wins merge keeps one.
         quarantine = landing.quarantine(batch, self.landing_table)
         quarantine.write.mode("overwrite").parquet(join(self.folder, "_quarantine", f"batch={batch_id}"))
-        incoming = self.prepare(batch).withColumn("_src", F.lit(1))
+        incoming = self.prepare(batch).withColumn("_src", F.lit(1)).persist()
+        small = incoming.count() <= BROADCAST_KEY_LIMIT
         current = self.spark.table(self.table)
-        merged = newest_wins(current, incoming)
-        point(self.spark, self.table, write_snapshot(merged, join(self.folder, "table")))
+        self.commit(newest_wins(current, incoming, broadcast=small))
+        incoming.unpersist()
 
     def run(self, source_folder: str, schema: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
         """Process everything landed so far, then stop (resumes from ``checkpoint``)."""
