@@ -31,10 +31,17 @@ def all_runs_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_issues(spark: SparkSession, folder: str, batch: DataFrame | None = None) -> DataFrame:
-    """issue_store upserted with a batch (default: all runs), as a lazy plan."""
+    """issue_store upserted with a batch (default: all runs).
+
+    The batch rows are written once first: the merge then reads them back
+    instead of re-parsing the landing, and their key count decides whether
+    they are broadcast (the stored table stays in place) or shuffled.
+    """
     store = tables.read(spark, folder, "issue_store")
     batch = batch if batch is not None else all_runs_batch(spark, folder)
-    return merge.upsert(store, records.issue_table_row(batch, new_load_id()), ["id"])
+    staged = new_folder(spark, "merge-batch")
+    records.issue_table_row(batch, new_load_id()).write.parquet(staged)
+    return merge.upsert(store, spark.read.parquet(staged), ["id"], merge.BROADCAST_KEY_LIMIT)
 
 
 def write_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
