@@ -47,6 +47,9 @@ STAGES = ("issues", "comments", "cursor")
 # The key each destination table is bucketed by (merges join on it).
 BUCKET_KEYS = {ISSUES: "id", LABELS: "_root_id", COMMENTS: "id"}
 
+# Stored bytes per bucket aimed for when the bucket count is derived from a table's size.
+BUCKET_BYTES = 128 * 1024 * 1024
+
 
 class Stopped(RuntimeError):
     """Raised when a run is stopped on purpose after a stage."""
@@ -83,7 +86,8 @@ class ScheduledLoad:
         self.dataset = dataset or f"forge_{uuid.uuid4().hex[:10]}"
         self.folder = folder or new_folder(spark, self.dataset)
         self.start = cursors.default_start()
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.buckets = buckets
+        self._bucket_counts: dict[str, int] = {}
         self._versions: dict[str, str] = {}
         self._quarantine_view = False
 
@@ -103,7 +107,7 @@ class ScheduledLoad:
         key = BUCKET_KEYS.get(name)
         if key is not None:
             self._versions[name] = replace_bucketed(
-                self.spark, self.table_name(name), df, join(self.folder, name), key, self.buckets,
+                self.spark, self.table_name(name), df, join(self.folder, name), key, self.bucket_count(name),
                 previous=self._versions.get(name),
             )
             return self.table(name)
@@ -111,6 +115,24 @@ class ScheduledLoad:
         point(self.spark, self.table_name(name), path)
         return self.table(name)
 
+    def bucket_count(self, name: str) -> int:
+        """Buckets of a keyed table: given, or sized from the stored table (one per ~128 MB).
+
+        Capped by the shuffle partition count; fixed for the job's lifetime so
+        that consecutive snapshots share their layout.
+        """
+        if self.buckets:
+            return self.buckets
+        if name not in self._bucket_counts:
+            cap = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            try:
+                stats = self.table(name)._jdf.queryExecution().optimizedPlan().stats()
+                size = int(stats.sizeInBytes().toString())
+                self._bucket_counts[name] = max(1, min(cap, -(-size // BUCKET_BYTES)))
+            except Exception:
+                self._bucket_counts[name] = cap
+        return self._bucket_counts[name]
+
     def initialize(self) -> None:
         """Create the dataset over the stored tables the first time."""
         ensure_namespace(self.spark, self.dataset)
