@@ -113,3 +113,26 @@ def test_rest_data_source_reads_recorded_pages(spark, tmp_path):
     ]
     objs = records.issue_objects(landed.selectExpr("*", "CAST(1 AS BIGINT) AS run_id", "CAST(1 AS BIGINT) AS repo_id"))
     assert sorted(o["id"] for o in objs.collect()) == list(range(150))
+
+
+def test_fetch_plan_matches_the_first_landed_requests(spark, data_root):
+    """Where the landed first run sent its cursor in UTC 'Z' form, the plan sends the same request."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from pagetide.plans import fetch
+    from pagetide.sources import tables as source_tables
+
+    folder = os.path.join(data_root, "sf0.01")
+    plan = {r["repo_id"]: r["request_path"] for r in fetch.fetch_plan(spark, folder).collect()}
+    landed = (
+        source_tables.read(spark, folder, "issue_responses")
+        .where((F.col("run_id") == 1790834400) & (F.col("page") == 1) & F.col("request_path").rlike("since=[^&]*Z&"))
+        .select("repo_id", "request_path")
+        .distinct()
+        .collect()
+    )
+    assert landed
+    for row in landed:
+        assert plan[row["repo_id"]] == row["request_path"]
