@@ -154,8 +154,6 @@ def from_turns(turns: DataFrame) -> DataFrame:
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of what the written conversations hold: their turns, and all text under the mask."""
-
-
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -125,5 +125,5 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the spans of personal data, with counts and a digest of the four kinds that need no context."""
     found = find(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     base = F.filter("found", lambda s: s["rank"] < len(BASE))
-    counts = [F.size(F.filter("found", lambda s, r=r: s["rank"] == r)).cast("long").alias(f"n_{k.name}") for r, k in enumerate(BASE)]
+    counts = [F.expr(f"cast(size(filter(found, s -> s.rank = {rank})) as long)").alias(f"n_{kind.name}") for rank, kind in enumerate(BASE)]
     return found.select("doc_id", *counts, F.sha2(describe(base), 256).alias("base_sha256"), describe(F.col("found")).alias("spans"))
