@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pagetide.llm import word_memory
+
 SPACE = "▁"
-#: Words whose path is remembered by a task, which bounds its memory.
-MAX_REMEMBERED = 300_000
+#: Arcs that a task keeps, which bounds its memory.
 MAX_ARCS = 1_000_000
 
 
@@ -53,14 +56,18 @@ class Transducer:
             raise ValueError("the model has pieces that run on after a space or a line break")
         self.segments = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+").findall
         self._arcs: dict[tuple[str, str], bool] = {}
-        self._paths: dict[str, list[int]] = {}
+        self._remembered = word_memory.WordMemory(self.paths)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours, the best rank first and then the leftmost, until no piece results."""
-        parts = list(text)
+        parts, rank = list(text), self.rank
         while len(parts) > 1:
-            rank, at = min((self.rank.get(a + b, float("inf")), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == float("inf"):
+            best, at = inf, 0
+            for i in range(len(parts) - 1):
+                found = rank.get(parts[i] + parts[i + 1], inf)
+                if found < best:
+                    best, at = found, i
+            if best == inf:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
@@ -76,48 +83,62 @@ class Transducer:
             known = self._arcs[before, piece] = self._merged("".join([*before_it, piece])) == [*before_it, piece]
         return known
 
-    def path(self, word: str) -> list[int]:
-        """The ids along the only path of finite cost for a word."""
-        last: list[str] = [""]
+    def paths(self, words: list[str]) -> list[bytes]:
+        """The ids along the only path of finite cost for each word, as 32-bit integers.
+
+        A word takes over the path so far where it begins like the word before it, so sorted words go fastest.
+        """
         ids, arcs, tails = self.ids, self._arcs, self._tails
-        for end in range(1, len(word) + 1):
-            start, found = end - 1, word[end - 1]
-            piece = found
-            while piece in tails:
-                if piece in ids:
-                    before = last[start]
-                    open_arc = arcs.get((before, piece))
-                    if open_arc is None:
-                        open_arc = self.arc(before, piece)
-                    if open_arc:
-                        found = piece
-                        break
-                start -= 1
-                if start < 0:
+        previous, last, out = "", [""], []
+        for word in words:
+            common = 0
+            for a, b in zip(previous, word):
+                if a != b:
                     break
-                piece = word[start:end]
-            last.append(found)
-        out: list[int] = []
-        end = len(word)
-        while end:
-            piece = last[end]
-            end -= len(piece)
-            out += [ids[piece]] if piece in ids else [self.fallback[b] for b in reversed(piece.encode())]
-        return out[::-1]
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text; null and empty texts have none."""
-        paths, out = self._paths, []
-        for word in self.segments(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = paths.get(word)
-            if ids is None:
-                if len(paths) >= MAX_REMEMBERED:
-                    paths.clear()
-                ids = np.array(self.path(word), np.int32).tobytes()
-                if len(word) < 100:
-                    paths[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+                common += 1
+            del last[common + 1 :]
+            for end in range(common + 1, len(word) + 1):
+                start, found = end - 1, word[end - 1]
+                piece = found
+                while piece in tails:
+                    if piece in ids:
+                        open_arc = arcs.get((last[start], piece))
+                        if open_arc is None:
+                            open_arc = self.arc(last[start], piece)
+                        if open_arc:
+                            found = piece
+                            break
+                    start -= 1
+                    if start < 0:
+                        break
+                    piece = word[start:end]
+                last.append(found)
+            previous = word
+            path: list[int] = []
+            end = len(word)
+            while end:
+                piece = last[end]
+                end -= len(piece)
+                if piece in ids:
+                    path.append(ids[piece])
+                else:
+                    path += [self.fallback[b] for b in reversed(piece.encode())]
+            path.reverse()
+            out.append(array("i", path).tobytes())
+        return out
+
+    def split(self, text: str) -> list[str]:
+        """A normalised text in parts that no piece reaches across."""
+        if not text:
+            return []
+        text = SPACE + text.replace(" ", SPACE)
+        if "\0" in text:
+            return self.segments(text)
+        return text.replace(SPACE, "\0" + SPACE).replace(SPACE + "\0", SPACE).replace("\n", "\0\n\0").split("\0")
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each whole text; null and empty texts have none."""
+        return [np.frombuffer(ids, np.int32) for run in word_memory.chunks(texts) for ids in self._remembered(list(map(self.split, run)))]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded; only its spaces' visible marks, if it held any, come back as spaces."""
@@ -151,7 +172,7 @@ def encode(documents: DataFrame, model: bytes, text: str = "text", out: str = "i
     """Add the piece ids of each whole text; null and empty texts get an empty list."""
 
     def ids(batch: pa.RecordBatch) -> pa.Array:
-        found = [compiled(model).encode(t.as_py()) for t in batch.column(text)]
+        found = compiled(model).encode(batch.column(text).to_pylist())
         bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *found]))
 

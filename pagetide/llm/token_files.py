@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pagetide import workspace
-from pagetide.llm import staging
+from pagetide.llm import staging, word_memory
 
 MAGIC = b"TOKENS01"
 END_ID = 0
@@ -38,11 +38,10 @@ TRAIN_DOCUMENTS = 2000
 TRAIN_IDS = 4000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
-#: Words whose ids are remembered by a task, which bounds its memory.
-MAX_REMEMBERED = 300_000
 
-# The tokenizer never joins a space that a word follows with what comes before it, so texts can be cut there.
+# The tokenizer never joins a space that a word follows with the word before it, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_WIDE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 
 
 class WordEncoder:
@@ -51,28 +50,41 @@ class WordEncoder:
     def __init__(self, model: str):
         self._tokenizer = Tokenizer.from_str(model)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[i for piece, i in vocabulary.items() if piece.startswith("\u0120")]] = True  # how a space is written
+        self._remembered = word_memory.WordMemory(self._encode)
+
+    def _cut(self, text: str) -> list[str]:
+        """Words that follow a space, without it; the text's beginning is marked by a space in front."""
+        if any(s in text for s in self._special):
+            return [" " + text]  # a special token may hold a space
+        first, *rest = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
+        return [" " + first, *rest]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word; plain words are encoded many at a time and told apart by their spaces."""
+        out = {}
+        plain = [w for w in words if w and " " not in w and w == w.strip()]
+        for k in range(0, len(plain), 50_000):
+            some = plain[k : k + 50_000]
+            ids = np.concatenate(self._ids([" " + " ".join(some[i : i + 500]) for i in range(0, len(some), 500)]))
+            bounds = np.append(np.flatnonzero(self._opens[ids]), len(ids)) * 4
+            data = ids.tobytes()
+            out.update(zip(some, (data[a:b] for a, b in zip(bounds.tolist(), bounds[1:].tolist())), strict=True))
+        other = [w for w in words if w not in out]
+        for k in range(0, len(other), 5000):
+            some = other[k : k + 5000]
+            out.update(zip(some, (ids.tobytes() for ids in self._ids([w[1:] if w[:1] == " " else " " + w for w in some]))))
+        return [out[w] for w in words]
+
+    def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        cut = []
-        for text in texts:
-            first, *rest = _CUT.split(text or "")
-            # A special token may hold a space, so texts with one stay whole.
-            cut.append([text] if text and any(s in text for s in self._special) else [first, *[" " + w for w in rest]])
-        known = self._known
-        if len(known) >= MAX_REMEMBERED:
-            known.clear()
-        new = list({w for words in cut for w in words if w not in known})
-        known.update(zip(new, self._encode(new)))
-        out = [b"".join(map(known.__getitem__, words)) for words in cut]
-        for word in new:
-            if len(word) > 100:
-                del known[word]
-        return out
+        for run in word_memory.chunks(texts):
+            yield from self._remembered(list(map(self._cut, run)))
 
 
 @lru_cache(maxsize=1)

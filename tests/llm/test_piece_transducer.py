@@ -25,8 +25,7 @@ def texts():
 def test_ids_equal_the_librarys_and_decode_to_the_text(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     transducer = piece_transducer.Transducer(model)
-    for text in texts():
-        ids = transducer.encode(text)
+    for text, ids in zip(texts(), transducer.encode(texts())):
         assert ids.tolist() == library.encode(text)
         assert transducer.decode(ids) == text
 
