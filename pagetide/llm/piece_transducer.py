@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import inf
 
@@ -28,7 +28,9 @@ from pagetide.llm import word_memory
 
 SPACE = "▁"
 #: Arcs that a task keeps, which bounds its memory.
-MAX_ARCS = 1_000_000
+MAX_ARCS = 300_000
+#: Documents handled at a time.
+BATCH_ROWS = 1000
 
 
 class Transducer:
@@ -156,42 +158,55 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def _with_column(table: DataFrame, out: str, kind: T.DataType, make) -> DataFrame:
-    """Add a column that ``make`` computes from a batch; a column of that name is replaced."""
-    schema = T.StructType([f for f in table.schema.fields if f.name != out] + [T.StructField(out, kind)])
+Makers = dict[str, tuple[T.DataType, Callable[[pa.RecordBatch], pa.Array]]]
+
+
+def _with_columns(table: DataFrame, makers: Makers) -> DataFrame:
+    """Add columns, each computed from a batch with those before it; columns of the same names are replaced."""
+    schema = T.StructType([f for f in table.schema.fields if f.name not in makers] + [T.StructField(k, kind) for k, (kind, _) in makers.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.drop_columns([out]) if out in batch.schema.names else batch
-            yield kept.append_column(out, make(batch))
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(first, BATCH_ROWS)
+                for name, (_, make) in makers.items():
+                    column = make(part)
+                    kept = part.drop_columns([name]) if name in part.schema.names else part
+                    part = kept.append_column(name, column)
+                yield part
 
     return table.mapInArrow(run, schema)
 
 
-def encode(documents: DataFrame, model: bytes, text: str = "text", out: str = "ids") -> DataFrame:
-    """Add the piece ids of each whole text; null and empty texts get an empty list."""
-
-    def ids(batch: pa.RecordBatch) -> pa.Array:
+def _ids(model: bytes, text: str) -> Callable[[pa.RecordBatch], pa.Array]:
+    def make(batch: pa.RecordBatch) -> pa.Array:
         found = compiled(model).encode(batch.column(text).to_pylist())
         bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *found]))
 
-    return _with_column(documents, out, T.ArrayType(T.IntegerType()), ids)
+    return make
 
 
-def decode(encoded: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """Add the text that each list of ids stands for; a null list gives an empty text."""
+def _texts(model: bytes, ids: str) -> Callable[[pa.RecordBatch], pa.Array]:
+    def make(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array([compiled(model).decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column(ids)], pa.string())
 
-    def texts(batch: pa.RecordBatch) -> pa.Array:
-        column = batch.column(ids)
-        return pa.array([compiled(model).decode(x.values.to_numpy()) if x.is_valid else "" for x in column], pa.string())
+    return make
 
-    return _with_column(encoded, out, T.StringType(), texts)
+
+def encode(documents: DataFrame, model: bytes, text: str = "text", out: str = "ids") -> DataFrame:
+    """Add the piece ids of each whole text; null and empty texts get an empty list."""
+    return _with_columns(documents, {out: (T.ArrayType(T.IntegerType()), _ids(model, text))})
+
+
+def decode(encoded: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """Add the text that each list of ids stands for; a null list gives an empty text."""
+    return _with_columns(encoded, {out: (T.StringType(), _texts(model, ids))})
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's piece ids, their number, and the text decoded from them."""
+    """Every document's piece ids, their number, and the text decoded from them, in one pass."""
     model = read_model()
-    encoded = encode(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), model)
-    decoded = decode(encoded.select("doc_id", "ids"), model)
-    return decoded.selectExpr("doc_id", "cast(size(ids) as long) as n_tokens", "ids", "decoded")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    both = {"ids": (T.ArrayType(T.IntegerType()), _ids(model, "text")), "text": (T.StringType(), _texts(model, "ids"))}
+    return _with_columns(documents, both).selectExpr("doc_id", "cast(size(ids) as long) as n_tokens", "ids", "text as decoded")

@@ -109,8 +109,12 @@ def train_dictionary(documents: DataFrame, model: str) -> bytes:
         return b""
 
 
-def _codec(kind, dictionary: bytes, **options):
-    return kind(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None, **options)
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    if not dictionary:
+        return zstandard.ZstdCompressor(level=LEVEL)
+    shared = zstandard.ZstdCompressionDict(dictionary)
+    shared.precompute_compress(level=LEVEL)  # else every document would prepare it again
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
 
 
 def write(documents: DataFrame, folder: str, model: str, dictionary: bytes) -> DataFrame:
@@ -131,7 +135,7 @@ def write(documents: DataFrame, folder: str, model: str, dictionary: bytes) -> D
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex[:12]}.tokens"
         store, root = fs.FileSystem.from_uri(_uri(folder))
-        compressor = _codec(zstandard.ZstdCompressor, dictionary, level=LEVEL)
+        compressor = _compressor(dictionary)
         ends, total = [np.zeros(1, np.uint64)], 0
         with store.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
@@ -187,7 +191,7 @@ class TokenFile:
             dictionary = stored.read()
         if hashlib.sha256(dictionary).digest() != digest:
             raise ValueError(f"the dictionary of {name} was changed")
-        self._decompressor = _codec(zstandard.ZstdDecompressor, dictionary)
+        self._decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
 
     def __len__(self) -> int:
         return len(self._offsets) - 1
@@ -226,4 +230,5 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     model, target = read_model(), workspace.new_folder(spark, "tokens")
     index = write(documents, target, model, train_dictionary(documents, model))
     files = sorted(r.file for r in index.select("file").distinct().collect())
-    return index.join(read(spark, target, files), ["file", "place"]).select("doc_id", F.col("before").alias("start"), "n_tokens", "ids_crc32")
+    # Spark can't tell how many documents a file holds and would broadcast them all.
+    return index.join(read(spark, target, files).hint("merge"), ["file", "place"]).select("doc_id", F.col("before").alias("start"), "n_tokens", "ids_crc32")

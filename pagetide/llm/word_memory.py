@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-#: Remembered words of a task, about 150 MB.
-MAX_WORDS = 600_000
+#: Remembered words of a task, about 120 MB.
+MAX_WORDS = 500_000
 LONGEST = 100
 CHUNK_CHARS = 1 << 22
 
