@@ -45,17 +45,17 @@ def export_and_verify(spark: SparkSession, folder: str) -> DataFrame:
 def verify_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Export only open issues, read back, and count rows missing from / unexpected in the copy."""
     source = tables.read(spark, folder, "issue_store")
-    cols = ["id", "state", "updated_at", "title"]
-    uri = ops.export_parquet(source.where(F.col("state") == "open").select(*cols), new_folder(spark, "export-open"))
+    uri = ops.export_parquet(source.where(F.col("state") == "open"), new_folder(spark, "export-open"))
     back = ops.read_glob(spark, join(uri, "*.parquet"))
-    return ops.reconcile(source.select(*cols), back, cols).select("missing", "unexpected")
+    return ops.reconcile(source, back).select("missing", "unexpected")
 
 
 def export_partitioned_by_repo(spark: SparkSession, folder: str) -> DataFrame:
     """Export stored issues in one folder per repository, then read all back by one glob."""
-    source = tables.read(spark, folder, "issue_store").select("id", "repository_url", "updated_at")
+    source = tables.read(spark, folder, "issue_store")
     base = new_folder(spark, "export-by-repo")
-    ops.export_parquet(source, base, partition_by=["repository_url"])
+    # One file per repository; adaptive execution splits those too large for one task.
+    ops.export_parquet(source.hint("rebalance", "repository_url"), base, partition_by=["repository_url"])
     back = ops.read_glob(spark, join(base, "*", "*.parquet"), base_path=base)
     return back.select("id", F.col("repository_url").cast("string"), "updated_at")
 

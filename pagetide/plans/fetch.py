@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,21 @@ def fetch_live_pages(
     token_env: str = "FORGE_API_TOKEN",
     transport_factory: Callable[[], rest.Transport] = rest.urllib_transport,
     partitions: int | None = None,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
     """Fetch open issues since each repository's cursor, then the comments of every issue received.
 
     Both sets of responses are landed (written) before anything is derived
     from them, so re-reading never repeats requests.  Returns the landed
-    issue and comment responses with a ``resource`` column.
+    issue and comment responses with a ``resource`` column.  Repositories never
+    loaded start 30 days before ``as_of``, today by default.
     """
     out = new_folder(spark, "landing")
     repos = tables.read(spark, folder, "repositories")
-    start = cursors.starting_cursors(tables.read(spark, folder, "sync_cursors"))
+    first = cursors.default_start(as_of or dt.datetime.now(dt.timezone.utc).date())
+    start = cursors.starting_cursors(tables.read(spark, folder, "sync_cursors"), first)
     issue_rows = rest.fetch_requests(
-        rest.issue_requests(repos, start), token_env, partitions=partitions, transport_factory=transport_factory
+        rest.issue_requests(repos, start, utc_literal(first)), token_env, partitions=partitions, transport_factory=transport_factory
     )
     issue_rows.withColumn("repo_id", F.col("request_key").cast("bigint")).write.parquet(join(out, "issue_responses"))
     landed_issues = spark.read.parquet(join(out, "issue_responses"))

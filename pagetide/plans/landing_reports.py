@@ -151,7 +151,7 @@ def run_fetch_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.max("fetched_at").alias("last_fetch"),
     )
     sizes = landing.with_elements(raw.select("response_id", "run_id", "status", "body")).select(
-        "response_id", "run_id", F.coalesce(F.size("_elements"), F.lit(0)).alias("n")
+        "response_id", "run_id", F.coalesce(F.array_size("_elements"), F.lit(0)).alias("n")
     )
     counted = sizes.dropDuplicates(["response_id"]).groupBy("run_id").agg(
         F.sum("n").cast("bigint").alias("records")

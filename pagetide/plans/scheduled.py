@@ -118,28 +118,23 @@ class ScheduledLoad:
     def bucket_count(self, name: str) -> int:
         """Buckets of a keyed table: given, or sized from the stored table (one per ~128 MB).
 
-        Capped by the shuffle partition count; fixed for the job's lifetime so
-        that consecutive snapshots share their layout.
+        Fixed for the job's lifetime so that consecutive snapshots share their layout.
         """
         if self.buckets:
             return self.buckets
         if name not in self._bucket_counts:
-            cap = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            try:
-                stats = self.table(name)._jdf.queryExecution().optimizedPlan().stats()
-                size = int(stats.sizeInBytes().toString())
-                self._bucket_counts[name] = max(1, min(cap, -(-size // BUCKET_BYTES)))
-            except Exception:
-                self._bucket_counts[name] = cap
+            stats = self.table(name)._jdf.queryExecution().optimizedPlan().stats()
+            self._bucket_counts[name] = max(1, -(-int(str(stats.sizeInBytes())) // BUCKET_BYTES))
         return self._bucket_counts[name]
 
     def initialize(self) -> None:
         """Create the dataset over the stored tables the first time."""
         ensure_namespace(self.spark, self.dataset)
-        if self.spark.catalog.tableExists(self.table_name(ISSUES)):
-            return
         for name, source in ((ISSUES, "issue_store"), (LABELS, "issue_label_store"), (COMMENTS, "comment_store")):
-            point(self.spark, self.table_name(name), tables.table_path(self.landing, source))
+            if not self.spark.catalog.tableExists(self.table_name(name)):
+                point(self.spark, self.table_name(name), tables.table_path(self.landing, source))
+        if self.spark.catalog.tableExists(self.table_name(CURSOR_LOG)):
+            return
         # An empty log needs no files: a view over no rows, replaced at the first save.
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.table_name(CURSOR_LOG)} AS SELECT CAST(NULL AS BIGINT) AS repo_id, "
@@ -424,17 +419,35 @@ def dataset_report(result: RunResult) -> DataFrame:
     return long.groupBy("table_name").agg(metric("rows"), metric("inserted"), metric("replaced"), metric("removed"))
 
 
-def load_all_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every landed run in order, carrying the cursor; the final issues table."""
+def catch_up_equivalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all pending runs in one pass, as after an outage; every row of the three tables it leaves."""
     job = ScheduledLoad(spark, folder)
     job.run_all()
+    none = F.lit(None)
+    issues = job.table(ISSUES).select(
+        F.lit(ISSUES).alias("table_name"), "id", F.lit(0).cast("bigint").alias("idx"),
+        none.cast("bigint").alias("related_id"), "updated_at", F.col("title").alias("content"),
+    )
+    labels = job.table(LABELS).select(
+        F.lit(LABELS), "_root_id", "_idx", "id", none.cast("timestamp"), "name"
+    )
+    comments = job.table(COMMENTS).select(
+        F.lit(COMMENTS), "id", F.lit(0).cast("bigint"), "_issues_id", "updated_at", "body"
+    )
+    return issues.union(labels).union(comments)
+
+
+def load_all_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and commit every landed run in order, carrying the cursor; the final issues table."""
+    job = ScheduledLoad(spark, folder)
+    job.run_all(one_by_one=True)
     return final_issue_columns(job.table(ISSUES))
 
 
 def load_all_comments(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every run's child load; the final comments table."""
+    """Load and commit every run with its comments; the final comments table."""
     job = ScheduledLoad(spark, folder)
-    job.run_all()
+    job.run_all(one_by_one=True)
     return job.table(COMMENTS).select("id", "_issues_id", "body", "updated_at")
 
 
@@ -444,11 +457,11 @@ def resume_after_stop(
     """Stop the replay once mid-run, restart it from what was saved; final issues table."""
     job = ScheduledLoad(spark, folder)
     try:
-        job.run_all(stop=(stop_run, stage))
+        job.run_all(stop=(stop_run, stage), one_by_one=True)
     except Stopped:
         pass
     restarted = ScheduledLoad(spark, folder, dataset=job.dataset, folder=job.folder)
-    restarted.run_all()
+    restarted.run_all(one_by_one=True)
     return final_issue_columns(restarted.table(ISSUES))
 
 

@@ -3,8 +3,9 @@
 A collection is read page by page: ``per_page`` records per request, the
 next page from the response's ``Link: <...>; rel="next"`` header, or, when
 the server sends none, the next page number until an empty page.  Rate
-limits (429) and server errors (5xx) are retried with bounded backoff; other
-errors end the fetch.  Every attempt becomes one landing row (status, body,
+limits (429, or 403 with an exhausted limit) and server errors (5xx) are retried
+after the wait that the response asks for, else with growing pauses; other errors
+end the fetch.  Every attempt becomes one landing row (status, body,
 next link, times), so the landing area records exactly what the API said.
 
 The fan-out runs on executors: a DataFrame of requests (one per repository,
@@ -32,10 +33,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from pagetide.functions.timestamps import format_iso_compact
+
 # (url, headers) -> (status, response headers, body text)
 Transport = Callable[[str, dict[str, str]], tuple[int, dict[str, str], str | None]]
 
@@ -100,6 +103,26 @@ def _is_empty_page(body: str | None) -> bool:
         return False
 
 
+def _is_page(body: str | None) -> bool:
+    try:
+        return isinstance(json.loads(body), list)
+    except (TypeError, ValueError):
+        return False
+
+
+def _header(headers: dict[str, str], name: str) -> str | None:
+    return next((v for k, v in headers.items() if k.lower() == name), None)
+
+
+def retry_wait(status: int, headers: dict[str, str], pause: float) -> float | None:
+    """Seconds to wait before another attempt; null if the status is final."""
+    asked = _header(headers, "retry-after")
+    limited = status == 403 and (asked is not None or _header(headers, "x-ratelimit-remaining") == "0")
+    if status not in RETRY_STATUSES and not limited:
+        return None
+    return max(pause, float(asked)) if asked and asked.strip().isdigit() else pause
+
+
 def fetch_rows(
     endpoint: Endpoint,
     transport: Transport,
@@ -114,6 +137,7 @@ def fetch_rows(
     page, url = 1, endpoint.url(1)
     base_path = urllib.parse.urlsplit(endpoint.base_url).path.rstrip("/")
     seen: set[str] = set()
+    links = False  # whether this server sends Link headers, whose absence then marks the last page
     while url and url not in seen:
         seen.add(url)
         for attempt in range(max_retries + 1):
@@ -133,22 +157,18 @@ def fetch_rows(
                 "next_url": follow,
                 "body": body,
             }
-            if status in RETRY_STATUSES and attempt < max_retries:
-                sleep(backoff * (2**attempt))
-                continue
-            break
+            wait = retry_wait(status, headers, backoff * 2**attempt)
+            if wait is None or attempt == max_retries:
+                break
+            sleep(wait)
         if status != 200:
             return
+        links = links or _header(headers, "link") is not None
         if follow:
             url = follow
-        elif _is_empty_page(body) or body is None:
+        elif links or _is_empty_page(body) or not _is_page(body):
             return
         else:
-            try:
-                if len(json.loads(body)) < endpoint.per_page:
-                    return
-            except (TypeError, ValueError):
-                return
             url = endpoint.url(page + 1)
         page += 1
 
@@ -206,16 +226,15 @@ def fetch_requests(
         for batch in batches:
             for req in batch.to_pylist():
                 endpoint = Endpoint(req["base_url"], req["path"], dict(req["params"] or {}), per_page)
-                rows = list(fetch_rows(endpoint, transport, token))
-                if rows:
-                    yield _to_arrow(rows, req["request_key"])
+                for row in fetch_rows(endpoint, transport, token):
+                    yield _to_arrow([row], req["request_key"])
 
     return distinct.mapInArrow(fetch, LANDING_SCHEMA)
 
 
-def issue_requests(repositories: DataFrame, cursors: DataFrame) -> DataFrame:
-    """One issues request per repository: open issues since its cursor, newest first."""
-    since = F.date_format(F.to_utc_timestamp(F.col("cursor"), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+def issue_requests(repositories: DataFrame, cursors: DataFrame, start: Column) -> DataFrame:
+    """One issues request per repository: open issues since its cursor (without one: since ``start``), newest first."""
+    since = format_iso_compact(F.coalesce(F.col("cursor"), start))
     joined = repositories.join(cursors.select("repo_id", "cursor"), "repo_id", "left")
     params = F.create_map(
         F.lit("state"), F.lit("open"), F.lit("sort"), F.lit("updated"), F.lit("direction"), F.lit("desc"),

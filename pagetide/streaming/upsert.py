@@ -16,6 +16,7 @@ only re-decides the keys it carries.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -58,6 +59,11 @@ def newest_wins(current: DataFrame, incoming: DataFrame, key: str = "id", broadc
     return untouched.unionByName(winners)
 
 
+def table_of(folder: str, name: str) -> str:
+    """The table that belongs to the checkpoint in ``folder``: always the same, so a restarted stream goes on with it."""
+    return f"stream_{hashlib.sha256(folder.encode()).hexdigest()[:12]}.{name}"
+
+
 class StreamingUpsert:
     """A stream of landed responses merged into one catalog table."""
 
@@ -139,7 +145,7 @@ def stream_issues(
     spark: SparkSession, source_folder: str, stored: DataFrame, folder: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Upsert the issues table from landed issue pages; the table after all landed files."""
-    table = f"stream_{uuid.uuid4().hex[:10]}.issues"
+    table = table_of(folder, "issues")
     job = StreamingUpsert(spark, table, folder, issue_candidates, landing.ISSUE_RESPONSES)
     job.initialize(stored.select(*ISSUE_COLUMNS))
     job.run(source_folder, RESPONSE_SCHEMA, join(folder, "_checkpoint"), files_per_trigger)
@@ -172,7 +178,7 @@ def stream_comments(
     spark: SparkSession, source_folder: str, stored: DataFrame, parents: DataFrame, folder: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Upsert the comments table from landed comment pages; the table after all landed files."""
-    table = f"stream_{uuid.uuid4().hex[:10]}.issue_comments"
+    table = table_of(folder, "issue_comments")
     job = StreamingUpsert(spark, table, folder, comment_candidates(parents), landing.COMMENT_RESPONSES)
     job.initialize(stored.select(*COMMENT_COLUMNS))
     job.run(source_folder, COMMENT_RESPONSE_SCHEMA, join(folder, "_checkpoint"), files_per_trigger)

@@ -5,6 +5,8 @@ All pages, tokens and hosts below are made up for the tests.
 
 import json
 
+from pyspark.sql import functions as F
+
 from pagetide.sources import records, rest
 from pagetide.sources.rest import Endpoint, fetch_rows
 
@@ -56,11 +58,26 @@ def test_every_record_once_for_0_100_101():
 def test_rate_limit_is_retried_once_without_duplicates():
     api = FakeApi(made_up_issues(5), fail_first=1)
     rows, ids = collect(Endpoint("https://api.example.test", "/repos/a/b/issues"), api)
-    assert [r["status"] for r in rows] == [429, 200]
+    # Without Link headers only an empty page says that there are no more.
+    assert [r["status"] for r in rows] == [429, 200, 200]
     assert rows[0]["page"] == rows[1]["page"] == 1
     assert sorted(ids) == list(range(5))
 
 
+def test_pages_shorter_than_asked_for_do_not_end_a_fetch():
+    rows, ids = collect(Endpoint("https://api.example.test", "/repos/a/b/issues"), FakeApi(made_up_issues(120), per_page=50))
+    assert sorted(ids) == list(range(120)) and [r["page"] for r in rows] == [1, 2, 3, 4]
+
+
+def test_exhausted_limits_are_retried_after_the_wait_asked_for():
+    assert rest.retry_wait(403, {"Retry-After": "30"}, 1.0) == 30
+    assert rest.retry_wait(403, {"x-ratelimit-remaining": "0"}, 2.0) == 2
+    assert rest.retry_wait(429, {"retry-after": "7"}, 1.0) == 7
+    assert rest.retry_wait(502, {}, 4.0) == 4
+    assert rest.retry_wait(403, {"X-RateLimit-Remaining": "12"}, 1.0) is None
+    assert rest.retry_wait(200, {}, 1.0) is None
+
+
 def test_request_parameters_and_token_scope():
     api = FakeApi(made_up_issues(150), link_host="elsewhere.example.test")
     endpoint = Endpoint(
@@ -82,8 +99,10 @@ def test_fetch_requests_on_executors_lands_parseable_pages(spark):
         [(1, "https://api.example.test/repos/a/b")], "repo_id bigint, api_url string"
     )
     cursors = spark.createDataFrame([(1, None)], "repo_id bigint, cursor timestamp")
+    requests = rest.issue_requests(repos, cursors, F.lit("2026-09-01 00:00:00").cast("timestamp"))
+    assert requests.first()["params"]["since"] == "2026-09-01T00:00:00Z"
     landed = rest.fetch_requests(
-        rest.issue_requests(repos, cursors), transport_factory=lambda: FakeApi(made_up_issues(120))
+        requests, transport_factory=lambda: FakeApi(made_up_issues(120))
     )
     landed = landed.selectExpr("*", "CAST(request_key AS BIGINT) AS repo_id", "CAST(1 AS BIGINT) AS run_id")
     objs = records.issue_objects(landed).collect()
@@ -109,7 +128,7 @@ def test_rest_data_source_reads_recorded_pages(spark, tmp_path):
     )
     rows = landed.collect()
     assert sorted((r["request_key"], r["page"]) for r in rows) == [
-        ("/repos/a/b/issues", 1), ("/repos/a/b/issues", 2), ("/repos/c/d/issues", 1)
+        ("/repos/a/b/issues", 1), ("/repos/a/b/issues", 2), ("/repos/a/b/issues", 3), ("/repos/c/d/issues", 1)
     ]
     objs = records.issue_objects(landed.selectExpr("*", "CAST(1 AS BIGINT) AS run_id", "CAST(1 AS BIGINT) AS repo_id"))
     assert sorted(o["id"] for o in objs.collect()) == list(range(150))
@@ -119,8 +138,6 @@ def test_fetch_plan_matches_the_first_landed_requests(spark, data_root):
     """Where the landed first run sent its cursor in UTC 'Z' form, the plan sends the same request."""
     import os
 
-    from pyspark.sql import functions as F
-
     from pagetide.plans import fetch
     from pagetide.sources import tables as source_tables
 
