@@ -14,8 +14,9 @@ Every table write is a new snapshot plus a catalog swap, and every merge is
 idempotent (merging a batch twice equals merging it once), so a run stopped
 anywhere is simply redone: runs whose cursor is not yet saved are
 unfinished, and their batch is rebuilt from the cursors saved before them.
-The batch itself is written once per run, which cuts its lineage and keeps
-a lost executor from recomputing the parse.
+Landed pages are parsed and the batches of all pending runs written once,
+before the first merge, which cuts their lineage and keeps a lost executor
+from recomputing the parse; each run then merges its own part.
 """
 
 from __future__ import annotations
@@ -55,6 +56,19 @@ class Stopped(RuntimeError):
     """Raised when a run is stopped on purpose after a stage."""
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """What pending runs will merge, written before the first merge; each row names its run."""
+
+    batch: DataFrame
+    run_cursor: DataFrame
+    comments: DataFrame
+
+    def only(self, runs: list[int]) -> Prepared:
+        chosen = F.col("run_id").isin(runs)
+        return Prepared(self.batch.where(chosen), self.run_cursor.where(chosen), self.comments.where(chosen))
+
+
 @dataclass
 class RunResult:
     run_id: int
@@ -115,6 +129,19 @@ class ScheduledLoad:
         point(self.spark, self.table_name(name), path)
         return self.table(name)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add a few rows to a log table; they lie in one file, so readers see all of them or none."""
+        folder = join(self.folder, name)
+        rows.repartition(1).write.parquet(join(folder, f"part={uuid.uuid4().hex}"))
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS SELECT {columns} FROM parquet.`{folder}`")
+
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate table once and read it back."""
+        path = join(self.folder, f"_{name}", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def bucket_count(self, name: str) -> int:
         """Buckets of a keyed table: given, or sized from the stored table (one per ~128 MB).
 
@@ -191,8 +218,14 @@ class ScheduledLoad:
         staged = self.stage(runs).where(F.col("reject_reason").isNull()).drop("reject_reason", "elem")
         responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
         run_cursor = batches.run_cursors(staged, responses, self.cursor_log(), runs, self.start)
-        run_cursor = run_cursor.persist()
-        return batches.run_batches(staged, run_cursor).persist(), run_cursor
+        run_cursor = self.written("run_cursors", run_cursor)
+        return self.written("batches", batches.run_batches(staged, run_cursor)), run_cursor
+
+    def prepare(self, runs: list[int]) -> Prepared:
+        """Parse the landed pages of consecutive pending runs once, for any way of merging them."""
+        self.quarantine_pages(runs)
+        batch, run_cursor = self.batches(runs)
+        return Prepared(batch, run_cursor, self.written("comments", self.child_batch(runs, batch)))
 
     def child_batch(self, runs: list[int], parents: DataFrame) -> DataFrame:
         """Comments fetched in each run for that run's batch parents, one per (run, comment id)."""
@@ -212,20 +245,25 @@ class ScheduledLoad:
         """Load one landed run."""
         return self.load([run_id], stop_after)
 
-    def load(self, runs: list[int], stop_after: str | None = None) -> RunResult:
+    def load(self, runs: list[int], stop_after: str | None = None, prepared: Prepared | None = None) -> RunResult:
         """Load consecutive landed runs in one pass, with the result of loading them one by one.
 
         Issues and labels are merged first, then comments, then every run's
         raised cursor is appended to the log - the commit.  Each id ends with
-        its record from the last run whose batch holds it.
+        its record from the last run whose batch holds it.  ``prepared`` may
+        hold further runs.
         """
         result = RunResult(runs[-1])
         load_id = _load_id(runs[-1])
         result.load_id = load_id
-        self.quarantine_pages(runs)
-        batch, run_cursor = self.batches(runs)
+        todo = (prepared or self.prepare(runs)).only(runs)
+        batch, run_cursor, child = todo.batch, todo.run_cursor, todo.comments
+        if len(runs) == 1:  # a run holds each id once
+            last = batch
+        else:
+            last = self.written("last", batches.last_batch_record(batch))
+            child = self.written("last_comments", batches.last_batch_record(child))
         result.batch = batch
-        last = batches.last_batch_record(batch).persist()
         result.last = last
         n_last = last.count()
         broadcast = n_last <= merge.BROADCAST_KEY_LIMIT
@@ -245,7 +283,6 @@ class ScheduledLoad:
             raise Stopped(f"stopped after the issue merge of run {runs[-1]}")
 
         result.before[COMMENTS] = self.table(COMMENTS)
-        child = batches.last_batch_record(self.child_batch(runs, batch)).persist()
         result.child_batch = child
         comments = merge.upsert(
             result.before[COMMENTS], records.comment_table_row(child, load_id), ["id"],
@@ -257,8 +294,6 @@ class ScheduledLoad:
 
         self.save_report(runs, result)
         self.save_cursors(runs, batch, run_cursor)
-        for df in (batch, run_cursor, last, child):
-            df.unpersist()
         return result
 
     def quarantine_pages(self, runs: list[int]) -> None:
@@ -280,9 +315,7 @@ class ScheduledLoad:
             F.lit(runs[-1]).cast("bigint").alias("last_run"),
             "*",
         )
-        if self.spark.catalog.tableExists(self.table_name(LOADS)):
-            report = self.table(LOADS).unionByName(report)
-        self.commit(LOADS, report)
+        self.append(LOADS, report)
 
     def save_cursors(self, runs: list[int], batch: DataFrame, run_cursor: DataFrame) -> None:
         """Append each run's raised cursor per repository (the commit of the runs)."""
@@ -291,6 +324,8 @@ class ScheduledLoad:
             "repo_id", "run_id",
             F.greatest(F.coalesce("cursor_value", utc_literal(self.start)), F.col("high")).alias("value"),
         )
+        # A clock that lags behind the log must not make an older cursor the latest.
+        newest = self.cursor_log().agg(F.max(F.unix_micros(F.col("saved_at").cast("timestamp")))).first()[0] or 0
         rows = raised.select(
             "repo_id",
             F.lit(cursors.PIPELINE_NAME).alias("pipeline_name"),
@@ -300,7 +335,7 @@ class ScheduledLoad:
             # Later runs save later (by a microsecond each), so a repository's
             # latest row is its newest cursor.
             F.timestamp_micros(
-                F.unix_micros(F.current_timestamp()) + F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("run_id"))
+                F.greatest(F.unix_micros(F.current_timestamp()), F.lit(newest)) + F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("run_id"))
             ).alias("saved_at"),
             F.col("run_id").cast("bigint").alias("run_id"),
         )
@@ -309,7 +344,7 @@ class ScheduledLoad:
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.table(CURSOR_LOG).schema.fields if f.name != "run_id"],
             "run_id",
         )
-        self.commit(CURSOR_LOG, self.table(CURSOR_LOG).unionByName(rows).unionByName(marker))
+        self.append(CURSOR_LOG, rows.unionByName(marker))
 
     def final_cursors(self) -> DataFrame:
         """(repo_id, cursor_value) currently saved."""
@@ -323,7 +358,7 @@ class ScheduledLoad:
 
         By default the pending runs are loaded in one pass (a job catching up
         after downtime does not rewrite its tables once per missed run);
-        ``one_by_one`` loads and commits them separately.  ``stop`` stops the
+        ``one_by_one`` merges and commits them separately.  ``stop`` stops the
         job after a stage of one run, for recovery drills.
         """
         self.initialize()
@@ -332,7 +367,8 @@ class ScheduledLoad:
         if not todo:
             return []
         if one_by_one:
-            return [self.load([r], stop[1] if stop and stop[0] == r else None) for r in todo]
+            prepared = self.prepare(todo)
+            return [self.load([r], stop[1] if stop and stop[0] == r else None, prepared) for r in todo]
         if stop and stop[0] in todo:
             before = [r for r in todo if r < stop[0]]
             results = [self.load(before)] if before else []

@@ -22,7 +22,8 @@ def rows(df, drop=("_load_id",)):
 def replayed(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
     job = scheduled.ScheduledLoad(spark, folder)
-    results = job.run_all(one_by_one=True)
+    job.initialize()
+    results = [job.run(run) for run in job.landed_runs()]
     return folder, job, results
 
 
@@ -44,6 +45,15 @@ def test_catching_up_in_one_pass_equals_sequential_runs(spark, replayed):
     assert catch_up.finished_runs() == job.finished_runs()
 
 
+def test_runs_prepared_together_equal_sequential_runs(spark, replayed):
+    folder, job, _ = replayed
+    together = scheduled.ScheduledLoad(spark, folder)
+    together.run_all(one_by_one=True)
+    for name in (scheduled.ISSUES, scheduled.LABELS, scheduled.COMMENTS):
+        assert rows(together.table(name)) == rows(job.table(name))
+    assert rows(together.final_cursors()) == rows(job.final_cursors())
+
+
 def test_cursors_equal_sequential_runs(spark, replayed):
     folder, job, _ = replayed
     final = replay.replay(spark, folder)["cursors"]
