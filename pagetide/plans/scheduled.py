@@ -42,6 +42,7 @@ CURSOR_LOG = "_cursor_log"
 QUARANTINE = "_quarantine"
 PAGE_QUARANTINE = "_quarantine_pages"
 LOADS = "_loads"
+LOADED_PAGES = "_loaded_pages"
 
 STAGES = ("issues", "comments", "cursor")
 
@@ -63,10 +64,12 @@ class Prepared:
     batch: DataFrame
     run_cursor: DataFrame
     comments: DataFrame
+    pages: DataFrame
 
     def only(self, runs: list[int]) -> Prepared:
         chosen = F.col("run_id").isin(runs)
-        return Prepared(self.batch.where(chosen), self.run_cursor.where(chosen), self.comments.where(chosen))
+        parts = (self.batch, self.run_cursor, self.comments, self.pages)
+        return Prepared(*(part.where(chosen) for part in parts))
 
 
 @dataclass
@@ -130,9 +133,9 @@ class ScheduledLoad:
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add a few rows to a log table; they lie in one file, so readers see all of them or none."""
+        """Add rows to a log table.  Those in a single partition become visible all at once."""
         folder = join(self.folder, name)
-        rows.repartition(1).write.parquet(join(folder, f"part={uuid.uuid4().hex}"))
+        rows.write.parquet(join(folder, f"part={uuid.uuid4().hex}"))
         columns = ", ".join(f"`{c}`" for c in rows.columns)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS SELECT {columns} FROM parquet.`{folder}`")
 
@@ -171,11 +174,13 @@ class ScheduledLoad:
         )
 
     # -- cursors ----------------------------------------------------------
-    def cursor_log(self) -> DataFrame:
-        """The given cursor log plus this job's saves: repo_id, last_value, saved_at."""
+    def cursor_log(self, before: int | None = None) -> DataFrame:
+        """The given cursor log plus this job's saves (of runs before one): repo_id, last_value, saved_at."""
         given = tables.read(self.spark, self.landing, "sync_cursors").select("repo_id", "last_value", "saved_at")
-        own = self.table(CURSOR_LOG).where(F.col("repo_id").isNotNull()).select("repo_id", "last_value", "saved_at")
-        return given.unionByName(own)
+        own = self.table(CURSOR_LOG).where(F.col("repo_id").isNotNull())
+        if before is not None:
+            own = own.where(F.col("run_id") < before)
+        return given.unionByName(own.select("repo_id", "last_value", "saved_at"))
 
     def saved_cursors(self) -> DataFrame:
         """Current cursor per repository."""
@@ -187,6 +192,23 @@ class ScheduledLoad:
     def landed_runs(self) -> list[int]:
         return cursors.run_ids(tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES))
 
+    def landed_pages(self) -> DataFrame:
+        """(run_id, resource, response_id) of every landed response."""
+        issues, comments = (
+            tables.read(self.spark, self.landing, name).select("run_id", F.lit(name).alias("resource"), "response_id")
+            for name in (landing.ISSUE_RESPONSES, landing.COMMENT_RESPONSES)
+        )
+        return issues.unionByName(comments)
+
+    def late_runs(self, finished: set[int]) -> list[int]:
+        """Finished runs with pages that landed after their load."""
+        if not finished or not self.spark.catalog.tableExists(self.table_name(LOADED_PAGES)):
+            return []
+        late = self.landed_pages().where(F.col("run_id").isin(sorted(finished))).join(
+            self.table(LOADED_PAGES).select("resource", "response_id"), ["resource", "response_id"], "left_anti"
+        )
+        return sorted(r.run_id for r in late.select("run_id").distinct().collect())
+
     # -- runs -------------------------------------------------------------
     def stage(self, runs: list[int]) -> DataFrame:
         """Parse the runs' landed pages once; keep every object with its reject reason.
@@ -208,24 +230,33 @@ class ScheduledLoad:
             self._quarantine_view = True
         return self.spark.read.parquet(path)
 
-    def batches(self, runs: list[int]) -> tuple[DataFrame, DataFrame]:
+    def batches(self, runs: list[int], before: int | None = None) -> tuple[DataFrame, DataFrame]:
         """(per-run batches, per-run start cursors) of consecutive pending runs.
 
         The first run starts from the saved cursors; each later run from the
         running maximum the runs before it raised, exactly as if every run
-        had saved its cursor before the next one started.
+        had saved its cursor before the next one started.  ``before`` leaves
+        out the cursors saved by that run and later ones.
         """
         staged = self.stage(runs).where(F.col("reject_reason").isNull()).drop("reject_reason", "elem")
         responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
-        run_cursor = batches.run_cursors(staged, responses, self.cursor_log(), runs, self.start)
+        run_cursor = batches.run_cursors(staged, responses, self.cursor_log(before), runs, self.start)
         run_cursor = self.written("run_cursors", run_cursor)
         return self.written("batches", batches.run_batches(staged, run_cursor)), run_cursor
 
-    def prepare(self, runs: list[int]) -> Prepared:
+    def prepare(self, runs: list[int], before: int | None = None) -> Prepared:
         """Parse the landed pages of consecutive pending runs once, for any way of merging them."""
+        # Listed before they are read: a page that lands in between counts as late and is read again.
+        pages = self.written("pages", self.landed_pages().where(F.col("run_id").isin(runs)))
         self.quarantine_pages(runs)
-        batch, run_cursor = self.batches(runs)
-        return Prepared(batch, run_cursor, self.written("comments", self.child_batch(runs, batch)))
+        batch, run_cursor = self.batches(runs, before)
+        return Prepared(batch, run_cursor, self.written("comments", self.child_batch(runs, batch)), pages)
+
+    def newer(self, records: DataFrame, name: str) -> DataFrame:
+        """Records that the stored table lacks or holds in an older version."""
+        stored = self.table(name).select(F.col("id").alias("_id"), F.col("updated_at").alias("_at"))
+        held = (F.col("id") == F.col("_id")) & (F.col("_at") >= F.col("updated_at"))
+        return records.join(stored, held, "left_anti")
 
     def child_batch(self, runs: list[int], parents: DataFrame) -> DataFrame:
         """Comments fetched in each run for that run's batch parents, one per (run, comment id)."""
@@ -245,7 +276,22 @@ class ScheduledLoad:
         """Load one landed run."""
         return self.load([run_id], stop_after)
 
-    def load(self, runs: list[int], stop_after: str | None = None, prepared: Prepared | None = None) -> RunResult:
+    def load_late(self, run_id: int) -> RunResult:
+        """Load a finished run again because more of its pages landed.
+
+        It starts from the cursors it had then.  Later runs may have stored
+        newer versions, so only newer records are merged, and no cursor moves.
+        """
+        todo = self.prepare([run_id], before=run_id)
+        fresh = Prepared(
+            self.written("late", self.newer(todo.batch, ISSUES)), todo.run_cursor,
+            self.written("late_comments", self.newer(todo.comments, COMMENTS)), todo.pages,
+        )
+        return self.load([run_id], prepared=fresh, save_cursors=False)
+
+    def load(
+        self, runs: list[int], stop_after: str | None = None, prepared: Prepared | None = None, save_cursors: bool = True
+    ) -> RunResult:
         """Load consecutive landed runs in one pass, with the result of loading them one by one.
 
         Issues and labels are merged first, then comments, then every run's
@@ -293,7 +339,9 @@ class ScheduledLoad:
             raise Stopped(f"stopped after the comment merge of run {runs[-1]}")
 
         self.save_report(runs, result)
-        self.save_cursors(runs, batch, run_cursor)
+        self.append(LOADED_PAGES, todo.pages)
+        if save_cursors:
+            self.save_cursors(runs, batch, run_cursor)
         return result
 
     def quarantine_pages(self, runs: list[int]) -> None:
@@ -315,7 +363,7 @@ class ScheduledLoad:
             F.lit(runs[-1]).cast("bigint").alias("last_run"),
             "*",
         )
-        self.append(LOADS, report)
+        self.append(LOADS, report.repartition(1))
 
     def save_cursors(self, runs: list[int], batch: DataFrame, run_cursor: DataFrame) -> None:
         """Append each run's raised cursor per repository (the commit of the runs)."""
@@ -344,7 +392,7 @@ class ScheduledLoad:
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.table(CURSOR_LOG).schema.fields if f.name != "run_id"],
             "run_id",
         )
-        self.append(CURSOR_LOG, rows.unionByName(marker))
+        self.append(CURSOR_LOG, rows.unionByName(marker).repartition(1))
 
     def final_cursors(self) -> DataFrame:
         """(repo_id, cursor_value) currently saved."""
@@ -354,7 +402,7 @@ class ScheduledLoad:
     def run_all(
         self, until: int | None = None, stop: tuple[int, str] | None = None, one_by_one: bool = False
     ) -> list[RunResult]:
-        """Load every landed run not yet finished, in run order.
+        """Load every landed run not yet finished, in run order, after late pages of finished ones.
 
         By default the pending runs are loaded in one pass (a job catching up
         after downtime does not rewrite its tables once per missed run);
@@ -364,17 +412,18 @@ class ScheduledLoad:
         self.initialize()
         done = self.finished_runs()
         todo = [r for r in self.landed_runs() if r not in done and (until is None or r <= until)]
+        results = [self.load_late(r) for r in self.late_runs(done) if until is None or r <= until]
         if not todo:
-            return []
+            return results
         if one_by_one:
             prepared = self.prepare(todo)
-            return [self.load([r], stop[1] if stop and stop[0] == r else None, prepared) for r in todo]
+            return results + [self.load([r], stop[1] if stop and stop[0] == r else None, prepared) for r in todo]
         if stop and stop[0] in todo:
             before = [r for r in todo if r < stop[0]]
-            results = [self.load(before)] if before else []
+            results += [self.load(before)] if before else []
             results.append(self.load([stop[0]], stop[1]))
             return results
-        return [self.load(todo)]
+        return [*results, self.load(todo)]
 
 
 def final_issue_columns(df: DataFrame) -> DataFrame:
