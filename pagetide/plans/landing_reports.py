@@ -161,6 +161,26 @@ def run_fetch_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def comment_fanout_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: the share of comment fetches and comment rows that the largest repository accounts for."""
+    raw = tables.read(spark, folder, landing.COMMENT_RESPONSES)
+    pages = landing.with_elements(raw).select(
+        "response_id", "run_id", "repo_id", "fetch_id", F.coalesce(F.array_size("_elements"), F.lit(0)).alias("n")
+    )
+    fetches = pages.dropDuplicates(["response_id"]).groupBy("run_id", "repo_id", "fetch_id").agg(F.sum("n").alias("n"))
+    repos = fetches.groupBy("run_id", "repo_id").agg(F.count("fetch_id").alias("fetches"), F.sum("n").alias("n"))
+    largest = F.max(F.struct("fetches", "n", (-F.col("repo_id")).alias("minus_id")))
+    runs = repos.groupBy("run_id").agg(F.sum("fetches").alias("fetches"), F.sum("n").alias("n"), largest.alias("top"))
+    return runs.select(
+        "run_id",
+        (-F.col("top.minus_id")).alias("repo_id"),
+        "fetches",
+        F.col("n").alias("comment_rows"),
+        F.try_divide(F.col("top.fetches"), F.col("fetches")).alias("fetch_share"),
+        F.try_divide(F.col("top.n"), F.col("n")).alias("row_share"),
+    )
+
+
 def request_params(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed request split into its path and query parameters."""
     rows = narrow_once(spark, folder, landing.ISSUE_RESPONSES, ["request_path"])
@@ -237,6 +257,22 @@ SELECT i.run_id, count(DISTINCT fetch_id) AS fetches, count(DISTINCT response_id
 FROM issue_responses i JOIN recs r ON r.run_id = i.run_id GROUP BY i.run_id"""
 
 
+COMMENT_FANOUT_SKEW_SQL = """
+WITH once AS (
+  SELECT * FROM comment_responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1
+), repos AS (
+  SELECT run_id, repo_id, count(DISTINCT fetch_id) AS f,
+         sum(CASE WHEN status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                  THEN json_array_length(body) ELSE 0 END) AS n
+  FROM once GROUP BY ALL
+)
+SELECT run_id, repo_id, CAST(sum(f) OVER run AS BIGINT) AS fetches, CAST(sum(n) OVER run AS BIGINT) AS comment_rows,
+       f / nullif(sum(f) OVER run, 0) AS fetch_share, n / nullif(sum(n) OVER run, 0) AS row_share
+FROM repos
+WINDOW run AS (PARTITION BY run_id)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f DESC, n DESC, repo_id) = 1"""
+
+
 def _param(name: str) -> str:
     pick = (
         f"list_filter(string_split(split_part(request_path, '?', 2), '&'), lambda x: split_part(x, '=', 1) = '{name}')"
