@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from pagetide.llm import textscan
 
-#: Places that each seed looks at.  Together they hit every stretch of 13 words with at most two replaced.
-SEEDS = [(0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7)]
+#: Places that each seed looks at.  Together they hit every stretch of eight words or more of which at least
+#: MIN_AGREEMENT agree, wherever the replaced words are.
+SEEDS = [(0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 4, 5, 6, 7), (0, 1, 3, 5, 7, 8), (0, 1, 3, 6, 7, 8)]
 MIN_WORDS = 13
 MIN_AGREEMENT = 0.8
 #: Words of the benchmark in one block: about 60 MB with its index.

@@ -24,13 +24,12 @@ def agrees(document, item):
     return False
 
 
-def test_seeds_hit_every_stretch_with_two_replaced_words():
-    for replaced in combinations(range(dc.MIN_WORDS), 2):
-        assert any(
-            not {start + place for place in mask} & set(replaced)
-            for mask in dc.SEEDS
-            for start in range(dc.MIN_WORDS - mask[-1])
-        )
+def test_seeds_hit_every_stretch_that_agrees_enough():
+    # A longer stretch holds one of 13 to 25 words that agrees as well.
+    for size in range(8, 2 * dc.MIN_WORDS):
+        seeds = [{start + place for place in mask} for mask in dc.SEEDS for start in range(size - mask[-1])]
+        for replaced in combinations(range(size), size // 5):
+            assert any(seed.isdisjoint(replaced) for seed in seeds), (size, replaced)
 
 
 def sample():
@@ -57,10 +56,7 @@ def test_overlaps_equal_those_of_every_offset():
     found = dc.overlaps(pa.array([", ".join(d).title() for d in documents]), index)
     got = {(row, item) for row, item, *_ in found}
     want = {(r, i) for r, d in enumerate(documents) for i, item in enumerate(items) if agrees(d, item)}
-    assert got <= want
-    # Only a stretch with three or more replaced words close together may slip past the seeds.
-    missed = want - got
-    assert len(want) > 25 and len(missed) <= 0.05 * len(want)
+    assert len(want) > 25 and got == want
 
 
 def test_leaking_documents_go_and_odd_rows_stay(spark):
