@@ -4,7 +4,8 @@ A page is read as a run of words and tags.  Words score positive and tags
 negative, with weights learned from pages that mark their article up, and a
 linear scan finds the contiguous region with the highest total.  Elements that
 never hold article text (menus, adverts, forms, scripts, comments ...) count as
-one costly tag each, and their text is left out.
+one costly tag each, and their text is left out.  Where only an id or a part of a
+name hints at that, the words score less but stay in the running.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_FIT_PAGES = 4000
+#: Share of its score that a word keeps by how doubtful its element is.
+KEPT = (1.0, 0.0, 0.1)
+#: The article has at least this share of a page's words outside boilerplate.
+LEAST_SHARE = 0.1
 
 #: Elements whose text is never part of an article.
 SKIPPED = set(
@@ -55,7 +60,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/<>]*)([^<>]*)>|<[!?][^<>]*>",
     re.DOTALL,
 )
-_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
 
@@ -106,26 +111,53 @@ def tokens(page: str) -> list[Token]:
     return out
 
 
-def _hints(token: Token) -> set[str]:
-    found = " ".join(a or b or c for a, b, c in _NAMES.findall(token.attributes)).lower()
-    return set(re.split(r"[\s_-]+", found)) | set(found.split())
-
-
-def _boilerplate(page: list[Token], at: int, inside: bool) -> bool:
-    token = page[at]
+def _names(token: Token) -> tuple[set[str], set[str]]:
+    """An element's classes and roles, and all that can be read from its names: ids and hyphenated parts too."""
+    whole, every = set(), set()
+    for attribute, a, b, c in _NAMES.findall(token.attributes):
+        # A heading's id repeats its text, to link to it.
+        if attribute.lower() == "id" and re.fullmatch("h[1-6]", token.name):
+            continue
+        names = (a or b or c).lower()
+        every.update(names.split(), re.split(r"[\s_-]+", names))
+        if attribute.lower() != "id":
+            whole.update(names.split())
+    return whole, every
+
+
+def _totals(page: list[Token]) -> tuple[list[int], list[int]]:
+    """Before each token and at the end: the words so far outside skipped elements, and the article elements opened."""
+    words, articles, skipped = [0], [0], -1
+    for i, token in enumerate(page):
+        if token.name in SKIPPED:
+            skipped = max(skipped, token.match)
+        words.append(words[-1] + (0 if token.name or i < skipped else len(token.text.split())))
+        articles.append(articles[-1] + (token.name in ARTICLE and not token.closing))
+    return words, articles
+
+
+def _boilerplate(token: Token, at: int, inside: bool, totals: tuple[list[int], list[int]]) -> tuple[bool, int]:
+    """Whether an element is boilerplate, and else how doubtful: 1 if it holds most of the page's words, 2 if not."""
     if token.name in SKIPPED:
-        return True
+        return True, 0
     if token.name == "header":
-        return not inside
+        return not inside, 0
     if not token.attributes or token.name in ("html", "body", "main"):
-        return False
+        return False, 0
     if _HIDDEN.search(token.attributes):
-        return True
-    hints = _hints(token)
-    if not hints & BOILERPLATE and (inside or not hints & OUTER):
-        return False
+        return True, 0
+    words, articles = totals
+    end = max(token.match, at + 1)
     # A wrapper named after something that it also holds is no boilerplate itself.
-    return token.name in ARTICLE or not any(t.name in ARTICLE and not t.closing for t in page[at + 1 : token.match])
+    wrapper = token.name not in ARTICLE and articles[end] > articles[at + 1]
+    marks = BOILERPLATE if inside else BOILERPLATE | OUTER
+    whole, every = _names(token)
+    if wrapper or not every & marks:
+        return False, 0
+    bulk = 2 * (words[end] - words[at]) > words[-1]
+    if whole & marks:
+        return not bulk, 1
+    return False, 0 if bulk or token.name in ARTICLE else 2
 
 
 @dataclass
@@ -137,6 +169,7 @@ class Part:
     text: str = ""
     inside: bool = False  # of an article element
     block: int = 0
+    doubt: int = 0
 
 
 def parts(page: str) -> tuple[list[Part], list[tuple[int, int]]]:
@@ -148,6 +181,8 @@ def parts(page: str) -> tuple[list[Part], list[tuple[int, int]]]:
     out: list[Part] = []
     articles: list[tuple[int, int]] = []
     open_articles: list[tuple[int, int]] = []
+    totals = _totals(page_tokens)
+    doubtful = [0, 0, 0]  # where the elements of each doubt end
     at = block = links = 0
     while at < len(page_tokens):
         token = page_tokens[at]
@@ -156,13 +191,18 @@ def parts(page: str) -> tuple[list[Part], list[tuple[int, int]]]:
         inside = bool(open_articles)
         if not token.name:
             text = html.unescape(token.text)
-            out.append(Part("linked" if links else "word", len(text.split()), text, inside, block))
-        elif not token.closing and _boilerplate(page_tokens, at, inside):
+            out.append(Part("linked" if links else "word", len(text.split()), text, inside, block, 2 if at < doubtful[2] else int(at < doubtful[1])))
+            at += 1
+            continue
+        dropped, doubt = (False, 0) if token.closing else _boilerplate(token, at, inside, totals)
+        if dropped:
             words = sum(len(t.text.split()) for t in page_tokens[at + 1 : token.match] if not t.name) if token.match > at else 0
             out.append(Part("skip", words, "", inside, block))
             block += token.name not in INLINE
             at = max(at, token.match)
         else:
+            if not inside:
+                doubtful[doubt] = max(doubtful[doubt], token.match)
             if token.name == "a":
                 links = 0 if token.closing else 1
             if token.name not in INLINE:
@@ -192,7 +232,12 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def extract(page: str | None, weights: Weights) -> str:
     """The article's text: one line per block, white space inside a block as single spaces."""
     found, articles = parts(page or "")
-    start, end = best_region([_score(part, weights) for part in found])
+    scores, n_words = [_score(part, weights) for part in found], sum(part.words for part in found if part.kind != "skip")
+    # If next to nothing is free of doubt, the names were misleading and the next doubt counts in full.
+    for doubt in range(3):
+        start, end = best_region([score * KEPT[part.doubt] if part.words and part.doubt > doubt else score for part, score in zip(found, scores)])
+        if sum(p.words for p in found[start:end] if p.kind != "skip" and p.doubt <= doubt) > LEAST_SHARE * n_words:
+            break
     count = lambda a, b: sum(p.words for p in found[max(a, start) : min(b, end)] if p.kind != "skip")
     # The region's edges move to those of the smallest article element that holds most of it, else of its blocks.
     holders = [(b - a, a, b) for a, b in articles if 2 * count(a, b) > count(start, end)]

@@ -19,6 +19,25 @@ def test_article_without_its_surroundings():
     assert html_extract.extract(FRAME.format(f"<article>{inner}</article>"), weights) == TEXT
 
 
+def test_names_alone_drop_no_article_text():
+    weights = html_extract.Weights()
+    sections = ARTICLE.replace("<h1>", "<h1 id='related-work'>").replace("<p>Second", "<section id='search-methods'><p>Second") + "</section>"
+    for opening, closing in (
+        ("<article class='post comments-open'>", "</article>"),
+        ("<article class='post sponsored'>", "</article>"),
+        ("<div class='content has-sidebar'>", "</div>"),
+        ("<div class='content widget'>", "</div>"),
+        ("<div id='menu'><article>", "</article></div>"),
+    ):
+        assert html_extract.extract(FRAME.format(opening + ARTICLE + closing), weights) == TEXT, opening
+    assert html_extract.extract(FRAME.format(f"<article>{sections}</article>"), weights) == TEXT
+    long = "<p>" + "many words of a section " * 20 + "</p>"
+    page = FRAME.format(f"<div class='post'>{long}<section id='search-methods'><h2 id='search'>Search</h2>{long}</section></div>")
+    assert html_extract.extract(page, weights).count("section") == 40
+    # Comments that outweigh the article stay out.
+    assert html_extract.extract(FRAME.format(f"<div class='post'>{long}</div><div class='comments'>{long.replace('section', 'reader') * 3}</div>"), weights).count("reader") == 0
+
+
 def test_best_region_has_the_highest_sum():
     import random
 
