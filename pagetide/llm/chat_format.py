@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from pagetide import workspace
 
-#: Replies deeper than this are taken for a cycle.
-MAX_DEPTH = 1 << 16
-
 #: What opens and closes a turn, by role; the template's control strings.
 MARKS = {
     "user": ("[INST] ", " [/INST]"),
@@ -76,17 +73,20 @@ def paths(messages: DataFrame) -> DataFrame:
 
     ``above`` counts the replies from the message down to the leaf.  Each
     self-join doubles the reach of the known ancestors, so a tree of depth d
-    takes log2(d) rounds.  A message whose parent is missing is a root.
+    takes log2(d) rounds.  A message whose parent is missing is a root.  Parents that
+    form a cycle raise a ValueError.
     """
     links = messages.select("message_id", F.col("parent_id").alias("ancestor"))
     ids = messages.select(F.col("message_id").alias("ancestor"))
     jumps = links.join(ids, "ancestor", "left_semi").select("message_id", "ancestor").checkpoint()
     leaves = messages.select("message_id").join(jumps.select(F.col("ancestor").alias("message_id")), "message_id", "left_anti")
     known = leaves.select(F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("above"))
-    reach = 1
-    while not jumps.isEmpty():
-        if reach > MAX_DEPTH:
-            raise ValueError(f"replies run over {MAX_DEPTH} messages deep: the parents form a cycle")
+    reach, before = 1, None
+    while left := jumps.count():
+        # Each round drops the messages that have fewer ancestors than it reaches; only on a cycle does none drop out.
+        if left == before:
+            raise ValueError(f"the parents of {left} messages lead into a cycle")
+        before = left
         further = known.join(jumps, "message_id").select("leaf_id", F.col("ancestor").alias("message_id"), (F.col("above") + reach).alias("above"))
         known = known.unionByName(further).checkpoint()
         second = jumps.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("top"))

@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from pagetide.llm import chat_format
 
 
@@ -27,6 +30,20 @@ def test_linear_conversations(spark):
     assert chat_format.conversations(chat_format.from_turns(turns.limit(0))).count() == 0
 
 
+def test_a_conversation_may_be_of_any_length(spark):
+    n = 140_000
+    turns = spark.range(n).select(F.lit(None).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"), F.col("id").cast("string").alias("text"))
+    (row,) = chat_format.read_back(chat_format.conversations(chat_format.from_turns(turns))).collect()
+    assert row.n_turns == n
+    assert row.turns_sha256 == hashlib.sha256("".join(f"user\n{k}\n" for k in range(n)).encode()).hexdigest()
+
+
+def test_cycles_are_refused(spark):
+    rows = [("a", "c"), ("b", "a"), ("c", "b"), ("d", "a"), ("e", "d"), ("f", None), ("g", "f"), ("h", "g")]
+    with pytest.raises(ValueError, match="cycle"):
+        chat_format.paths(spark.createDataFrame(rows, "message_id string, parent_id string"))
+
+
 def test_best_branches_of_trees(spark):
     draw = random.Random(5)
     rows = []
