@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEEP_AT = 0.5
-#: How many characters before a span are searched for context words.
+#: How many characters next to a span are searched for context words.
 CONTEXT = 40
+#: What may stand between the members of a list, which share their context.
+BETWEEN = r"^[^A-Za-z0-9]*(?:(?:and|or)[^A-Za-z0-9]+)?$"
 
 
 @dataclass(frozen=True)
 class Kind:
-    """``hint``: a cheap pattern without which a text can't hold the kind. ``context`` adds 0.4 to ``score``."""
+    """``hint``: a cheap pattern without which a text can't hold the kind. ``context`` adds 0.4 to ``score``.
+
+    Context stands before the span; with ``around`` also after it, or next to another member of the same list.
+    """
 
     name: str
     pattern: str
@@ -28,6 +33,7 @@ class Kind:
     test: str = "true"
     score: float = 1.0
     context: str = ""
+    around: bool = False
 
 
 # The patterns take runs possessively and start only where a run does, or where the last match ended (\G): the
@@ -50,8 +56,8 @@ _MOD_97 = """aggregate(
     (sum, c) -> if(c between '0' and '9', sum * 10 + cast(c as int), sum * 100 + ascii(c) - 55) % 97) = 1"""
 MORE = [
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", _MOD_97, 0.9, "iban|account|konto|cuenta|compte"),
-    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", "not hit rlike '^(000|666|9..)-'", 0.3, "ssn|social security|tax id|national id"),
-    Kind("local_phone", r"(?<![0-9(+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])", "[0-9][.-][0-9]", "true", 0.3, "phone|tel|call|fax|mobile|cell"),
+    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", "not hit rlike '^(000|666|9..)-'", 0.3, "ssn|social security|tax id|national id", True),
+    Kind("local_phone", r"(?<![0-9(+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])", "[0-9][.-][0-9]", "true", 0.3, "phone|tel|call|fax|mobile|cell", True),
     Kind("credential", r"(?<=[=:\x20\"'])[A-Za-z0-9+/_-]{16,}+", "[=:]", "hit rlike '[0-9]'", 0.2, r"(?:password|passwd|pwd|secret|token|api[_-]?key)[\x20\"']*[=:][\x20\"']*$"),
 ]
 KINDS = BASE + MORE
@@ -65,15 +71,16 @@ def _quoted(pattern: str) -> str:
 
 def _found(text: str, kind: Kind, rank: int) -> Column:
     """Spans of one kind in order: each match is read together with the gap before it, whose lengths add up to positions."""
+    if kind.score < KEEP_AT:
+        return _found_by_context(text, kind, rank)
     whole = _quoted(rf"\G((?s:.*?))({kind.pattern})")
-    near = f"""0.4 * int(lower(right(gap, {CONTEXT})) rlike {_quoted(kind.context)})""" if kind.context else "0"
     return F.expr(f"""
         if({text} rlike {_quoted(kind.hint)},
           aggregate(
             zip_with(
               regexp_extract_all({text}, {whole}, 1), regexp_extract_all({text}, {whole}, 2),
               (gap, hit) -> named_struct('skip', length(gap), 'size', length(hit),
-                                         'valid', {kind.score} + {near} >= {KEEP_AT} and {kind.test})),
+                                         'valid', {kind.test})),
             named_struct('at', 0L, 'spans', cast(array() as array<{_SPAN}>)),
             (done, m) -> named_struct(
               'at', done.at + m.skip + m.size,
@@ -84,6 +91,34 @@ def _found(text: str, kind: Kind, rank: int) -> Column:
           cast(array() as array<{_SPAN}>))""")
 
 
+def _found_by_context(text: str, kind: Kind, rank: int) -> Column:
+    """Like _found, for a kind that only counts near its context words.
+
+    ``members`` are the spans of the current list, which count once ``near`` tells that one of them has context.
+    """
+    whole = _quoted(rf"\G((?s:.*?))({kind.pattern})(?=((?s:.{{0,{CONTEXT}}})))")
+    words, none = _quoted(kind.context), f"cast(array() as array<{_SPAN}>)"
+    after, linked = (f"lower(after) rlike {words}", f"gap rlike {_quoted(BETWEEN)}") if kind.around else ("false", "false")
+    return F.expr(f"""
+        if({text} rlike {_quoted(kind.hint)},
+          aggregate(
+            zip_with(
+              zip_with(regexp_extract_all({text}, {whole}, 1), regexp_extract_all({text}, {whole}, 3),
+                (gap, after) -> named_struct('gap', gap, 'near', {after}, 'linked', {linked})),
+              regexp_extract_all({text}, {whole}, 2),
+              (m, hit) -> named_struct('gap', m.gap, 'near', m.near, 'linked', m.linked, 'hit', hit, 'valid', {kind.test})),
+            named_struct('at', 0L, 'before', '', 'near', false, 'members', {none}, 'spans', {none}),
+            (done, m) -> named_struct(
+              'at', done.at + length(m.gap) + length(m.hit),
+              'before', right(concat(done.before, m.gap, m.hit), {CONTEXT}),
+              'near', (m.linked and done.near) or m.near or lower(right(concat(done.before, m.gap), {CONTEXT})) rlike {words},
+              'members', concat(if(m.linked, done.members, {none}), if(m.valid, array(named_struct(
+                'start', done.at + length(m.gap), 'rank', {rank}, 'end', done.at + length(m.gap) + length(m.hit))), {none})),
+              'spans', if(done.near and not m.linked, concat(done.spans, done.members), done.spans)),
+            done -> if(done.near, concat(done.spans, done.members), done.spans)),
+          {none})""")
+
+
 def find(documents: DataFrame, text: str = "text", out: str = "found") -> DataFrame:
     """Add the spans of every kind as an array of (start, rank, end), by start and then kind.
 

@@ -73,3 +73,19 @@ def test_masking_keeps_the_rest(spark):
     assert got[1] == "mail <EMAIL> now, ssn <NATIONAL_ID>" and got[2] is None and got[3] == "nothing here"
     assert got[4] == "iban <IBAN> end" and "<IBAN>" not in got[5]
     assert personal_data.mask(masked.limit(0)).count() == 0
+
+
+def test_context_counts_on_both_sides_and_for_whole_lists(spark):
+    # Made-up numbers and credentials.
+    many = ", ".join(f"123-45-{k}" for k in range(1000, 1030))
+    texts = {
+        "call 555-123-4567 or 555-987-6543": "call <LOCAL_PHONE> or <LOCAL_PHONE>",
+        "555-123-4567 (phone)": "<LOCAL_PHONE> (phone)",
+        f"ssn: {many}.": "ssn: " + ", ".join(["<NATIONAL_ID>"] * 30) + ".",
+        f"{many} are tax ids; each a tax id": ", ".join(["<NATIONAL_ID>"] * 30) + " are tax ids; each a tax id",
+        " my_service_password=abcdefgh12345678": " my_service_password=<CREDENTIAL>",
+        "part 555-123-4567 or 555-987-6543": "part 555-123-4567 or 555-987-6543",
+        "call 555-123-4567 about the goods that came last week under order 555-987-6543": "call <LOCAL_PHONE> about the goods that came last week under order 555-987-6543",
+    }
+    masked = personal_data.mask(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.text for r in masked] == list(texts.values())
