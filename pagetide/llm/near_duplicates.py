@@ -51,10 +51,11 @@ def links(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def groups(documents: DataFrame, distance: int = MAX_DISTANCE, size: int = SHINGLE_WORDS) -> DataFrame:
-    """All columns but the text, with each row's ``fingerprint`` and ``component_id``.
+    """All columns but the text, with each row's ``fingerprint``, ``component`` and ``component_id``.
 
     ``component_id`` is the smallest doc_id that can be reached over links of at most
-    ``distance`` bits.  Texts without words, nulls included, have the fingerprint zero
+    ``distance`` bits, ``component`` the smallest fingerprint; unlike ids, fingerprints
+    never belong to two groups.  Texts without words, nulls included, have the fingerprint zero
     and are linked like any other.  Repeated rows stay; a null doc_id is never the smallest.
     """
     rows = staging.written(simhash.fingerprints(documents, size), "fingerprints")
@@ -62,7 +63,7 @@ def groups(documents: DataFrame, distance: int = MAX_DISTANCE, size: int = SHING
     reached = components.components(links(classes, distance)).withColumnRenamed("node", "fingerprint")
     placed = staging.written(classes.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "classes")
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = staging.written(placed.join(smallest, "component").select("fingerprint", "component_id"), "classes")
+    named = staging.written(placed.join(smallest, "component").select("fingerprint", "component", "component_id"), "classes")
     return rows.join(named, "fingerprint")
 
 
@@ -74,8 +75,7 @@ def without_copies(documents: DataFrame, distance: int = MAX_DISTANCE, size: int
     row_key = F.xxhash64("doc_id", "text")
     found = groups(documents.select("doc_id", "text", row_key.alias("__row")), distance, size)
     best = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # A component without any id is told apart by its fingerprint; such rows are rare.
-    best = best.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("other")).agg(F.min("__row").alias("__row"))
+    best = best.groupBy("component").agg(F.min("__row").alias("__row"))
     kept = documents.withColumn("__row", row_key).join(best.select("__row").distinct(), "__row", "left_semi")
     return kept.dropDuplicates(["__row"]).drop("__row")
 

@@ -76,3 +76,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     rows = spark.createDataFrame([*chain, *hub, (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in components.components(rows).collect()}
     assert got == {**{k: 10 for k in range(10, 61)}, **{k: 100 for k in range(100, 201)}}
+
+
+def test_groups_that_share_their_smallest_id_keep_a_row_each(spark):
+    owls, ships = "nine old owls look on while the fox sleeps", "four ships left the harbour before the storm came"
+    docs = spark.createDataFrame([(1, owls), (1, ships), (2, owls), (3, ships)], "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.without_copies(docs).collect())) == [(1, ships), (1, owls)]
