@@ -33,32 +33,6 @@ def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def widen_union(frames: list[DataFrame]) -> DataFrame:
-    """Union by name, widening each column to the common type of all frames."""
-    if not frames:
-        raise ValueError("widen_union needs at least one frame")
-    order: list[str] = []
-    types: dict[str, T.DataType] = {}
-    for frame in frames:
-        for field in frame.schema.fields:
-            if field.name not in types:
-                order.append(field.name)
-                types[field.name] = field.dataType
-            else:
-                types[field.name] = common_type(types[field.name], field.dataType)
-
-    def aligned(frame: DataFrame) -> DataFrame:
-        present = set(frame.columns)
-        return frame.select(
-            *[
-                (F.col(f"`{name}`") if name in present else F.lit(None)).cast(types[name]).alias(name)
-                for name in order
-            ]
-        )
-
-    return reduce(lambda x, y: x.unionByName(y), [aligned(f) for f in frames])
-
-
 def align_to(frame: DataFrame, like: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both frames with the same columns and widened types (frame, like)."""
     both = [frame, like]

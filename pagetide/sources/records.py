@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import parse_iso
+from pagetide.operators.fields import variant_text
 from pagetide.sources import landing, tables
 
 _USER = "struct<login:string,id:string,type:string,site_admin:string>"
 
-# Declared shape of an issue object; scalars as raw text.
+# Declared shape of an issue object; scalars as raw text, or as variants where the JSON type matters.
 ISSUE_STRUCT = (
-    "struct<id:string,node_id:string,number:string,title:string,body:string,state:string,"
+    "struct<id:variant,node_id:string,number:string,title:string,body:string,state:string,"
     "state_reason:string,locked:string,comments:string,created_at:string,updated_at:string,"
     "closed_at:string,author_association:string,"
     f"user:{_USER},"
@@ -31,13 +32,13 @@ ISSUE_STRUCT = (
     f"assignees:array<{_USER}>,"
     "milestone:struct<id:string,number:string,title:string>,"
     "reactions:struct<url:string,total_count:string,`+1`:string,`-1`:string,laugh:string,heart:string>,"
-    "repository_url:string,url:string,performed_via_app:string,estimate:string,"
+    "repository_url:string,url:string,performed_via_app:string,estimate:variant,"
     "type:struct<id:string,name:string,color:string>>"
 )
 
-# Declared shape of a comment object; scalars as raw text.
+# Declared shape of a comment object; scalars as above.
 COMMENT_STRUCT = (
-    "struct<id:string,node_id:string,url:string,html_url:string,issue_url:string,"
+    "struct<id:variant,node_id:string,url:string,html_url:string,issue_url:string,"
     f"user:{_USER},created_at:string,updated_at:string,author_association:string,"
     "body:string,reactions:struct<total_count:string,`+1`:string,`-1`:string>,"
     "performed_via_app:string>"
@@ -69,6 +70,11 @@ def as_bigint(raw: Column) -> Column:
     return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
 
 
+def integer_id(value: Column) -> Column:
+    """A JSON value to bigint when it is an integer; a quoted number is none."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
 def as_boolean(raw: Column) -> Column:
     return F.when(raw == "true", F.lit(True)).when(raw == "false", F.lit(False))
 
@@ -92,8 +98,7 @@ def issue_objects(responses: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         "elem",
         landing.is_full_listing(F.col("request_path")).alias("full_listing"),
-        o["id"].alias("id_raw"),
-        as_bigint(o["id"]).alias("id"),
+        integer_id(o["id"]).alias("id"),
         o["node_id"].alias("node_id"),
         as_bigint(o["number"]).alias("number"),
         o["title"].alias("title"),
@@ -118,7 +123,7 @@ def issue_objects(responses: DataFrame) -> DataFrame:
         as_bigint(o["reactions"]["-1"]).alias("reactions__minus_1"),
         o["repository_url"].alias("repository_url"),
         o["url"].alias("url"),
-        o["estimate"].alias("estimate_raw"),
+        variant_text(o["estimate"]).alias("estimate_raw"),
         o["type"]["name"].alias("type__name"),
         F.transform(
             o["labels"],
@@ -140,7 +145,7 @@ def comment_objects(responses: DataFrame) -> DataFrame:
     return df.select(
         *[c for c in RESPONSE_COLUMNS + ["parent_number"] if c in df.columns],
         F.col("pos").cast("int").alias("pos"),
-        as_bigint(o["id"]).alias("id"),
+        integer_id(o["id"]).alias("id"),
         o["node_id"].alias("node_id"),
         o["url"].alias("url"),
         o["issue_url"].alias("issue_url"),
@@ -183,27 +188,12 @@ def accepted_comments(spark: SparkSession, folder: str) -> DataFrame:
     return accepted(comment_objects(tables.read(spark, folder, landing.COMMENT_RESPONSES)))
 
 
-def estimate_text(raw: Column) -> Column:
-    """Render a drifting numeric field as text without rewriting its form.
-
-    Integers keep their digits, fractions their shortest decimal form with a
-    point, strings stay as given.  Scientific notation is expanded.
-    """
-    sci = raw.rlike(r"^-?[0-9.]+[eE][-+]?[0-9]+$")
-    plain = F.regexp_replace(
-        F.regexp_replace(raw.try_cast("double").try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-        r"\.$",
-        ".0",
-    )
-    return F.when(sci, plain).otherwise(raw)
-
-
 def issue_table_row(records: DataFrame, load_id: Column | str) -> DataFrame:
     """Records shaped as rows of the destination issues table."""
     lid = F.lit(load_id) if isinstance(load_id, str) else load_id
     return records.select(
         *[c for c in ISSUE_TABLE_COLUMNS if c not in ("estimate", "_load_id")],
-        estimate_text(F.col("estimate_raw")).alias("estimate"),
+        F.col("estimate_raw").alias("estimate"),
         lid.alias("_load_id"),
     )
 

@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pagetide.functions.naming import destination, normalize_key
+from pagetide.functions.naming import normalize_key
 from pagetide.functions.timestamps import format_iso_compact, format_iso_micros, parse_iso
 from pagetide.functions.urls import bind_template, int_param, query_param
-from pagetide.operators import evolve, incremental, merge, tables
+from pagetide.operators import fields, incremental, merge, tables
 from pagetide.sources import landing, records
 
 UTC = dt.timezone.utc
@@ -41,8 +41,8 @@ def test_iso_formats_round_trip(spark):
 def test_key_names():
     assert normalize_key("+1") == "plus_1" and normalize_key("-1") == "minus_1"
     assert normalize_key("Total Count!") == "total_count"
-    assert destination("issues", "reactions.+1") == ("issues", "reactions__plus_1")
-    assert destination("issues", "labels[].name") == ("issues__labels", "name")
+    assert fields.column_place("issues", ("reactions", "+1")) == ("issues", "reactions__plus_1")
+    assert fields.column_place("issues", ("labels", None, "name")) == ("issues__labels", "name")
 
 
 def test_url_helpers(spark):
@@ -87,16 +87,6 @@ def test_emptied_array_removes_child_rows(spark):
     assert sorted(tuple(r) for r in merge.replace_children(children, new, roots).collect()) == [(2, 0, "docs")]
 
 
-def test_widening_long_double_string(spark):
-    a = spark.createDataFrame([(1, 1)], "k int, v bigint")
-    b = spark.createDataFrame([(2, 1.5)], "k int, v double")
-    c = spark.createDataFrame([(3, "x", "late")], "k int, v string, extra string")
-    out = evolve.widen_union([a, b, c])
-    assert dict((f.name, f.dataType.simpleString()) for f in out.schema.fields) == {"k": "int", "v": "string", "extra": "string"}
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "1", None), (2, "1.5", None), (3, "x", "late")]
-    assert evolve.widen_union([a, b]).schema["v"].dataType.simpleString() == "double"
-
-
 def test_summarize_counts_all_outcomes(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id bigint, t string")
     batch = spark.createDataFrame([(2, "b"), (3, None), (4, "d"), (1, "changed")], "id bigint, t string")
