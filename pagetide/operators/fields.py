@@ -204,19 +204,20 @@ def columns(root: str, paths: dict[Path, set[str]]) -> dict[str, dict[str, str]]
     return out
 
 
-def parse(records: DataFrame, column: str, shape: Node, key: str) -> DataFrame:
-    """(_root_id, _record): each record parsed once with everything it can hold."""
-    return records.select(F.col(key).alias(ROOT_KEY), F.from_json(F.col(column), shape.schema()).alias("_record"))
+def parse(records: DataFrame, column: str, shape: Node, key: str, carried: Iterable[str] = ()) -> DataFrame:
+    """(_root_id, carried columns, _record): each record parsed once with everything it can hold."""
+    return records.select(F.col(key).alias(ROOT_KEY), *carried, F.from_json(F.col(column), shape.schema()).alias("_record"))
 
 
 def project(parsed: DataFrame, root: str, shape: Node) -> dict[str, DataFrame]:
     """All tables of parsed records.
 
-    The root table keeps ``_root_id``.  Array tables have one row per element, with the record's
+    The root table keeps ``_root_id`` and the carried columns.  Array tables have one row per element, with the record's
     ``_root_id`` and the element's position ``_idx``, both from 0; elements of arrays inside
     elements have ``_idx_2`` as well, and so on.
     """
     out: dict[str, DataFrame] = {}
+    carried = [column for column in parsed.columns if column != "_record"]
 
     def visit(frame: DataFrame, links: list[str], value: Column, node: Node, path: Path) -> None:
         table = column_place(root, (*path, ""))[0]
@@ -236,7 +237,7 @@ def project(parsed: DataFrame, root: str, shape: Node) -> dict[str, DataFrame]:
                         walk(inner.getField(key), member, (*path, key))
 
         walk(value, node, path)
-        out[table] = frame.select(*links, *found)
+        out[table] = frame.select(*(carried if node is shape else links), *found)
         for array, element, inside in arrays:
             position = "_idx" if len(links) == 1 else f"_idx_{len(links)}"
             elements = frame.select(*links, F.posexplode(array).alias(position, "_element"))
@@ -245,3 +246,22 @@ def project(parsed: DataFrame, root: str, shape: Node) -> dict[str, DataFrame]:
 
     visit(parsed, [ROOT_KEY], F.col("_record"), shape, ())
     return out
+
+
+def choose(table: DataFrame | None, like: DataFrame) -> DataFrame:
+    """The columns of ``like``, typed as there, from a table of found fields.
+
+    A field that no record had is null, and so is a value that isn't of the wanted type.
+    """
+    if table is None:
+        return like
+
+    def column(name: str, kind: T.DataType) -> Column:
+        if name not in table.columns:
+            return F.lit(None).cast(kind)
+        given = table.schema[name].dataType
+        if isinstance(kind, T.TimestampType) and isinstance(given, T.StringType):
+            return parse_iso(name)
+        return F.col(name) if given == kind else F.col(name).try_cast(kind)
+
+    return table.select(*[column(f.name, f.dataType).alias(f.name) for f in like.schema.fields])

@@ -31,6 +31,7 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pagetide.functions.timestamps import format_iso_compact
+from pagetide.sources import exchanges
 
 # (url, headers) -> (status, response headers, body text)
 Transport = Callable[[str, dict[str, str]], tuple[int, dict[str, str], str | None]]
@@ -114,13 +116,24 @@ def _header(headers: dict[str, str], name: str) -> str | None:
     return next((v for k, v in headers.items() if k.lower() == name), None)
 
 
-def retry_wait(status: int, headers: dict[str, str], pause: float) -> float | None:
-    """Seconds to wait before another attempt; null if the status is final."""
-    asked = _header(headers, "retry-after")
-    limited = status == 403 and (asked is not None or _header(headers, "x-ratelimit-remaining") == "0")
-    if status not in RETRY_STATUSES and not limited:
+def retry_wait(status: int, headers: dict[str, str], pause: float, now: float | None = None) -> float | None:
+    """Seconds to wait before another attempt; null if the status is final.
+
+    A server asks for a wait in seconds or until a date, or, when its limit is used up, until the limit is reset.
+    """
+    asked = (_header(headers, "retry-after") or "").strip()
+    exhausted = _header(headers, "x-ratelimit-remaining") == "0"
+    if status not in RETRY_STATUSES and not (status == 403 and (asked or exhausted)):
         return None
-    return max(pause, float(asked)) if asked and asked.strip().isdigit() else pause
+    now = time.time() if now is None else now
+    if asked.isdigit():
+        return max(pause, float(asked))
+    reset = (_header(headers, "x-ratelimit-reset") or "").strip()
+    try:
+        until = parsedate_to_datetime(asked).timestamp() if asked else float(reset) if exhausted else now
+    except ValueError:
+        until = now
+    return max(pause, until - now)
 
 
 def fetch_rows(
@@ -131,14 +144,22 @@ def fetch_rows(
     backoff: float = 1.0,
     sleep: Callable[[float], None] = time.sleep,
     fetch_id: int | None = None,
+    first_url: str | None = None,
+    max_pages: int | None = None,
 ) -> Iterator[dict]:
-    """Fetch every page of ``endpoint``; yield one landing row per attempt."""
+    """Fetch every page of ``endpoint``; yield one landing row per attempt.
+
+    ``first_url`` continues a listing in its middle; ``max_pages`` ends it early.
+    """
     fetch_id = fetch_id if fetch_id is not None else uuid.uuid4().int >> 65
     page, url = 1, endpoint.url(1)
+    if first_url:
+        number = urllib.parse.parse_qs(urllib.parse.urlsplit(first_url).query).get("page", [""])[-1]
+        page, url = int(number) if number.isdigit() else 1, first_url
     base_path = urllib.parse.urlsplit(endpoint.base_url).path.rstrip("/")
     seen: set[str] = set()
     links = False  # whether this server sends Link headers, whose absence then marks the last page
-    while url and url not in seen:
+    while url and url not in seen and (max_pages is None or len(seen) < max_pages):
         seen.add(url)
         for attempt in range(max_retries + 1):
             fetched = time.time()
@@ -156,8 +177,13 @@ def fetch_rows(
                 "landed_at": time.time(),
                 "next_url": follow,
                 "body": body,
+                "attempt": attempt + 1,
+                "request_url": url,
+                "headers": headers,
             }
-            wait = retry_wait(status, headers, backoff * 2**attempt)
+            pause = backoff * 2**attempt
+            # A page that was cut off on its way is asked for again.
+            wait = pause if status == 200 and not _is_page(body) else retry_wait(status, headers, pause)
             if wait is None or attempt == max_retries:
                 break
             sleep(wait)
@@ -232,6 +258,58 @@ def fetch_requests(
     return distinct.mapInArrow(fetch, LANDING_SCHEMA)
 
 
+def live(
+    base_url: str,
+    token_env: str | None = None,
+    transport_factory: Callable[[], Transport] = urllib_transport,
+    partitions: int | None = None,
+    pages: int = 50,
+    **retries,
+) -> exchanges.Api:
+    """The API at ``base_url``, asked by the executors.
+
+    A task follows a listing for up to ``pages`` pages; the rest is asked for once those have
+    landed, so a lost executor costs no more than that.  The token, read from the environment
+    variable ``token_env`` on the executors, is sent to the host of ``base_url`` only.
+    """
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token, transport = os.environ.get(token_env) if token_env else None, transport_factory()
+        for batch in batches:
+            for asked in batch.to_pylist():
+                parts = urllib.parse.urlsplit(asked["request_url"])
+                params = {k: v for k, v in urllib.parse.parse_qsl(parts.query) if k not in ("page", "per_page")}
+                size = int(urllib.parse.parse_qs(parts.query).get("per_page", ["100"])[-1])
+                root = urllib.parse.urlsplit(base_url)
+                endpoint = Endpoint(f"{root.scheme}://{root.netloc}", parts.path, params, size)
+                for row in fetch_rows(endpoint, transport, token, first_url=asked["request_url"], max_pages=pages, **retries):
+                    yield _exchange(asked, row)
+
+    def answer(requests: DataFrame) -> DataFrame:
+        spread = requests.repartition(partitions, "request_url") if partitions else requests
+        return spread.mapInArrow(fetch, exchanges.SCHEMA)
+
+    return answer
+
+
+def _exchange(asked: dict, row: dict) -> pa.RecordBatch:
+    headers = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
+    values = {
+        "exchange_id": (row["response_id"], pa.int64()),
+        "repo_id": (asked["repo_id"], pa.int64()),
+        "resource": (asked["resource"], pa.string()),
+        "fetch_id": (row["fetch_id"], pa.int64()),
+        "parent_number": (asked["parent_number"], pa.int64()),
+        "attempt": (row["attempt"], pa.int32()),
+        "request_url": (row["request_url"], pa.string()),
+        "requested_at": (_micros(row["fetched_at"]), pa.timestamp("us", tz="UTC")),
+        "status": (row["status"], pa.int32()),
+        "headers": ([{"name": k, "value": v} for k, v in row["headers"].items()], headers),
+        "body": (row["body"], pa.string()),
+    }
+    return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in values.values()], list(values))
+
+
 def issue_requests(repositories: DataFrame, cursors: DataFrame, start: Column) -> DataFrame:
     """One issues request per repository: open issues since its cursor (without one: since ``start``), newest first."""
     since = format_iso_compact(F.coalesce(F.col("cursor"), start))
