@@ -26,6 +26,10 @@ from pagetide.llm import textscan
 #: MIN_AGREEMENT agree, wherever the replaced words are.
 SEEDS = [(0, 1, 2, 3, 4, 5), (0, 1, 2, 3, 5, 6), (0, 1, 4, 5, 6, 7), (0, 1, 3, 5, 7, 8), (0, 1, 3, 6, 7, 8)]
 MIN_WORDS = 13
+#: Items of fewer words must agree in all of them; the hash of all their words is a seed of its own.
+SHORT_WORDS = 8
+#: Items of fewer words than this are found only where they are the whole document.
+LINE_WORDS = 4
 MIN_AGREEMENT = 0.8
 #: Words of the benchmark in one block: about 60 MB with its index.
 BLOCK_WORDS = 1 << 20
@@ -37,7 +41,10 @@ _TABLE_BITS = 22
 
 @dataclass(frozen=True)
 class Index:
-    """Word hashes of a block of items, one after the other, and where each seed hash occurs in them."""
+    """Word hashes of a block of items, one after the other, and where each seed hash occurs in them.
+
+    ``short`` lists the lengths of the items that are found as a whole only.
+    """
 
     items: pa.Array
     words: np.ndarray
@@ -45,6 +52,7 @@ class Index:
     seeds: np.ndarray
     places: np.ndarray
     table: np.ndarray
+    short: list[int]
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,10 +62,13 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return textscan.SpanHasher(data)(starts, ends), np.searchsorted(starts, bounds)
 
 
-def _seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask the hashes and the places of its first word; no seed crosses from one text to the next."""
+def _seeds(words: np.ndarray, bounds: np.ndarray, short: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask the hashes and the places of its first word; no seed crosses from one text to the next.
+
+    After the seeds come the runs of as many words as each short item has.
+    """
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    for k, mask in enumerate(SEEDS):
+    for k, mask in enumerate([*SEEDS, *map(range, short)]):
         n = max(len(words) - mask[-1], 0)
         total = np.full(n, k + 1, np.uint64)
         for place in mask:
@@ -73,16 +84,20 @@ def index(items: pa.Array, texts: pa.Array) -> Index:
         hashes.append(words)
         sizes.append(np.diff(at))
     words, bounds = np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
-    found = list(_seeds(words, bounds))
+    lengths = np.diff(bounds)
+    short = sorted({int(n) for n in lengths if 0 < n < SHORT_WORDS})
+    found = list(_seeds(words, bounds, short))
     seeds, places = (np.concatenate([pair[i] for pair in found]) for i in (0, 1))
     order = np.argsort(seeds, kind="stable")
     table = np.zeros(1 << _TABLE_BITS, bool)
     table[seeds >> np.uint64(64 - _TABLE_BITS)] = True
-    return Index(items, words, bounds, seeds[order], places[order], table)
+    return Index(items, words, bounds, seeds[order], places[order], table, short)
 
 
 def _overlap(same: np.ndarray, whole: int) -> tuple[int, int] | None:
     """The longest stretch, of enough words, in which at least MIN_AGREEMENT of the places agree."""
+    if whole < SHORT_WORDS:
+        return (0, whole) if len(same) == whole and same.all() else None
     least = min(MIN_WORDS, whole)
     if len(same) < least:
         return None
@@ -103,7 +118,7 @@ def overlaps(texts: pa.Array, benchmark: Index) -> list[tuple[int, int, int, int
     for first, _, data, bounds in textscan.blocks(texts):
         words, at = _words(data, bounds)
         candidates = []
-        for seeds, places in _seeds(words, at):
+        for seeds, places in _seeds(words, at, benchmark.short):
             likely = np.flatnonzero(benchmark.table[seeds >> np.uint64(64 - _TABLE_BITS)])
             low, high = (np.searchsorted(benchmark.seeds, seeds[likely], side) for side in ("left", "right"))
             count = high - low
@@ -115,6 +130,8 @@ def overlaps(texts: pa.Array, benchmark: Index) -> list[tuple[int, int, int, int
         for row, item, start in np.unique(np.concatenate(candidates), axis=0).tolist():
             low, high = benchmark.bounds[item : item + 2]
             a, b = max(start, at[row]), min(start + high - low, at[row + 1])
+            if high - low < LINE_WORDS and (a, b) != (at[row], at[row + 1]):
+                continue
             same = words[a:b] == benchmark.words[low + a - start : low + b - start]
             if found := _overlap(same, high - low):
                 share = float(same[found[0] : found[1]].mean())
@@ -135,9 +152,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per overlap: doc_id, item_id, first_word, n_words and agreement.
 
     An overlap has 13 words or more (a shorter item: all of its words) of which at
-    least 0.8 agree in place.  Items of fewer than eight words match nothing, as
-    clean texts hold those as well; null texts have no words.  An item can be found
-    several times in a document.
+    least 0.8 agree in place.  Of items with fewer than eight words all must agree, and
+    one with fewer than four must be the whole document, as clean texts hold such words
+    as well.  Null texts have no words.  An item can be found several times in a document.
     """
     item_type = dict(benchmark.dtypes)["item_id"]
     doc_type = dict(documents.dtypes)["doc_id"]

@@ -60,8 +60,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/<>]*)([^<>]*)>|<[!?][^<>]*>",
     re.DOTALL,
 )
-_NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'<>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 
 @dataclass
@@ -111,16 +110,29 @@ def tokens(page: str) -> list[Token]:
     return out
 
 
-def _names(token: Token) -> tuple[set[str], set[str]]:
+def _attributes(token: Token) -> dict[str, str]:
+    """A tag's attributes by name; the first of equal names counts."""
+    out: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTE.findall(token.attributes):
+        out.setdefault(name.lower(), (a or b or c).lower())
+    return out
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    style = re.sub(r"\s", "", attributes.get("style", ""))
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
+
+
+def _names(token: Token, attributes: dict[str, str]) -> tuple[set[str], set[str]]:
     """An element's classes and roles, and all that can be read from its names: ids and hyphenated parts too."""
     whole, every = set(), set()
-    for attribute, a, b, c in _NAMES.findall(token.attributes):
+    for attribute in ("class", "id", "role"):
+        names = attributes.get(attribute, "")
         # A heading's id repeats its text, to link to it.
-        if attribute.lower() == "id" and re.fullmatch("h[1-6]", token.name):
+        if attribute == "id" and re.fullmatch("h[1-6]", token.name):
             continue
-        names = (a or b or c).lower()
         every.update(names.split(), re.split(r"[\s_-]+", names))
-        if attribute.lower() != "id":
+        if attribute != "id":
             whole.update(names.split())
     return whole, every
 
@@ -144,14 +156,18 @@ def _boilerplate(token: Token, at: int, inside: bool, totals: tuple[list[int], l
         return not inside, 0
     if not token.attributes or token.name in ("html", "body", "main"):
         return False, 0
-    if _HIDDEN.search(token.attributes):
+    attributes = _attributes(token)
+    if _hidden(attributes):
         return True, 0
+    # Names of inline elements describe words, such as the comments in a code listing.
+    if token.name in INLINE:
+        return False, 0
     words, articles = totals
     end = max(token.match, at + 1)
     # A wrapper named after something that it also holds is no boilerplate itself.
     wrapper = token.name not in ARTICLE and articles[end] > articles[at + 1]
     marks = BOILERPLATE if inside else BOILERPLATE | OUTER
-    whole, every = _names(token)
+    whole, every = _names(token, attributes)
     if wrapper or not every & marks:
         return False, 0
     bulk = 2 * (words[end] - words[at]) > words[-1]
@@ -238,11 +254,19 @@ def extract(page: str | None, weights: Weights) -> str:
         start, end = best_region([score * KEPT[part.doubt] if part.words and part.doubt > doubt else score for part, score in zip(found, scores)])
         if sum(p.words for p in found[start:end] if p.kind != "skip" and p.doubt <= doubt) > LEAST_SHARE * n_words:
             break
-    count = lambda a, b: sum(p.words for p in found[max(a, start) : min(b, end)] if p.kind != "skip")
-    # The region's edges move to those of the smallest article element that holds most of it, else of its blocks.
-    holders = [(b - a, a, b) for a, b in articles if 2 * count(a, b) > count(start, end)]
+    before = [0]
+    for part in found:
+        before.append(before[-1] + (part.words if part.kind != "skip" else 0))
+    # The region's edges move to those of an article element that holds most of it: the largest that
+    # holds little else, or the smallest.  Without one, they move to those of its blocks.
+    region, holders = before[end] - before[start], []
+    for a, b in articles:
+        common = before[max(min(b, end), max(a, start))] - before[max(a, start)]
+        if 2 * common > region:
+            little_else = 2 * common > before[b] - before[a]
+            holders.append((not little_else, a - b if little_else else b - a, a, b))
     if holders:
-        _, start, end = min(holders)
+        _, _, start, end = min(holders)
         kept = found[start:end]
     else:
         blocks = {p.block for p in found[start:end] if p.words and p.kind != "skip"}

@@ -24,8 +24,8 @@ from pagetide.llm import labelled
 THRESHOLD = 0.3
 DICTIONARY_BYTES = 1 << 15
 LEVEL = 3
-#: Longer texts are left out of the fit (never of the scoring), which bounds the driver's memory.
-MAX_FIT_CHARS = 50_000
+#: Characters of all texts that the fit uses, which bounds the driver's memory.
+MAX_FIT_CHARS = 64_000_000
 
 
 @dataclass(frozen=True)
@@ -116,10 +116,18 @@ def fit_texts(texts: list[str], labels: list[int]) -> CompressionModel:
     return CompressionModel(good, bad, centre, scale, _calibrate((x - centre) / scale, y[rest]))
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_rows: int = labelled.MAX_ROWS) -> CompressionModel:
-    """Fit on at most ``max_rows`` documents marked by ``labels.quality``, held-out ids excluded."""
-    known = labelled.sample(documents, labels, "quality", max_rows)
-    rows = known.where(F.coalesce(F.length("text"), F.lit(0)) <= MAX_FIT_CHARS).toArrow().to_pydict()
+def fit(
+    documents: DataFrame, labels: DataFrame, max_rows: int = labelled.MAX_ROWS, max_chars: int = MAX_FIT_CHARS
+) -> CompressionModel:
+    """Fit on documents marked by ``labels.quality``, held-out ids excluded.
+
+    At most ``max_rows`` of them and ``max_chars`` characters together, whatever their single
+    lengths: texts are taken in the order of their hashes until the next one would exceed that.
+    """
+    known = labelled.sample(documents, labels, "quality", max_rows).withColumn("turn", F.xxhash64("text"))
+    sizes = known.select("turn", F.coalesce(F.length("text"), F.lit(0)).alias("size")).toPandas().sort_values("turn", kind="stable")
+    beyond = sizes["turn"][sizes["size"].cumsum() > max_chars]
+    rows = known.where(F.col("turn") < int(beyond.iloc[0]) if len(beyond) else F.lit(True)).toArrow().to_pydict()
     pairs = sorted(zip((t or "" for t in rows["text"]), rows["label"]))
     return fit_texts([t for t, _ in pairs], [v for _, v in pairs])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import workspace
 
@@ -17,3 +17,10 @@ def written(table: DataFrame, name: str) -> DataFrame:
     folder = workspace.new_folder(table.sparkSession, name)
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme; without one it lies in the cluster's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path.makeQualified(store.getUri(), store.getWorkingDirectory()).toString()

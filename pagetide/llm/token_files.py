@@ -16,11 +16,13 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -44,6 +46,46 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 
 
+class WordTable:
+    """The ids of words seen so far, in one array; ``make`` encodes new words."""
+
+    #: Words and ids that are remembered, about 150 MB.
+    MAX_WORDS, MAX_IDS = 700_000, 8_000_000
+
+    def __init__(self, make: Callable[[list[str]], list[bytes]]):
+        self._make = make
+        self._keep([], np.zeros(0, "<u4"), np.zeros(0, np.int64))
+
+    def _keep(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._slots = dict(zip(words, range(len(words))))
+        self._ids, self._ends = ids, np.concatenate([[0], np.cumsum(sizes)])
+
+    def slots(self, words: list[str]) -> np.ndarray:
+        """The slot of each of some distinct words, valid until the next call."""
+        found = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
+        if len(self._slots) + np.count_nonzero(found < 0) > self.MAX_WORDS or len(self._ids) > self.MAX_IDS:
+            # Common words are among the current ones as well, so they stay.
+            known = np.flatnonzero(found >= 0)
+            self._keep([words[i] for i in known], *self.ids(found[known]))
+            found[known] = np.arange(len(known))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            names = [words[i] for i in new]
+            made = self._make(names)
+            found[new] = np.arange(len(self._slots), len(self._slots) + len(new))
+            self._slots.update(zip(names, found[new].tolist()))
+            sizes = np.fromiter(map(len, made), np.int64, len(made)) // 4
+            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(made), "<u4")])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+        return found
+
+    def ids(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in some slots, one after the other, and how many each has."""
+        starts = self._ends[slots]
+        sizes = self._ends[slots + 1] - starts
+        return self._ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once."""
 
@@ -53,14 +95,19 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[i for piece, i in vocabulary.items() if piece.startswith("\u0120")]] = True  # how a space is written
-        self._remembered = word_memory.WordMemory(self._encode)
-
-    def _cut(self, text: str) -> list[str]:
-        """Words that follow a space, without it; the text's beginning is marked by a space in front."""
-        if any(s in text for s in self._special):
-            return [" " + text]  # a special token may hold a space
-        first, *rest = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
-        return [" " + first, *rest]
+        self._table = WordTable(self._encode)
+
+    def _pieces(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut into words that follow a space, without it, and where each text begins."""
+        if any(s in text for text in texts for s in self._special):
+            # A special token may hold a space.
+            cut = [[text] if any(s in text for s in self._special) else _CUT.split(text) for text in texts]
+        elif any(map(_WIDE.search, texts)):
+            cut = [_CUT.split(text) if _WIDE.search(text) else text.split(" ") for text in texts]
+        else:
+            split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+            return split.values, split.offsets.to_numpy()
+        return pa.array(chain.from_iterable(cut), pa.string()), np.concatenate([[0], np.cumsum(list(map(len, cut)))])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -81,10 +128,24 @@ class WordEncoder:
             out.update(zip(some, (ids.tobytes() for ids in self._ids([w[1:] if w[:1] == " " else " " + w for w in some]))))
         return [out[w] for w in words]
 
+    def _together(self, texts: list[str]) -> Iterator[bytes]:
+        pieces, bounds = self._pieces(texts)
+        distinct = pieces.dictionary_encode()
+        # No space precedes a text's first word, which a space in front tells.  Only first words begin with one.
+        first = [" " + word for word in pieces.take(pa.array(bounds[:-1])).to_pylist()]
+        words = dict.fromkeys(chain(distinct.dictionary.to_numpy(zero_copy_only=False), first))
+        slots = self._table.slots(list(words))
+        words.update(zip(words, range(len(words))))
+        places = distinct.indices.to_numpy().astype(np.int64)
+        places[bounds[:-1]] = [words[word] for word in first]
+        ids, sizes = self._table.ids(slots[places])
+        data, ends = ids.tobytes(), 4 * np.concatenate([[0], np.cumsum(sizes)])[bounds]
+        return (data[a:b] for a, b in pairwise(ends.tolist()))
+
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         for run in word_memory.chunks(texts):
-            yield from self._remembered(list(map(self._cut, run)))
+            yield from self._together(run)
 
 
 @lru_cache(maxsize=1)
@@ -124,6 +185,7 @@ def write(documents: DataFrame, folder: str, model: str, dictionary: bytes) -> D
     without an id come first.  Returns what was written: doc_id, file, place in the
     file, and ``before``, the number of ids that precede the document in all files.
     """
+    folder = staging.qualified(documents.sparkSession, folder)
     digest = hashlib.sha256(dictionary).digest()
     store, root = fs.FileSystem.from_uri(_uri(folder))
     store.create_dir(root)
@@ -173,6 +235,7 @@ def write(documents: DataFrame, folder: str, model: str, dictionary: bytes) -> D
 
 
 def _uri(folder: str) -> str:
+    """A folder as Arrow's file systems name it; without a scheme it is local."""
     return folder if "://" in folder else "file://" + os.path.abspath(folder.removeprefix("file:"))
 
 
@@ -204,6 +267,7 @@ class TokenFile:
 
 def read(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
     """All documents of some files, read in as many tasks: file, place, n_tokens and the CRC-32 of the ids' bytes."""
+    folder = staging.qualified(spark, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

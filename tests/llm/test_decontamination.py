@@ -32,6 +32,13 @@ def test_seeds_hit_every_stretch_that_agrees_enough():
             assert any(seed.isdisjoint(replaced) for seed in seeds), (size, replaced)
 
 
+def test_short_items_are_found_as_a_whole():
+    items = ["Four words, no more", "one two three four five six", "yes", "漢字"]
+    texts = ["He said: four words no more!", "four words and more", "one two three four five nine", "x one two three four five six y", "Yes.", "yes it is", "漢字", "words no more"]
+    found = dc.overlaps(pa.array(texts), dc.index(pa.array(range(len(items))), pa.array(items)))
+    assert sorted(found) == [(0, 0, 2, 4, 1.0), (3, 1, 1, 6, 1.0), (4, 2, 0, 1, 1.0), (6, 3, 0, 1, 1.0)]
+
+
 def sample():
     draw = random.Random(3)
     vocabulary = [f"word{k}" for k in range(60)]

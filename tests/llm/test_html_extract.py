@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from pagetide.llm import html_extract
 
 ARTICLE = "<h1>A title</h1><p>First  &amp; <b>bold</b>\n words, many of them, to read.</p><p>Second<br>line of the text &lt;here&gt;.</p>"
@@ -38,6 +40,32 @@ def test_names_alone_drop_no_article_text():
     assert html_extract.extract(FRAME.format(f"<div class='post'>{long}</div><div class='comments'>{long.replace('section', 'reader') * 3}</div>"), weights).count("reader") == 0
 
 
+def test_articles_keep_all_their_text():
+    weights = html_extract.Weights()
+    lead, rest = ARTICLE.split("<p>Second")
+    rest = "<p>Second" + rest
+    # The title and the lead stand before an inner article element.
+    for outer in ("main", "article"):
+        assert html_extract.extract(FRAME.format(f"<{outer}>{lead}<article>{rest}</article></{outer}>"), weights) == TEXT
+    # A page's main element can hold more than the article.
+    stories = "<div><p>" + "<a href='/s'>another story to read</a> " * 40 + "</p></div>"
+    assert html_extract.extract(FRAME.format(f"<main><article>{ARTICLE}</article>{stories}</main>"), html_extract.Weights(linked=0.1)) == TEXT
+    # Words in attribute values and names of inline elements hide nothing.
+    for p in ("<p title='The hidden door'>", "<p data-x='display:none'>"):
+        assert html_extract.extract(FRAME.format(f"<article>{ARTICLE.replace('<p>', p)}</article>"), weights) == TEXT
+    code = "<pre>x = 1 <span class='token comment'># one</span></pre>"
+    assert html_extract.extract(FRAME.format(f"<article>{ARTICLE}{code}</article>"), weights) == TEXT + "\nx = 1 # one"
+    for hidden in ("<p hidden>", "<p aria-hidden=true>", "<p style='color: red; display : none'>"):
+        assert html_extract.extract(FRAME.format(f"<article>{ARTICLE}{hidden}unseen</p></article>"), weights) == TEXT
+
+
+def test_nested_articles_take_time_in_proportion():
+    deep = "<article>" * 20000 + "word" + "</article>" * 20000
+    start = time.process_time()
+    assert html_extract.extract(deep, html_extract.Weights()) == "word"
+    assert time.process_time() - start < 5
+
+
 def test_best_region_has_the_highest_sum():
     import random
 

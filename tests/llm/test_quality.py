@@ -70,3 +70,13 @@ def test_odd_rows_and_missing_labels(spark):
         judged = quality_rules.judge(docs, quality_rules.fit(docs, some)).collect()
         assert len(judged) == 3 and not any(r.kept for r in judged)
     assert quality_rules.judge(docs.limit(0), quality_rules.fit(docs, labels)).count() == 0
+
+
+def test_long_texts_are_fitted_on(spark):
+    draw = random.Random(4)
+    words = {1: ["river", "stone", "letter", "garden"], 0: ["zzq", "xxv", "kkj", "wwp"]}
+    rows = [(i, " ".join(draw.choices(words[i % 2], k=15_000)), i % 2) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_classifier.fit(docs, docs.select("doc_id", "quality"))
+    assert min(len(text) for _, text, _ in rows) > 50_000 and b"zzq" in model.bad and b"river" in model.good
+    assert quality_classifier.fit(docs, docs.select("doc_id", "quality"), max_chars=10_000).good == b""

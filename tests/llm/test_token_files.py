@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from pagetide import workspace
-from pagetide.llm import token_files
+from pagetide.llm import staging, token_files
 
 
 def texts():
@@ -25,6 +25,14 @@ def test_ids_by_word_equal_those_of_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_a_text_may_begin_like_another_after_a_space():
+    model = token_files.read_model()
+    plain, encoder = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    for some in ([" x y", "x y", "y  x"], ["new words", "x"], [" new", "new", "more words"]):
+        for text, ids in zip(some, encoder(some)):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_files_read_back_in_order(spark, tmp_path):
     rows = [(k, t) for k, t in enumerate(texts())] + [(3, "again"), (3, "again"), (None, "no id")]
     random.Random(4).shuffle(rows)
@@ -52,3 +60,25 @@ def test_single_documents_and_an_empty_table(spark):
     ids = token_files.TokenFile(folder, row.file)[row.place]
     assert ids[-1] == 0 and Tokenizer.from_str(model).decode(ids[:-1].tolist()) == "text number 31"
     assert token_files.write(docs.limit(0), workspace.new_folder(spark, "tokens"), model, b"").count() == 0
+
+
+def test_words_are_kept_or_encoded_again_when_the_table_is_full(monkeypatch):
+    monkeypatch.setattr(token_files.WordTable, "MAX_WORDS", 40)
+    model = token_files.read_model()
+    plain, encoder = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    for k in range(6):
+        some = [f"common words and {' '.join(str(n) for n in range(30 * k, 30 * k + 25))}", f"common {k}"]
+        for text, ids in zip(some, encoder(some)):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_folders_without_a_scheme_lie_in_the_default_file_system(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "viewfs://shared/")
+    settings.set("fs.viewfs.mounttable.shared.link./data", "file:///tmp")
+    try:
+        assert staging.qualified(spark, "/data/tokens") == "viewfs://shared/data/tokens"
+        assert staging.qualified(spark, "file:/tmp/tokens") == "file:/tmp/tokens"
+    finally:
+        settings.set("fs.defaultFS", before)
