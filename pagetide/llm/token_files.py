@@ -40,6 +40,8 @@ TRAIN_DOCUMENTS = 2000
 TRAIN_IDS = 4000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
+#: Characters of the texts that are encoded together.
+CHUNK_CHARS = 3_000_000
 
 # The tokenizer never joins a space that a word follows with the word before it, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -49,8 +51,8 @@ _WIDE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 class WordTable:
     """The ids of words seen so far, in one array; ``make`` encodes new words."""
 
-    #: Words and ids that are remembered, about 150 MB.
-    MAX_WORDS, MAX_IDS = 700_000, 8_000_000
+    #: Words and ids that are remembered, about 130 MB.
+    MAX_WORDS, MAX_IDS = 600_000, 8_000_000
 
     def __init__(self, make: Callable[[list[str]], list[bytes]]):
         self._make = make
@@ -83,7 +85,9 @@ class WordTable:
         """The ids of the words in some slots, one after the other, and how many each has."""
         starts = self._ends[slots]
         sizes = self._ends[slots + 1] - starts
-        return self._ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+        places = np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return self._ids[places], sizes
 
 
 class WordEncoder:
@@ -138,13 +142,14 @@ class WordEncoder:
         words.update(zip(words, range(len(words))))
         places = distinct.indices.to_numpy().astype(np.int64)
         places[bounds[:-1]] = [words[word] for word in first]
+        del pieces, distinct, words
         ids, sizes = self._table.ids(slots[places])
         data, ends = ids.tobytes(), 4 * np.concatenate([[0], np.cumsum(sizes)])[bounds]
         return (data[a:b] for a, b in pairwise(ends.tolist()))
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        for run in word_memory.chunks(texts):
+        for run in word_memory.chunks(texts, CHUNK_CHARS):
             yield from self._together(run)
 
 

@@ -10,13 +10,13 @@ LONGEST = 100
 CHUNK_CHARS = 1 << 22
 
 
-def chunks(texts: list[str | None]) -> Iterator[list[str]]:
-    """Runs of texts of about CHUNK_CHARS characters; nulls count as empty."""
+def chunks(texts: list[str | None], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+    """Runs of texts of about ``chars`` characters; nulls count as empty."""
     run, size = [], 0
     for text in texts:
         run.append(text or "")
         size += len(run[-1])
-        if size >= CHUNK_CHARS:
+        if size >= chars:
             yield run
             run, size = [], 0
     if run:
