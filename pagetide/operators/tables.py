@@ -44,6 +44,25 @@ def point(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {quote(table)} AS SELECT * FROM parquet.`{path}`")
 
 
+# Stored bytes per bucket aimed for.
+BUCKET_BYTES = 128 * 1024 * 1024
+
+
+def buckets_for(size: int, most: int) -> int:
+    """Buckets for a table of ``size`` bytes: a power of two, so that the layout changes only when the table doubles.
+
+    Past ``most`` buckets, which Spark limits, the buckets grow instead.
+    """
+    wanted = 1 << (max(1, -(-size // BUCKET_BYTES)) - 1).bit_length()
+    return min(wanted, 1 << (most.bit_length() - 1))
+
+
+def bucket_count(table: DataFrame) -> int:
+    """Buckets that suit a stored table's present size."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return buckets_for(size, int(table.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def replace_bucketed(
     spark: SparkSession,
     table: str,

@@ -124,6 +124,30 @@ def issue_version_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def label_child_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every set of labels that each issue had, with the time it was valid; versions with equal sets are one row."""
+
+    def as_set(ids: Column) -> Column:
+        return F.coalesce(F.array_sort(F.array_distinct(F.array_compact(ids))), F.array().cast("array<bigint>"))
+
+    labels = tables.read(spark, folder, "issue_label_store").groupBy(F.col("_root_id").alias("id")).agg(F.collect_set("id").alias("ids"))
+    stored = tables.read(spark, folder, "issue_store").select("id", "updated_at").join(labels, "id", "left")
+    stored = stored.select("id", "updated_at", as_set(F.col("ids")).alias("label_ids"))
+    observed = records.accepted_issues(spark, folder).withColumn("label_ids", as_set(F.col("labels.id")))
+    return stretches(_versions(stored, observed, ["label_ids"]), "label_ids").select(
+        F.col("id").alias("_root_id"), "valid_from", "valid_to", "label_ids", "is_current"
+    )
+
+
+def stretches(versions: DataFrame, value: str) -> DataFrame:
+    """Join successive versions of an id that have the same value: id, valid_from, valid_to, the value, is_current."""
+    w = Window.partitionBy("id").orderBy("valid_from")
+    before = F.lag(F.struct(value)).over(w)
+    starts = versions.withColumn("_same", before.eqNullSafe(F.struct(value))).where("NOT _same")
+    until = F.lead("valid_from").over(w)
+    return starts.select("id", "valid_from", until.alias("valid_to"), value, until.isNull().alias("is_current"))
+
+
 def comment_edit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every observed version of each comment with its validity interval."""
     stored = tables.read(spark, folder, "comment_store")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import format_iso_compact, utc_literal
 from pagetide.operators import merge
-from pagetide.operators.tables import ensure_namespace, point, replace_bucketed, write_snapshot
+from pagetide.operators.tables import bucket_count, ensure_namespace, point, replace_bucketed, write_snapshot
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import join, new_folder
@@ -49,9 +49,6 @@ STAGES = ("issues", "comments", "cursor")
 # The key each destination table is bucketed by (merges join on it).
 BUCKET_KEYS = {ISSUES: "id", LABELS: "_root_id", COMMENTS: "id"}
 
-# Stored bytes per bucket aimed for when the bucket count is derived from a table's size.
-BUCKET_BYTES = 128 * 1024 * 1024
-
 
 class Stopped(RuntimeError):
     """Raised when a run is stopped on purpose after a stage."""
@@ -153,8 +150,7 @@ class ScheduledLoad:
         if self.buckets:
             return self.buckets
         if name not in self._bucket_counts:
-            stats = self.table(name)._jdf.queryExecution().optimizedPlan().stats()
-            self._bucket_counts[name] = max(1, -(-int(str(stats.sizeInBytes())) // BUCKET_BYTES))
+            self._bucket_counts[name] = bucket_count(self.table(name))
         return self._bucket_counts[name]
 
     def initialize(self) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.merge import BROADCAST_KEY_LIMIT, key_side, latest_per_key
-from pagetide.operators.tables import ensure_namespace, replace_bucketed
+from pagetide.operators.tables import bucket_count, ensure_namespace, replace_bucketed
 from pagetide.sources import landing, records
 from pagetide.workspace import join
 
@@ -80,18 +80,17 @@ class StreamingUpsert:
         self.folder = folder
         self.prepare = prepare
         self.landing_table = landing_table
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self.version: str | None = None
 
     def initialize(self, stored: DataFrame) -> None:
         ensure_namespace(self.spark, self.table.rsplit(".", 1)[0])
         if not self.spark.catalog.tableExists(self.table):
-            self.commit(with_meta(stored))
+            self.commit(with_meta(stored), bucket_count(stored))
 
-    def commit(self, df: DataFrame) -> None:
+    def commit(self, df: DataFrame, buckets: int) -> None:
         """New snapshot bucketed by key, so the next micro-batch reads it in place."""
         self.version = replace_bucketed(
-            self.spark, self.table, df, join(self.folder, "table"), "id", self.buckets, previous=self.version
+            self.spark, self.table, df, join(self.folder, "table"), "id", buckets, previous=self.version
         )
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +101,7 @@ class StreamingUpsert:
         incoming = self.prepare(batch).withColumn("_src", F.lit(1)).persist()
         small = incoming.count() <= BROADCAST_KEY_LIMIT
         current = self.spark.table(self.table)
-        self.commit(newest_wins(current, incoming, broadcast=small))
+        self.commit(newest_wins(current, incoming, broadcast=small), bucket_count(current))
         incoming.unpersist()
 
     def run(self, source_folder: str, schema: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:

@@ -163,3 +163,10 @@ def test_loading_in_slices_equals_loading_whole(spark, versions, cut):
     second = merge.latest_per_key(df.where(F.col("response_id") >= cut), ["id"], order)
     stepwise = merge.latest_per_key(first.unionByName(second), ["id"], order)
     assert sorted(tuple(r) for r in stepwise.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_buckets_follow_a_table_up_to_the_limit(spark):
+    gb = 1 << 30
+    assert [tables.buckets_for(size, 100_000) for size in (0, 1, gb // 8, gb, gb + 1, 9 * gb)] == [1, 1, 1, 8, 16, 128]
+    assert tables.buckets_for(100_000 * gb, 100_000) == 65_536
+    assert tables.bucket_count(spark.range(10)) == 1
