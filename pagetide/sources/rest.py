@@ -21,6 +21,7 @@ a recorded or fake server in tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -36,7 +37,8 @@ from email.utils import parsedate_to_datetime
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, InputPartition
 
 from pagetide.functions.timestamps import format_iso_compact
 from pagetide.sources import exchanges
@@ -394,8 +396,6 @@ class RestReader(DataSourceReader):
         return [RestPartition(p) for p in paths]
 
     def read(self, partition: RestPartition):
-        import datetime as dt
-
         opts = self.options
         endpoint = Endpoint(
             opts["base_url"], partition.path, json.loads(opts.get("params", "{}")), int(opts.get("per_page", "100"))
@@ -411,6 +411,78 @@ class RestReader(DataSourceReader):
             )
 
 
+class RestRecords(DataSource):
+    """``spark.read.format("rest_records")``: the records of paged collections, as a table to query.
+
+    The reader's schema names the wanted fields, nested ones joined by '__'; ``path`` is the
+    collection that a record came from.  Options are those of ``rest``.  Filters that the API
+    knows are sent along, so that only matching records are transferred: ``state = ...`` and
+    ``updated_at >= ...`` (parameter ``since``).  Spark applies all filters again.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "rest_records"
+
+    def schema(self) -> str:
+        return "path string, id bigint, number bigint, state string, title string, updated_at timestamp, comments bigint"
+
+    def reader(self, schema) -> DataSourceReader:
+        return RecordReader(self.options, schema, self.transport)
+
+    def transport(self) -> Transport:
+        return replay_transport(self.options["replay_dir"]) if self.options.get("replay_dir") else urllib_transport()
+
+
+class RecordReader(RestReader):
+    def __init__(self, options: dict[str, str], schema: T.StructType, transport: Callable[[], Transport]):
+        super().__init__(options)
+        self.fields = [(f.name, f.dataType) for f in schema.fields]
+        self.transport = transport
+        self.pushed: dict[str, str] = {}
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for given in filters:
+            if isinstance(given, EqualTo) and given.attribute == ("state",):
+                self.pushed["state"] = given.value
+            elif isinstance(given, (GreaterThanOrEqual, GreaterThan)) and given.attribute == ("updated_at",):
+                since = given.value.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+                self.pushed["since"] = max(since, self.pushed.get("since", since))
+            yield given  # the API's answer is checked again
+
+    def read(self, partition: RestPartition):
+        opts = self.options
+        # Without a filter on it, records of every state are wanted.
+        params = {"state": "all", **json.loads(opts.get("params", "{}")), **self.pushed}
+        endpoint = Endpoint(opts["base_url"], partition.path, params, int(opts.get("per_page", "100")))
+        token = os.environ.get(opts["token_env"]) if opts.get("token_env") else None
+        row = None
+        for row in fetch_rows(endpoint, self.transport(), token):
+            if row["status"] == 200 and _is_page(row["body"]):
+                for record in json.loads(row["body"]):
+                    yield tuple(partition.path if name == "path" else _field(record, name, kind) for name, kind in self.fields)
+        if row and not (row["status"] == 200 and _is_page(row["body"])):
+            raise OSError(f"{row['request_url']} was not answered (status {row['status']}); the table would lack records")
+
+
+def _field(record: object, name: str, kind: T.DataType) -> object:
+    """A field's value if it has the wanted type, else null."""
+    for key in name.split("__"):
+        record = record.get(key) if isinstance(record, dict) else None
+    if isinstance(kind, T.TimestampType):
+        try:
+            moment = dt.datetime.fromisoformat(record) if isinstance(record, str) else None
+        except ValueError:
+            return None
+        return moment if moment and moment.tzinfo else None
+    if isinstance(kind, T.StringType):
+        return record if record is None or isinstance(record, str) else json.dumps(record)
+    wanted = {T.BooleanType: bool, T.LongType: int, T.IntegerType: int}.get(type(kind), (int, float))
+    return record if isinstance(record, wanted) and isinstance(record, bool) == (wanted is bool) else None
+
+
 def register(spark) -> None:
-    """Make ``spark.read.format("rest")`` available in this session."""
+    """Make ``spark.read.format("rest")`` and ``"rest_records"`` available in this session."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(RestRecords)
     spark.dataSource.register(RestDataSource)

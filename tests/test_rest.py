@@ -4,8 +4,11 @@ All pages, tokens and hosts below are made up for the tests.
 """
 
 import json
+from urllib.parse import parse_qs, urlsplit
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetide.sources import records, rest
 from pagetide.sources.rest import Endpoint, fetch_rows
@@ -134,6 +137,48 @@ def test_rest_data_source_reads_recorded_pages(spark, tmp_path):
     assert sorted(o["id"] for o in objs.collect()) == list(range(150))
 
 
+class FilteringApi(rest.RestRecords):
+    """A made-up API of 300 issues that knows ``state`` and ``since``; each record's title is the URL asked for."""
+
+    @classmethod
+    def name(cls):
+        return "filtering_api"
+
+    def transport(self):
+        def get(url, headers):
+            query = {k: v[-1] for k, v in parse_qs(urlsplit(url).query).items()}
+            found = [
+                {"id": i, "state": "open" if i % 3 else "closed", "comments": i % 2, "updated_at": f"2026-09-{1 + i % 30:02d}T00:00:00Z", "title": url}
+                for i in range(300)
+            ]
+            found = [r for r in found if query["state"] in ("all", r["state"]) and r["updated_at"] >= query.get("since", "")]
+            page = int(query["page"])
+            return (502, {}, None) if "broken" in url else (200, {}, json.dumps(found[(page - 1) * 100 : page * 100]))
+
+        return get
+
+
+def test_filters_that_the_api_knows_become_parameters(spark):
+    rest.register(spark)
+    spark.dataSource.register(FilteringApi)
+    table = spark.read.format("filtering_api").option("base_url", "https://api.example.test").option("paths", "/a/issues,/b/issues").load()
+    assert table.count() == 600
+    found = table.where("state = 'open' AND updated_at >= '2026-09-20' AND comments > 0").select("path", "id", "title").collect()
+    wanted = [i for i in range(300) if i % 3 and i % 2 and i % 30 >= 19]
+    assert sorted((r.path, r.id) for r in found) == [(p, i) for p in ("/a/issues", "/b/issues") for i in wanted]
+    for row in found:
+        query = parse_qs(urlsplit(row.title).query)
+        assert query["state"] == ["open"] and query["since"] == ["2026-09-20T00:00:00Z"] and "comments" not in query
+
+
+def test_a_table_that_lacks_pages_is_an_error():
+    reader = FilteringApi({"base_url": "https://api.example.test", "paths": "/broken"}).reader(T.StructType())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rest.fetch_rows, "__defaults__", (None, 1, 0.0, *rest.fetch_rows.__defaults__[3:]))
+        with pytest.raises(OSError, match="status 502"):
+            list(reader.read(reader.partitions()[0]))
+
+
 def test_fetch_plan_matches_the_first_landed_requests(spark, data_root):
     """Where the landed first run sent its cursor in UTC 'Z' form, the plan sends the same request."""
     import os
