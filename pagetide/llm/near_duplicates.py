@@ -57,8 +57,10 @@ def groups(documents: DataFrame, distance: int = MAX_DISTANCE, size: int = SHING
     ``distance`` bits, ``component`` the smallest fingerprint; unlike ids, fingerprints
     never belong to two groups.  Texts without words, nulls included, have the fingerprint zero
     and are linked like any other.  Repeated rows stay; a null doc_id is never the smallest.
+    Given columns named like one of these three are replaced.
     """
-    rows = staging.written(simhash.fingerprints(documents, size), "fingerprints")
+    given = documents.drop("fingerprint", "component", "component_id")
+    rows = staging.written(simhash.fingerprints(given, size), "fingerprints")
     classes = staging.written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "copies")
     reached = components.components(links(classes, distance)).withColumnRenamed("node", "fingerprint")
     placed = staging.written(classes.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "classes")

@@ -159,7 +159,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     end inside a character, as ranges are found by bytes.
     """
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = repeated_windows(rows, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # Equal rows share their runs, which count once.
+    found = repeated_windows(rows, length).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

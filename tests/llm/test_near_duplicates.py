@@ -82,3 +82,10 @@ def test_groups_that_share_their_smallest_id_keep_a_row_each(spark):
     owls, ships = "nine old owls look on while the fox sleeps", "four ships left the harbour before the storm came"
     docs = spark.createDataFrame([(1, owls), (1, ships), (2, owls), (3, ships)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates.without_copies(docs).collect())) == [(1, ships), (1, owls)]
+
+
+def test_given_columns_with_the_names_of_results_are_replaced(spark):
+    rows = [(1, "one two three four", "a", 9), (2, "one two three four", "b", 9), (3, "quite another text here", "c", 9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, Component_Id string, component int")
+    found = near_duplicates.groups(documents).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3)]

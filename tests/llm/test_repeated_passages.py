@@ -52,3 +52,10 @@ def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, "only here " * 10)], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed, r.n_spans) for r in repeated_passages.remove_repeats(docs).collect()) == [(100, 0, 0), (500, 500, 1), (500, 500, 1)]
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_many_equal_rows_share_their_runs(spark):
+    text = "a passage that many rows repeat, " * 12
+    rows = spark.range(3000).selectExpr("7L AS doc_id", f"'{text}' AS text")
+    done = repeated_passages.remove_repeats(rows)
+    assert [tuple(r) for r in done.select("n_removed", "n_spans").distinct().collect()] == [(len(text), 1)] and done.count() == 3000
