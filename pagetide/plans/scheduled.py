@@ -22,6 +22,7 @@ from recomputing the parse; each run then merges its own part.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -421,6 +422,17 @@ class ScheduledLoad:
             return results
         return [*results, self.load(todo)]
 
+    def each_run(self) -> Iterator[RunResult]:
+        """Load what is pending run by run, so that work which follows a load is done before the next one."""
+        self.initialize()
+        done = self.finished_runs()
+        for late in self.late_runs(done):
+            yield self.load_late(late)
+        todo = [r for r in self.landed_runs() if r not in done]
+        prepared = self.prepare(todo) if todo else None
+        for run in todo:
+            yield self.load([run], prepared=prepared)
+
 
 def final_issue_columns(df: DataFrame) -> DataFrame:
     return df.select("id", "number", "state", "title", "updated_at", "closed_at", "repository_url")
