@@ -47,6 +47,27 @@ FROM issue_comments
 GROUP BY 1
 """
 
+# Months are reduced to one row per person before anything else, so a busy repository costs no more than its people.
+CONTRIBUTOR_RETENTION = """
+WITH activity AS (
+  SELECT repository_url, user__id, created_at, user__type FROM issues
+  UNION ALL
+  SELECT i.repository_url, c.user__id, c.created_at, c.user__type
+  FROM issue_comments c JOIN issues i ON i.id = c._issues_id
+), active AS (
+  SELECT DISTINCT repository_url, user__id, 
+    trunc(date_from_unix_date(CAST(floor(unix_micros(created_at) / 86400000000) AS INT)), 'MONTH') AS month
+  FROM activity
+  WHERE repository_url IS NOT NULL AND user__id IS NOT NULL AND created_at IS NOT NULL AND NOT user__type <=> 'Bot'
+), cohorts AS (
+  SELECT *, min(month) OVER (PARTITION BY repository_url, user__id) AS cohort_month FROM active
+), counted AS (
+  SELECT repository_url, cohort_month, month, count(*) AS contributors FROM cohorts GROUP BY ALL
+)
+SELECT *, max(CASE WHEN month = cohort_month THEN contributors END) OVER (PARTITION BY repository_url, cohort_month) AS cohort_size
+FROM counted
+"""
+
 # The models a dataset build materializes, by name.  A model may read the
 # loaded tables and other models; build order follows those references.
 DEFAULT_MODELS = {
@@ -190,6 +211,17 @@ def approx_distinct_commenters(spark: SparkSession, folder: str) -> DataFrame:
     ).select("repository_url", "comments", F.hll_sketch_estimate("s").alias("commenters"))
 
 
+def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository and month of first activity: how many of these people are active in each later month.
+
+    People take part by opening issues and by commenting; bots don't count.
+    """
+    register_sources(spark, folder)
+    return replace_table(
+        spark, f"{MODEL_NAMESPACE}.contributor_retention", spark.sql(CONTRIBUTOR_RETENTION), new_folder(spark, "model")
+    )
+
+
 def first_response_time(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from an issue's creation to its first comment by another, non-bot account."""
     issues = tables.read(spark, folder, "issue_store").select(

@@ -65,27 +65,21 @@ def elements_expr(body: Column) -> Column:
 
 
 def with_elements(responses: DataFrame) -> DataFrame:
-    """Add ``_elements`` (array of element JSON texts, null if unusable)."""
-    ok = (F.col("status") == 200) & F.col("body").isNotNull()
-    return responses.withColumn("_elements", F.when(ok, elements_expr(F.col("body"))))
+    """Responses with ``_elements`` (their elements' JSON texts, null if unusable) in place of the body.
 
-
-def usable(responses: DataFrame) -> DataFrame:
-    """Status-200 responses whose body is a JSON array (empty arrays included)."""
-    return with_elements(responses).where(F.col("_elements").isNotNull())
+    Those that have it already are returned as they are, so a parse can be written and used again.
+    """
+    if "_elements" in responses.columns:
+        return responses
+    parsed = F.when(F.col("status") == 200, elements_expr(F.col("body")))
+    return responses.withColumn("_elements", parsed).drop("body")
 
 
 def explode_elements(responses: DataFrame, keep: list[str]) -> DataFrame:
     """One row per array element of each usable response: ``keep`` + pos + elem."""
-    pages = usable(responses)
-    return pages.select(*keep, F.posexplode("_elements").alias("pos", "elem"))
-
-
-def problem_reason(status: Column, body: Column) -> Column:
-    """Why a response yields no records; null when it is usable."""
-    return F.when(status != 200, F.lit("http_error")).when(
-        body.isNull() | elements_expr(body).isNull(), F.lit("invalid_json")
-    )
+    # An outer explode, since Spark filters the input of an inner one first and so parses each body again.
+    pages = with_elements(responses.where(F.col("status") == 200))
+    return pages.select(*keep, F.posexplode_outer("_elements").alias("pos", "elem")).where(F.col("pos").isNotNull())
 
 
 def quarantine(responses: DataFrame, table_name: str) -> DataFrame:
@@ -94,9 +88,9 @@ def quarantine(responses: DataFrame, table_name: str) -> DataFrame:
     The reason is computed where the body is read; copies are removed on the
     narrow result, so no body is shuffled.
     """
-    reason = problem_reason(F.col("status"), F.col("body"))
+    reason = F.when(F.col("status") != 200, "http_error").when(F.col("_elements").isNull(), "invalid_json")
     return (
-        responses.select(
+        with_elements(responses).select(
             F.lit(table_name).alias("table_name"),
             "response_id",
             "run_id",
