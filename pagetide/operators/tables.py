@@ -77,7 +77,8 @@ def replace_bucketed(
     The snapshot is registered as its own catalog table so that its bucket
     layout is known; the table name is a view over it.  A later join or
     merge on ``key`` then reads the stored rows already partitioned by key
-    and shuffles only the other side.  Returns the snapshot's table name;
+    and shuffles only the other side.  Each task writes one bucket, so a
+    snapshot has one file per bucket.  Returns the snapshot's table name;
     ``previous`` (the snapshot being replaced) is dropped from the catalog
     after the swap, its files kept for readers still using it.
     """
@@ -85,7 +86,8 @@ def replace_bucketed(
     version = f"{namespace}.{name}__v{uuid.uuid4().hex[:12]}"
     path = join(folder, f"v-{uuid.uuid4().hex[:16]}")
     (
-        df.write.mode("errorifexists")
+        df.repartition(buckets, key)
+        .write.mode("errorifexists")
         .option("path", path)
         .option("compression", "zstd")
         .bucketBy(buckets, key)

@@ -475,7 +475,9 @@ def dataset_report(result: RunResult) -> DataFrame:
     label_keys = ["_root_id", "_idx"]
 
     def split(new_keys: DataFrame, old_keys: DataFrame, keys: list[str], table: str) -> DataFrame:
-        flagged = new_keys.join(old_keys.distinct().withColumn("_old", F.lit(True)), keys, "left")
+        # Only stored keys that the load holds too are made distinct.
+        held = old_keys.join(new_keys, keys, "left_semi").distinct()
+        flagged = new_keys.join(held.withColumn("_old", F.lit(True)), keys, "left")
         return flagged.agg(
             F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_old")).alias("replaced")
         ).select(F.lit(table).alias("table_name"), F.stack(F.lit(2), F.lit("inserted"), "inserted", F.lit("replaced"), "replaced").alias("metric", "n"))

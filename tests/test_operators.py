@@ -170,3 +170,15 @@ def test_buckets_follow_a_table_up_to_the_limit(spark):
     assert [tables.buckets_for(size, 100_000) for size in (0, 1, gb // 8, gb, gb + 1, 9 * gb)] == [1, 1, 1, 8, 16, 128]
     assert tables.buckets_for(100_000 * gb, 100_000) == 65_536
     assert tables.bucket_count(spark.range(10)) == 1
+
+
+def test_a_bucketed_snapshot_has_one_file_per_bucket(spark):
+    from pagetide.operators import tables
+    from pagetide.workspace import new_folder
+
+    tables.ensure_namespace(spark, "layout")
+    rows = spark.range(0, 1000, 1, 16).selectExpr("id", "id % 7 AS n")
+    tables.replace_bucketed(spark, "layout.numbers", rows, new_folder(spark, "numbers"), "id", 4)
+    stored = spark.table("layout.numbers")
+    assert len(stored.inputFiles()) == 4
+    assert sorted(map(tuple, stored.collect())) == [(i, i % 7) for i in range(1000)]
