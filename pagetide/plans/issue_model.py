@@ -90,7 +90,7 @@ class IssueModel:
         rows = self.job.written("model_rows", summarize(part(ISSUES, "id"), part(LABELS, "_root_id"), part(COMMENTS, "_issues_id")))
         model = self.table()
         before = model.join(merge.key_side(issues, None, few), "id", "left_semi")
-        self.job.commit(MODEL, merge.upsert(model, rows, ["id"], broadcast=few))
+        self.job.merge(MODEL, rows)
         return Refreshed(before, rows)
 
 

@@ -10,10 +10,11 @@ cursor, one per id), then, in this order:
    ``issue_comments``, each tagged with its parent's id;
 3. appends the raised cursors to the cursor log - the commit of the run.
 
-Every table write is a new snapshot plus a catalog swap, and every merge is
-idempotent (merging a batch twice equals merging it once), so a run stopped
-anywhere is simply redone: runs whose cursor is not yet saved are
-unfinished, and their batch is rebuilt from the cursors saved before them.
+Every merge writes its own rows and then swaps the catalog entry, so a run
+costs what it brings, however large the tables are.  Merges are idempotent
+(merging a batch twice equals merging it once), so a run stopped anywhere is
+simply redone: runs whose cursor is not yet saved are unfinished, and their
+batch is rebuilt from the cursors saved before them.
 Landed pages are parsed and the batches of all pending runs written once,
 before the first merge, which cuts their lineage and keeps a lost executor
 from recomputing the parse; each run then merges its own part.
@@ -24,13 +25,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.timestamps import format_iso_compact, utc_literal
-from pagetide.operators import merge
-from pagetide.operators.tables import bucket_count, ensure_namespace, point, replace_bucketed, write_snapshot
+from pagetide.operators.keyed_table import KeyedTable
+from pagetide.operators.tables import ensure_namespace
 from pagetide.plans import batches, cursors
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import join, new_folder
@@ -47,8 +49,8 @@ LOADED_PAGES = "_loaded_pages"
 
 STAGES = ("issues", "comments", "cursor")
 
-# The key each destination table is bucketed by (merges join on it).
-BUCKET_KEYS = {ISSUES: "id", LABELS: "_root_id", COMMENTS: "id"}
+# The key by which merges replace rows, where it is not ``id``.
+MERGE_KEYS = {LABELS: "_root_id"}
 
 
 class Stopped(RuntimeError):
@@ -77,6 +79,7 @@ class RunResult:
     after: dict[str, DataFrame] = field(default_factory=dict)
     batch: DataFrame | None = None
     last: DataFrame | None = None
+    sizes: dict[str, int] = field(default_factory=dict)
     child_batch: DataFrame | None = None
     load_id: str = ""
 
@@ -94,16 +97,13 @@ class ScheduledLoad:
         landing_folder: str,
         dataset: str | None = None,
         folder: str | None = None,
-        buckets: int | None = None,
     ):
         self.spark = spark
         self.landing = landing_folder
         self.dataset = dataset or f"forge_{uuid.uuid4().hex[:10]}"
         self.folder = folder or new_folder(spark, self.dataset)
         self.start = cursors.default_start()
-        self.buckets = buckets
-        self._bucket_counts: dict[str, int] = {}
-        self._versions: dict[str, str] = {}
+        self._sizes: dict[str, int] = {}
         self._quarantine_view = False
 
     # -- catalog ----------------------------------------------------------
@@ -113,21 +113,19 @@ class ScheduledLoad:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.table_name(name))
 
+    def keyed(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_name(name), join(self.folder, name), MERGE_KEYS.get(name, "id"))
+
     def commit(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new snapshot of a table and swap the catalog entry to it.
+        """Write a table whole and swap the catalog entry to it."""
+        self._sizes.pop(name, None)
+        self.keyed(name).replace(df)
+        return self.table(name)
 
-        Keyed tables are bucketed by their key, so the next merge reads the
-        stored rows in place and shuffles only the batch.
-        """
-        key = BUCKET_KEYS.get(name)
-        if key is not None:
-            self._versions[name] = replace_bucketed(
-                self.spark, self.table_name(name), df, join(self.folder, name), key, self.bucket_count(name),
-                previous=self._versions.get(name),
-            )
-            return self.table(name)
-        path = write_snapshot(df, join(self.folder, name))
-        point(self.spark, self.table_name(name), path)
+    def merge(self, name: str, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        """Merge rows into a table by its key."""
+        self._sizes.pop(name, None)
+        self.keyed(name).merge(rows, replaced)
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -137,29 +135,18 @@ class ScheduledLoad:
         columns = ", ".join(f"`{c}`" for c in rows.columns)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS SELECT {columns} FROM parquet.`{folder}`")
 
-    def written(self, name: str, df: DataFrame) -> DataFrame:
-        """Write an intermediate table once and read it back."""
+    def written(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write an intermediate table once and read it back; ``by`` is a column that later reads choose rows by."""
         path = join(self.folder, f"_{name}", uuid.uuid4().hex)
-        df.write.parquet(path)
+        df.write.partitionBy(*([by] if by else [])).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def bucket_count(self, name: str) -> int:
-        """Buckets of a keyed table: given, or sized from the stored table (one per ~128 MB).
-
-        Fixed for the job's lifetime so that consecutive snapshots share their layout.
-        """
-        if self.buckets:
-            return self.buckets
-        if name not in self._bucket_counts:
-            self._bucket_counts[name] = bucket_count(self.table(name))
-        return self._bucket_counts[name]
-
     def initialize(self) -> None:
         """Create the dataset over the stored tables the first time."""
         ensure_namespace(self.spark, self.dataset)
         for name, source in ((ISSUES, "issue_store"), (LABELS, "issue_label_store"), (COMMENTS, "comment_store")):
             if not self.spark.catalog.tableExists(self.table_name(name)):
-                point(self.spark, self.table_name(name), tables.table_path(self.landing, source))
+                self.keyed(name).open(tables.table_path(self.landing, source))
         if self.spark.catalog.tableExists(self.table_name(CURSOR_LOG)):
             return
         # An empty log needs no files: a view over no rows, replaced at the first save.
@@ -239,7 +226,7 @@ class ScheduledLoad:
         responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
         run_cursor = batches.run_cursors(staged, responses, self.cursor_log(before), runs, self.start)
         run_cursor = self.written("run_cursors", run_cursor)
-        return self.written("batches", batches.run_batches(staged, run_cursor)), run_cursor
+        return self.written("batches", batches.run_batches(staged, run_cursor), "run_id"), run_cursor
 
     def prepare(self, runs: list[int], before: int | None = None) -> Prepared:
         """Parse the landed pages of consecutive pending runs once, for any way of merging them."""
@@ -247,7 +234,7 @@ class ScheduledLoad:
         pages = self.written("pages", self.landed_pages().where(F.col("run_id").isin(runs)))
         self.quarantine_pages(runs)
         batch, run_cursor = self.batches(runs, before)
-        return Prepared(batch, run_cursor, self.written("comments", self.child_batch(runs, batch)), pages)
+        return Prepared(batch, run_cursor, self.written("comments", self.child_batch(runs, batch), "run_id"), pages)
 
     def newer(self, records: DataFrame, name: str) -> DataFrame:
         """Records that the stored table lacks or holds in an older version."""
@@ -308,30 +295,18 @@ class ScheduledLoad:
             child = self.written("last_comments", batches.last_batch_record(child))
         result.batch = batch
         result.last = last
-        n_last = last.count()
-        broadcast = n_last <= merge.BROADCAST_KEY_LIMIT
-
-        result.before[ISSUES] = self.table(ISSUES)
-        result.before[LABELS] = self.table(LABELS)
-        issues = merge.upsert(result.before[ISSUES], records.issue_table_row(last, load_id), ["id"], broadcast=broadcast)
-        result.after[ISSUES] = self.commit(ISSUES, issues)
-        labels = merge.replace_children(
-            result.before[LABELS],
-            records.label_rows(last, load_id),
-            last.select(F.col("id").alias("_root_id")),
-            broadcast=broadcast,
-        )
-        result.after[LABELS] = self.commit(LABELS, labels)
+        result.child_batch = child
+        for name in (ISSUES, LABELS, COMMENTS):
+            result.before[name] = self.table(name)
+            result.sizes[name] = self._sizes[name] if name in self._sizes else result.before[name].count()
+
+        result.after[ISSUES] = self.merge(ISSUES, records.issue_table_row(last, load_id))
+        roots = last.select(F.col("id").alias("_root_id"))
+        result.after[LABELS] = self.merge(LABELS, records.label_rows(last, load_id), roots)
         if stop_after == "issues":
             raise Stopped(f"stopped after the issue merge of run {runs[-1]}")
 
-        result.before[COMMENTS] = self.table(COMMENTS)
-        result.child_batch = child
-        comments = merge.upsert(
-            result.before[COMMENTS], records.comment_table_row(child, load_id), ["id"],
-            broadcast=child.count() <= merge.BROADCAST_KEY_LIMIT,
-        )
-        result.after[COMMENTS] = self.commit(COMMENTS, comments)
+        result.after[COMMENTS] = self.merge(COMMENTS, records.comment_table_row(child, load_id))
         if stop_after == "comments":
             raise Stopped(f"stopped after the comment merge of run {runs[-1]}")
 
@@ -360,7 +335,9 @@ class ScheduledLoad:
             F.lit(runs[-1]).cast("bigint").alias("last_run"),
             "*",
         )
-        self.append(LOADS, report.repartition(1))
+        counted = report.collect()  # one row per table
+        self._sizes = {row.table_name: row.rows for row in counted}
+        self.append(LOADS, self.spark.createDataFrame(counted, report.schema).coalesce(1))
 
     def save_cursors(self, runs: list[int], batch: DataFrame, run_cursor: DataFrame) -> None:
         """Append each run's raised cursor per repository (the commit of the runs)."""
@@ -469,49 +446,30 @@ def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_report(result: RunResult) -> DataFrame:
     """rows / inserted / replaced / removed per dataset table for one run.
 
-    Each figure is one small aggregate; they are unioned in long form and
-    folded into one row per table.
+    Per table, the load's keys meet the stored rows that it replaced; all figures follow
+    from these and the table's size before, so no table is counted anew.
     """
-    label_keys = ["_root_id", "_idx"]
-
-    def split(new_keys: DataFrame, old_keys: DataFrame, keys: list[str], table: str) -> DataFrame:
-        # Only stored keys that the load holds too are made distinct.
-        held = old_keys.join(new_keys, keys, "left_semi").distinct()
-        flagged = new_keys.join(held.withColumn("_old", F.lit(True)), keys, "left")
-        return flagged.agg(
-            F.count_if(F.col("_old").isNull()).alias("inserted"), F.count_if(F.col("_old")).alias("replaced")
-        ).select(F.lit(table).alias("table_name"), F.stack(F.lit(2), F.lit("inserted"), "inserted", F.lit("replaced"), "replaced").alias("metric", "n"))
-
-    def size(df: DataFrame, table: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(table).alias("table_name"), F.lit("rows").alias("metric"), "n"
-        )
 
-    batch_ids = result.last.select("id")
-    new_labels = records.label_rows(result.last, "").select(*label_keys)
-    removed = (
-        result.before[LABELS].join(batch_ids.withColumnRenamed("id", "_root_id"), "_root_id", "left_semi")
-        .join(new_labels, label_keys, "left_anti")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit(LABELS).alias("table_name"), F.lit("removed").alias("metric"), "n")
-    )
+    def changes(table: str, new: DataFrame, keys: list[str], roots: DataFrame) -> DataFrame:
+        held = result.before[table].select(*keys).join(roots, keys[0], "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_held"))
+        both = new.select(*keys, F.lit(True).alias("_new")).join(held, keys, "full_outer")
+        is_new, was_held = F.col("_new").isNotNull(), F.col("_held").isNotNull()
+        lost = F.coalesce(F.sum("_held"), F.lit(0))
+        return both.agg(
+            (F.lit(result.sizes[table]) + F.count("_new") - lost).cast("bigint").alias("rows"),
+            F.count_if(is_new & ~was_held).alias("inserted"),
+            F.count_if(is_new & was_held).alias("replaced"),
+            F.coalesce(F.sum(F.when(~is_new, F.col("_held"))), F.lit(0)).alias("removed"),
+        ).select(F.lit(table).alias("table_name"), "*")
+
+    issues, comments = result.last.select("id"), result.child_batch.select("id")
+    labels = records.label_rows(result.last, "")
     parts = [
-        size(result.after[ISSUES], ISSUES),
-        split(batch_ids, result.before[ISSUES].select("id"), ["id"], ISSUES),
-        size(result.after[LABELS], LABELS),
-        split(new_labels, result.before[LABELS].select(*label_keys), label_keys, LABELS),
-        removed,
-        size(result.after[COMMENTS], COMMENTS),
-        split(result.child_batch.select("id"), result.before[COMMENTS].select("id"), ["id"], COMMENTS),
+        changes(ISSUES, issues, ["id"], issues),
+        changes(LABELS, labels, ["_root_id", "_idx"], issues.withColumnRenamed("id", "_root_id")),
+        changes(COMMENTS, comments, ["id"], comments),
     ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-
-    def metric(name: str):
-        return F.coalesce(F.sum(F.when(F.col("metric") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name)
-
-    return long.groupBy("table_name").agg(metric("rows"), metric("inserted"), metric("replaced"), metric("removed"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def catch_up_equivalence(spark: SparkSession, folder: str) -> DataFrame:
