@@ -8,6 +8,9 @@ the view is its commit: readers see the table before or after the merge, never a
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from pagetide.workspace import join
 
 MERGES_KEPT = 32
 
-# View properties that name the stored rows and the merges since, for a job that goes on with the table.
-STORED, MERGES = "pagetide.stored", "pagetide.merges"
+# View properties for a job that goes on with the table: the path of its stored rows,
+# the table that collects the merges since, and the numbers of those that count.
+STORED, LOG, MERGES = "pagetide.stored", "pagetide.log", "pagetide.merges"
 
 
 class KeyedTable:
@@ -27,8 +31,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, name: str, folder: str, key: str):
         self.spark = spark
         self.name = name
-        self.folder = join(folder, "merges")
-        self.snapshots = folder
+        self.folder = folder
         self.key = key
 
     def rows(self) -> DataFrame:
@@ -38,11 +41,11 @@ class KeyedTable:
         """Let the table hold the rows of the Parquet files in ``path``."""
         if "`" in path:
             raise ValueError(f"unsupported character in table path: {path}")
-        self._publish(path, [], self.spark.read.parquet(path).columns)
+        self._publish(path, "", [], self.spark.read.parquet(path).columns)
 
     def replace(self, df: DataFrame) -> None:
         """Write the table whole."""
-        self.open(write_snapshot(df, self.snapshots))
+        self.open(write_snapshot(df, self.folder))
 
     def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows`` whole, insert new keys, keep the rest.
@@ -54,22 +57,36 @@ class KeyedTable:
         if widened.dtypes != current.dtypes:
             self.replace(widened)
         state = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {quote(self.name)}").collect()}
-        merges = [m for m in state[MERGES].split(",") if m]
-        number = F.lit(len(merges)).alias("_merge")
+        merges = [int(m) for m in state[MERGES].split(",") if m]
+        log = state[LOG] or self._new_log(new)
+        # A merge that died halfway left rows under a number that is never listed or used again.
+        merges.append(max([time.time_ns(), *[m + 1 for m in merges]]))
+        number = F.lit(merges[-1]).cast("bigint").alias("_merge")
         written = new.select("*", number, F.lit(True).alias("_row"))
         if replaced is not None:
             emptied = replaced.select(self.key, number, F.lit(False).alias("_row"))
             written = written.unionByName(emptied, allowMissingColumns=True)
-        merges.append(write_snapshot(written, self.folder).rsplit("/", 1)[1])
-        self._publish(state[STORED], merges, new.columns)
+        written.write.insertInto(log)
+        self._publish(state[STORED], log, merges, new.columns)
         if len(merges) >= MERGES_KEPT:
             self.replace(self.rows())
 
-    def _publish(self, stored: str, merges: list[str], columns: list[str]) -> None:
+    def _new_log(self, rows: DataFrame) -> str:
+        """An empty table for merges; its declared columns spare every read a look into the files."""
+        log = f"{self.name}__merges_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f"{quote_column(f.name)} {f.dataType.simpleString()}" for f in rows.schema)
+        self.spark.sql(
+            f"CREATE TABLE {quote(log)} ({columns}, _merge bigint, _row boolean) USING parquet "
+            f"OPTIONS (compression 'zstd') LOCATION '{join(self.folder, 'm-' + uuid.uuid4().hex[:16])}'"
+        )
+        return log
+
+    def _publish(self, stored: str, log: str, merges: list[int], columns: list[str]) -> None:
         names, key = ", ".join(quote_column(c) for c in columns), quote_column(self.key)
+        numbers = ",".join(map(str, merges))
         query = f"SELECT {names} FROM parquet.`{stored}`"
         if merges:
-            merged = f"parquet.`{join(self.folder, '{' + ','.join(merges) + '}')}`"
+            merged = f"(SELECT * FROM {quote(log)} WHERE _merge IN ({numbers}))"
             last = f"(SELECT {key} AS _key, max(_merge) AS _last FROM {merged} GROUP BY {key})"
             query += (
                 f" LEFT ANTI JOIN {last} ON {key} = _key"
@@ -77,7 +94,7 @@ class KeyedTable:
             )
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {quote(self.name)} "
-            f"TBLPROPERTIES ('{STORED}' = '{stored}', '{MERGES}' = '{','.join(merges)}') AS {query}"
+            f"TBLPROPERTIES ('{STORED}' = '{stored}', '{LOG}' = '{log}', '{MERGES}' = '{numbers}') AS {query}"
         )
 
 

@@ -76,7 +76,6 @@ class Prepared:
 class RunResult:
     run_id: int
     before: dict[str, DataFrame] = field(default_factory=dict)
-    after: dict[str, DataFrame] = field(default_factory=dict)
     batch: DataFrame | None = None
     last: DataFrame | None = None
     sizes: dict[str, int] = field(default_factory=dict)
@@ -122,11 +121,10 @@ class ScheduledLoad:
         self.keyed(name).replace(df)
         return self.table(name)
 
-    def merge(self, name: str, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+    def merge(self, name: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Merge rows into a table by its key."""
         self._sizes.pop(name, None)
         self.keyed(name).merge(rows, replaced)
-        return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a log table.  Those in a single partition become visible all at once."""
@@ -300,13 +298,13 @@ class ScheduledLoad:
             result.before[name] = self.table(name)
             result.sizes[name] = self._sizes[name] if name in self._sizes else result.before[name].count()
 
-        result.after[ISSUES] = self.merge(ISSUES, records.issue_table_row(last, load_id))
+        self.merge(ISSUES, records.issue_table_row(last, load_id))
         roots = last.select(F.col("id").alias("_root_id"))
-        result.after[LABELS] = self.merge(LABELS, records.label_rows(last, load_id), roots)
+        self.merge(LABELS, records.label_rows(last, load_id), roots)
         if stop_after == "issues":
             raise Stopped(f"stopped after the issue merge of run {runs[-1]}")
 
-        result.after[COMMENTS] = self.merge(COMMENTS, records.comment_table_row(child, load_id))
+        self.merge(COMMENTS, records.comment_table_row(child, load_id))
         if stop_after == "comments":
             raise Stopped(f"stopped after the comment merge of run {runs[-1]}")
 

@@ -28,7 +28,7 @@ def test_the_last_merge_of_a_key_replaces_all_its_rows(spark, table, monkeypatch
     before = table.rows()
     table.merge(spark.createDataFrame([(1, "x"), (4, "y")], "root int, name string"))
     # Another object goes on with the same table; key 2 loses its rows and gets none.
-    again = keyed_table.KeyedTable(spark, table.name, table.snapshots, "root")
+    again = keyed_table.KeyedTable(spark, table.name, table.folder, "root")
     roots = spark.createDataFrame([(2,), (4,)], "root int")
     for _ in range(3):
         again.merge(spark.createDataFrame([(4, "z"), (4, "w")], "root int, name string"), roots)
