@@ -9,9 +9,8 @@ then later ``fetched_at``, greater ``response_id``, greater ``pos``).  That
 rule is a maximum, so merging is commutative and idempotent: the result
 does not depend on arrival order or micro-batch boundaries, a late page
 never regresses a row, and a micro-batch replayed after a restart changes
-nothing.  Progress lives in the stream checkpoint; the table is a snapshot
-(bucketed by key) plus a catalog swap per micro-batch, and a micro-batch
-only re-decides the keys it carries.
+nothing.  Progress lives in the stream checkpoint; a micro-batch
+only re-decides the keys it carries, and writes only the rows of these.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators.merge import BROADCAST_KEY_LIMIT, key_side, latest_per_key
-from pagetide.operators.tables import bucket_count, ensure_namespace, replace_bucketed
+from pagetide.operators.keyed_table import KeyedTable
+from pagetide.operators.merge import latest_per_key
+from pagetide.operators.tables import ensure_namespace, write_snapshot
 from pagetide.sources import landing, records
 from pagetide.workspace import join
 
@@ -44,19 +44,14 @@ def with_meta(stored: DataFrame) -> DataFrame:
     )
 
 
-def newest_wins(current: DataFrame, incoming: DataFrame, key: str = "id", broadcast: bool | None = None) -> DataFrame:
-    """Merge by keeping, per key, the greatest version under :data:`WIN_ORDER`.
+def newest_versions(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
+    """The winner under :data:`WIN_ORDER` of each key present in ``incoming``.
 
-    Only keys present in ``incoming`` are contested: the stored rows of
-    those keys meet the incoming versions in a one-per-key reduction, every
-    other stored row passes through untouched (no shuffle of the table).
+    The stored rows of those keys meet the incoming versions in a one-per-key reduction.
     """
     incoming = incoming.select(*current.columns)
-    keys = key_side(incoming.select(key).distinct(), None, broadcast)
-    untouched = current.join(keys, key, "left_anti")
-    contested = current.join(keys, key, "left_semi").unionByName(incoming)
-    winners = latest_per_key(contested, [key], WIN_ORDER).select(*current.columns)
-    return untouched.unionByName(winners)
+    contested = current.join(incoming.select(key).distinct(), key, "left_semi").unionByName(incoming)
+    return latest_per_key(contested, [key], WIN_ORDER).select(*current.columns)
 
 
 def table_of(folder: str, name: str) -> str:
@@ -80,18 +75,12 @@ class StreamingUpsert:
         self.folder = folder
         self.prepare = prepare
         self.landing_table = landing_table
-        self.version: str | None = None
+        self.keyed = KeyedTable(spark, table, join(folder, "table"), "id")
 
     def initialize(self, stored: DataFrame) -> None:
         ensure_namespace(self.spark, self.table.rsplit(".", 1)[0])
         if not self.spark.catalog.tableExists(self.table):
-            self.commit(with_meta(stored), bucket_count(stored))
-
-    def commit(self, df: DataFrame, buckets: int) -> None:
-        """New snapshot bucketed by key, so the next micro-batch reads it in place."""
-        self.version = replace_bucketed(
-            self.spark, self.table, df, join(self.folder, "table"), "id", buckets, previous=self.version
-        )
+            self.keyed.replace(with_meta(stored))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Copies of a response need no removal here: they yield identical
@@ -99,9 +88,7 @@ class StreamingUpsert:
         quarantine = landing.quarantine(batch, self.landing_table)
         quarantine.write.mode("overwrite").parquet(join(self.folder, "_quarantine", f"batch={batch_id}"))
         incoming = self.prepare(batch).withColumn("_src", F.lit(1)).persist()
-        small = incoming.count() <= BROADCAST_KEY_LIMIT
-        current = self.spark.table(self.table)
-        self.commit(newest_wins(current, incoming, broadcast=small), bucket_count(current))
+        self.keyed.merge(newest_versions(self.keyed.rows(), incoming))
         incoming.unpersist()
 
     def run(self, source_folder: str, schema: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
@@ -178,6 +165,8 @@ def stream_comments(
 ) -> DataFrame:
     """Upsert the comments table from landed comment pages; the table after all landed files."""
     table = table_of(folder, "issue_comments")
+    # Written once, else every micro-batch would derive the parents from their pages again.
+    parents = spark.read.parquet(write_snapshot(parents, join(folder, "_parents")))
     job = StreamingUpsert(spark, table, folder, comment_candidates(parents), landing.COMMENT_RESPONSES)
     job.initialize(stored.select(*COMMENT_COLUMNS))
     job.run(source_folder, COMMENT_RESPONSE_SCHEMA, join(folder, "_checkpoint"), files_per_trigger)
