@@ -17,11 +17,15 @@ simply redone: runs whose cursor is not yet saved are unfinished, and their
 batch is rebuilt from the cursors saved before them.
 Landed pages are parsed and the batches of all pending runs written once,
 before the first merge, which cuts their lineage and keeps a lost executor
-from recomputing the parse; each run then merges its own part.
+from recomputing the parse; each run then merges its own part.  A job that is started
+again takes over what was written for the runs still pending, if no page has landed for
+them since and their saved cursors are the ones it was made from.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -29,8 +33,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagetide.functions.timestamps import format_iso_compact, utc_literal
+from pagetide.operators import merge
 from pagetide.operators.keyed_table import KeyedTable
 from pagetide.operators.tables import ensure_namespace
 from pagetide.plans import batches, cursors
@@ -46,6 +52,7 @@ QUARANTINE = "_quarantine"
 PAGE_QUARANTINE = "_quarantine_pages"
 LOADS = "_loads"
 LOADED_PAGES = "_loaded_pages"
+PREPARED = "_prepared"
 
 STAGES = ("issues", "comments", "cursor")
 
@@ -133,9 +140,9 @@ class ScheduledLoad:
         columns = ", ".join(f"`{c}`" for c in rows.columns)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS SELECT {columns} FROM parquet.`{folder}`")
 
-    def written(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+    def written(self, name: str, df: DataFrame, by: str | None = None, folder: str | None = None) -> DataFrame:
         """Write an intermediate table once and read it back; ``by`` is a column that later reads choose rows by."""
-        path = join(self.folder, f"_{name}", uuid.uuid4().hex)
+        path = join(folder, name) if folder else join(self.folder, f"_{name}", uuid.uuid4().hex)
         df.write.partitionBy(*([by] if by else [])).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -199,7 +206,7 @@ class ScheduledLoad:
         listed by the ``_quarantine`` view) and the input of their batches.
         """
         responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
-        objs = records.once_per_position(records.issue_objects(responses))
+        objs = records.issue_objects(landing.once(responses))
         reason = F.when(F.col("id").isNull(), "null_id").when(F.col("updated_at").isNull(), "bad_cursor")
         path = join(self.folder, "_staged", f"runs={runs[0]}-{runs[-1]}-{uuid.uuid4().hex[:8]}")
         objs.withColumn("reject_reason", reason).write.parquet(path)
@@ -212,7 +219,7 @@ class ScheduledLoad:
             self._quarantine_view = True
         return self.spark.read.parquet(path)
 
-    def batches(self, runs: list[int], before: int | None = None) -> tuple[DataFrame, DataFrame]:
+    def batches(self, runs: list[int], before: int | None = None, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
         """(per-run batches, per-run start cursors) of consecutive pending runs.
 
         The first run starts from the saved cursors; each later run from the
@@ -223,16 +230,34 @@ class ScheduledLoad:
         staged = self.stage(runs).where(F.col("reject_reason").isNull()).drop("reject_reason", "elem")
         responses = tables.read(self.spark, self.landing, landing.ISSUE_RESPONSES).where(F.col("run_id").isin(runs))
         run_cursor = batches.run_cursors(staged, responses, self.cursor_log(before), runs, self.start)
-        run_cursor = self.written("run_cursors", run_cursor)
-        return self.written("batches", batches.run_batches(staged, run_cursor), "run_id"), run_cursor
+        run_cursor = self.written("run_cursor", run_cursor, folder=folder)
+        return self.written("batch", batches.run_batches(staged, run_cursor), "run_id", folder), run_cursor
 
-    def prepare(self, runs: list[int], before: int | None = None) -> Prepared:
-        """Parse the landed pages of consecutive pending runs once, for any way of merging them."""
+    def prepare(self, runs: list[int], before: int | None = None, keep: bool = False) -> Prepared:
+        """Parse the landed pages of consecutive pending runs once, for any way of merging them.
+
+        ``keep`` notes where the result is, for a job that is started again.
+        """
+        folder = join(self.folder, "_pending", uuid.uuid4().hex)
         # Listed before they are read: a page that lands in between counts as late and is read again.
-        pages = self.written("pages", self.landed_pages().where(F.col("run_id").isin(runs)))
+        pages = self.written("pages", self.landed_pages().where(F.col("run_id").isin(runs)), folder=folder)
         self.quarantine_pages(runs)
-        batch, run_cursor = self.batches(runs, before)
-        return Prepared(batch, run_cursor, self.written("comments", self.child_batch(runs, batch), "run_id"), pages)
+        batch, run_cursor = self.batches(runs, before, folder)
+        comments = self.written("comments", self.child_batch(runs, batch), "run_id", folder)
+        parts = {"batch": batch, "run_cursor": run_cursor, "comments": comments, "pages": pages}
+        schemas = json.dumps({name: part.schema.jsonValue() for name, part in parts.items()})
+        if keep:
+            row = [(time.time_ns(), folder, schemas)]
+            self.append(PREPARED, self.spark.createDataFrame(row, "prepared bigint, folder string, schemas string").coalesce(1))
+        return self.prepared(folder, schemas)
+
+    def prepared(self, folder: str, schemas: str) -> Prepared:
+        """What :meth:`prepare` wrote to a folder."""
+        parts = {
+            name: self.spark.read.schema(T.StructType.fromJson(schema)).parquet(join(folder, name))
+            for name, schema in json.loads(schemas).items()
+        }
+        return Prepared(**parts | {"comments": records.accepted(parts["comments"])})
 
     def newer(self, records: DataFrame, name: str) -> DataFrame:
         """Records that the stored table lacks or holds in an older version."""
@@ -240,19 +265,37 @@ class ScheduledLoad:
         held = (F.col("id") == F.col("_id")) & (F.col("_at") >= F.col("updated_at"))
         return records.join(stored, held, "left_anti")
 
+    def pending(self, runs: list[int]) -> Prepared:
+        """What pending runs merge one by one, prepared once even if the job stops in between."""
+        saved = self.spark.catalog.tableExists(self.table_name(PREPARED))
+        last = self.table(PREPARED).orderBy(F.desc("prepared")).first() if saved else None
+        if last:
+            earlier = self.prepared(last.folder, last.schemas).only(runs)
+            if self.still_valid(earlier, runs):
+                return earlier
+        return self.prepare(runs, keep=True)
+
+    def still_valid(self, earlier: Prepared, runs: list[int]) -> bool:
+        """Whether preparing the runs now would give the same."""
+        landed = self.landed_pages().where(F.col("run_id").isin(runs))
+        if not landed.join(earlier.pages, ["resource", "response_id"], "left_anti").isEmpty():
+            return False
+        start = F.coalesce("cursor", utc_literal(self.start))
+        first = earlier.run_cursor.where(F.col("run_id") == runs[0]).join(self.saved_cursors(), "repo_id", "left")
+        return first.where(~F.col("cursor_value").eqNullSafe(start)).isEmpty()
+
     def child_batch(self, runs: list[int], parents: DataFrame) -> DataFrame:
-        """Comments fetched in each run for that run's batch parents, one per (run, comment id)."""
+        """Comments fetched in each run for that run's batch parents, one per (run, comment id).
+
+        Those that a load must reject are included: none is newer than an accepted one of its id,
+        and a filter here would parse every comment again.
+        """
         responses = tables.read(self.spark, self.landing, landing.COMMENT_RESPONSES).where(F.col("run_id").isin(runs))
+        links = parents.select("run_id", "repo_id", F.col("number").alias("parent_number"), F.col("id").alias("_issues_id"))
+        # Pages of other issues are left out before they are parsed.
+        linked = responses.join(merge.key_side(links, merge.BROADCAST_KEY_LIMIT), ["run_id", "repo_id", "parent_number"])
         # Copies of a landed page repeat identical objects; one-per-id keeps one.
-        comments = records.accepted(records.comment_objects(responses))
-        linked = comments.join(
-            parents.select(
-                "run_id", "repo_id", F.col("number").alias("parent_number"), F.col("id").alias("_issues_id")
-            ),
-            ["run_id", "repo_id", "parent_number"],
-            "inner",
-        )
-        return batches.newest_per_id(linked, ["run_id", "id"])
+        return batches.newest_per_id(records.comment_objects(linked), ["run_id", "id"])
 
     def run(self, run_id: int, stop_after: str | None = None) -> RunResult:
         """Load one landed run."""
@@ -388,7 +431,7 @@ class ScheduledLoad:
         if not todo:
             return results
         if one_by_one:
-            prepared = self.prepare(todo)
+            prepared = self.pending(todo)
             return results + [self.load([r], stop[1] if stop and stop[0] == r else None, prepared) for r in todo]
         if stop and stop[0] in todo:
             before = [r for r in todo if r < stop[0]]
@@ -404,7 +447,7 @@ class ScheduledLoad:
         for late in self.late_runs(done):
             yield self.load_late(late)
         todo = [r for r in self.landed_runs() if r not in done]
-        prepared = self.prepare(todo) if todo else None
+        prepared = self.pending(todo) if todo else None
         for run in todo:
             yield self.load([run], prepared=prepared)
 
