@@ -1,7 +1,7 @@
 """A model of issues with their labels and discussion, kept current load by load, and its copy in storage.
 
 A load reports the records it merged.  They name the issues whose model rows can have changed:
-those merged, those whose comments were merged, and those that held these comments before.
+those merged, those with a new or changed comment, and those that held this comment before.
 Only these rows are computed again.  The copy has one folder per repository, and a load
 rewrites the folders in which a row differs afterwards.
 """
@@ -84,10 +84,12 @@ class IssueModel:
         issues = self.job.written("model_issues", affected(load))
         few = issues.count() <= merge.BROADCAST_KEY_LIMIT
 
-        def part(name: str, key: str) -> DataFrame:
-            return self.job.table(name).join(merge.key_side(issues.withColumnRenamed("id", key), None, few), key, "left_semi")
+        def part(table: DataFrame, key: str) -> DataFrame:
+            return table.join(merge.key_side(issues.withColumnRenamed("id", key), None, few), key, "left_semi")
 
-        rows = self.job.written("model_rows", summarize(part(ISSUES, "id"), part(LABELS, "_root_id"), part(COMMENTS, "_issues_id")))
+        rows = self.job.written("model_rows", summarize(
+            part(self.job.table(ISSUES), "id"), part(self.job.table(LABELS), "_root_id"), part(self.job.discussion(), "_issues_id")
+        ))
         model = self.table()
         before = model.join(merge.key_side(issues, None, few), "id", "left_semi")
         self.job.merge(MODEL, rows)
@@ -96,9 +98,8 @@ class IssueModel:
 
 def affected(load: RunResult) -> DataFrame:
     """Ids of the issues whose model row a load can have changed."""
-    merged = load.child_batch
-    moved = load.before[COMMENTS].join(merged.select("id"), "id", "left_semi")
-    ids = [load.last.select("id"), merged.select("_issues_id"), moved.select("_issues_id")]
+    changed = load.arrived.where("changed")
+    ids = [load.last.select("id"), changed.select("_issues_id"), changed.select("held_by")]
     return reduce(DataFrame.union, ids).distinct()
 
 

@@ -11,7 +11,8 @@ cursor, one per id), then, in this order:
 3. appends the raised cursors to the cursor log - the commit of the run.
 
 Every merge writes its own rows and then swaps the catalog entry, so a run
-costs what it brings, however large the tables are.  Merges are idempotent
+costs what it brings, however large the tables are.  What a run's comments replace is found in
+a narrow table of comments, so that the comments themselves aren't read.  Merges are idempotent
 (merging a batch twice equals merging it once), so a run stopped anywhere is
 simply redone: runs whose cursor is not yet saved are unfinished, and their
 batch is rebuilt from the cursors saved before them.
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +54,10 @@ PAGE_QUARANTINE = "_quarantine_pages"
 LOADS = "_loads"
 LOADED_PAGES = "_loaded_pages"
 PREPARED = "_prepared"
+DISCUSSION = "_discussion"
+
+# What the discussion table keeps of each comment.
+DISCUSSION_COLUMNS = ["id", "_issues_id", "user__id", "created_at"]
 
 STAGES = ("issues", "comments", "cursor")
 
@@ -87,6 +92,7 @@ class RunResult:
     last: DataFrame | None = None
     sizes: dict[str, int] = field(default_factory=dict)
     child_batch: DataFrame | None = None
+    arrived: DataFrame | None = None
     load_id: str = ""
 
 
@@ -162,6 +168,29 @@ class ScheduledLoad:
             "CAST(NULL AS TIMESTAMP) AS saved_at, CAST(NULL AS BIGINT) AS run_id WHERE false"
         )
 
+    def discussion(self) -> DataFrame:
+        """Which issue each stored comment belongs to, by whom and when; ``copies`` counts the rows of its id.
+
+        Merges add only comments that are new or differ here, so it is read far faster than the comments.
+        """
+        if not self.spark.catalog.tableExists(self.table_name(DISCUSSION)):
+            copies = F.count(F.lit(1)).over(Window.partitionBy("id"))
+            self.commit(DISCUSSION, self.table(COMMENTS).select(*DISCUSSION_COLUMNS, copies.alias("copies")))
+        return self.table(DISCUSSION)
+
+    def arrive(self, comments: DataFrame) -> DataFrame:
+        """A load's comments against the stored ones that they replace.
+
+        ``held`` tells whether there is one, ``held_by`` its issue, and ``changed`` whether the
+        discussion changes.  A comment that is stored several times comes as often.
+        """
+        stored = self.discussion().select("id", *[F.col(c).alias(f"_{c}") for c in DISCUSSION_COLUMNS[1:]], "copies")
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DISCUSSION_COLUMNS[1:]], F.col("copies") == 1)
+        return self.written("arrived", comments.select(*DISCUSSION_COLUMNS).join(stored, "id", "left").select(
+            *DISCUSSION_COLUMNS, F.col("copies").isNotNull().alias("held"), F.col("__issues_id").alias("held_by"),
+            (~F.coalesce(same, F.lit(False))).alias("changed"),
+        ))
+
     # -- cursors ----------------------------------------------------------
     def cursor_log(self, before: int | None = None) -> DataFrame:
         """The given cursor log plus this job's saves (of runs before one): repo_id, last_value, saved_at."""
@@ -337,9 +366,11 @@ class ScheduledLoad:
         result.batch = batch
         result.last = last
         result.child_batch = child
+        result.arrived = self.arrive(child)
         for name in (ISSUES, LABELS, COMMENTS):
             result.before[name] = self.table(name)
-            result.sizes[name] = self._sizes[name] if name in self._sizes else result.before[name].count()
+            counted = self.discussion() if name == COMMENTS else result.before[name]
+            result.sizes[name] = self._sizes[name] if name in self._sizes else counted.count()
 
         self.merge(ISSUES, records.issue_table_row(last, load_id))
         roots = last.select(F.col("id").alias("_root_id"))
@@ -350,6 +381,8 @@ class ScheduledLoad:
         self.merge(COMMENTS, records.comment_table_row(child, load_id))
         if stop_after == "comments":
             raise Stopped(f"stopped after the comment merge of run {runs[-1]}")
+        changed = result.arrived.where("changed").select(*DISCUSSION_COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+        self.merge(DISCUSSION, changed.dropDuplicates(["id"]))
 
         self.save_report(runs, result)
         self.append(LOADED_PAGES, todo.pages)
@@ -491,24 +524,29 @@ def dataset_report(result: RunResult) -> DataFrame:
     from these and the table's size before, so no table is counted anew.
     """
 
-    def changes(table: str, new: DataFrame, keys: list[str], roots: DataFrame) -> DataFrame:
-        held = result.before[table].select(*keys).join(roots, keys[0], "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_held"))
-        both = new.select(*keys, F.lit(True).alias("_new")).join(held, keys, "full_outer")
-        is_new, was_held = F.col("_new").isNotNull(), F.col("_held").isNotNull()
+    def changes(table: str, both: DataFrame) -> DataFrame:
+        is_new, was_held = F.col("_new").isNotNull(), F.col("_held") > 0
         lost = F.coalesce(F.sum("_held"), F.lit(0))
         return both.agg(
             (F.lit(result.sizes[table]) + F.count("_new") - lost).cast("bigint").alias("rows"),
-            F.count_if(is_new & ~was_held).alias("inserted"),
+            F.count_if(is_new & ~F.coalesce(was_held, F.lit(False))).alias("inserted"),
             F.count_if(is_new & was_held).alias("replaced"),
             F.coalesce(F.sum(F.when(~is_new, F.col("_held"))), F.lit(0)).alias("removed"),
         ).select(F.lit(table).alias("table_name"), "*")
 
-    issues, comments = result.last.select("id"), result.child_batch.select("id")
+    def met(table: str, new: DataFrame, keys: list[str], roots: DataFrame) -> DataFrame:
+        replaced = result.before[table].select(*keys).join(merge.key_side(roots, None, few), keys[0], "left_semi")
+        held = replaced.groupBy(*keys).agg(F.count(F.lit(1)).alias("_held"))
+        return new.select(*keys, F.lit(True).alias("_new")).join(held, keys, "full_outer")
+
+    issues = result.last.select("id")
+    few = issues.count() <= merge.BROADCAST_KEY_LIMIT
     labels = records.label_rows(result.last, "")
+    comments = result.arrived.groupBy("id").agg(F.lit(True).alias("_new"), F.count_if("held").alias("_held"))
     parts = [
-        changes(ISSUES, issues, ["id"], issues),
-        changes(LABELS, labels, ["_root_id", "_idx"], issues.withColumnRenamed("id", "_root_id")),
-        changes(COMMENTS, comments, ["id"], comments),
+        changes(ISSUES, met(ISSUES, issues, ["id"], issues)),
+        changes(LABELS, met(LABELS, labels, ["_root_id", "_idx"], issues.withColumnRenamed("id", "_root_id"))),
+        changes(COMMENTS, comments),
     ]
     return reduce(DataFrame.unionByName, parts)
 
