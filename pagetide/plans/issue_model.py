@@ -3,11 +3,14 @@
 A load reports the records it merged.  They name the issues whose model rows can have changed:
 those merged, those with a new or changed comment, and those that held this comment before.
 Only these rows are computed again.  The copy has one folder per repository, and a load
-rewrites the folders in which a row differs afterwards.
+rewrites the folders in which a row differs afterwards.  As this takes long where there are many
+repositories, it is done while the next load runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from pagetide.operators import merge
 from pagetide.operators.tables import read_glob, reconcile
 from pagetide.plans.scheduled import COMMENTS, ISSUES, LABELS, RunResult, ScheduledLoad
+from pagetide.session import beside
 from pagetide.workspace import join, new_folder
 
 MODEL = "issue_model"
@@ -37,10 +41,14 @@ def summarize(issues: DataFrame, labels: DataFrame, comments: DataFrame) -> Data
 
 @dataclass(frozen=True)
 class Refreshed:
-    """The model rows that a load could change, as they were and as they are."""
+    """The model rows that a load could change, as they were and as they are.
+
+    ``table`` is the whole model after the load, for work that later loads may overtake.
+    """
 
     before: DataFrame
     after: DataFrame
+    table: DataFrame | None = None
 
     def changed(self) -> DataFrame:
         """(repository_url, id) of each row added, changed or removed; an issue that moved counts in both places."""
@@ -93,7 +101,7 @@ class IssueModel:
         model = self.table()
         before = model.join(merge.key_side(issues, None, few), "id", "left_semi")
         self.job.merge(MODEL, rows)
-        return Refreshed(before, rows)
+        return Refreshed(before, rows, self.table())
 
 
 def affected(load: RunResult) -> DataFrame:
@@ -113,11 +121,12 @@ class ModelCopy:
     Each object writes a copy of its own in a new folder and only ever replaces what it wrote there.
     """
 
-    def __init__(self, model: IssueModel):
+    def __init__(self, model: IssueModel, table: DataFrame | None = None):
+        """``table`` is the model to start from, if a load may change it meanwhile."""
         self.model = model
         self.spark = model.job.spark
         self.folder = new_folder(self.spark, "issue-model-copy")
-        self._write(model.table())
+        self._write(model.table() if table is None else table)
 
     def _write(self, rows: DataFrame) -> None:
         """Replace the folders of the repositories that ``rows`` belong to."""
@@ -133,7 +142,8 @@ class ModelCopy:
         job = self.model.job
         changed = refreshed.changed().groupBy("repository_url").agg(F.count(F.lit(1)).alias("changed_rows"))
         changed = job.written("changed", changed.withColumn("repository", folder_name("repository_url")))
-        rows = self.model.table().withColumn("repository", folder_name("repository_url"))
+        table = self.model.table() if refreshed.table is None else refreshed.table
+        rows = table.withColumn("repository", folder_name("repository_url"))
         rows = rows.join(changed.select("repository"), "repository", "left_semi")
         held = rows.groupBy("repository").agg(F.count(F.lit(1)).alias("rows"))
         report = job.written("synced", changed.join(held, "repository", "left").select(
@@ -168,6 +178,24 @@ def folder_name(repository_url: str) -> Column:
     return F.coalesce(F.concat(F.lit("r"), F.sha2(F.col(repository_url), 256)), F.lit("none"))
 
 
+def follow(model: IssueModel, loads: Iterable[RunResult]) -> tuple[ModelCopy, list[DataFrame]]:
+    """Copy the model and bring the copy up to date after each load, in their order, while the next one runs.
+
+    The copy is never more than one load behind, and none starts after a write that failed.
+    """
+    spark = model.job.spark
+    with ThreadPoolExecutor(1) as pool:
+        first = beside(pool, spark, ModelCopy, model, model.table())
+        syncs = []
+        for load in loads:
+            refreshed = model.refresh(load)
+            copy = first.result()
+            if syncs:
+                syncs[-1].result()
+            syncs.append(beside(pool, spark, copy.sync, load.run_id, refreshed))
+        return first.result(), [sync.result() for sync in syncs]
+
+
 def refresh_issue_model(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed run and bring the issue model up to date after each; the model after the last."""
     job = ScheduledLoad(spark, folder)
@@ -181,8 +209,7 @@ def sync_model_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed run and keep the model's copy in storage current; each folder that a run rewrote."""
     job = ScheduledLoad(spark, folder)
     model = IssueModel(job)
-    copy = ModelCopy(model)
-    nothing = spark.createDataFrame([], "run_id bigint, repository_url string, changed_rows bigint, rows bigint")
-    report = reduce(DataFrame.unionByName, [copy.sync(load.run_id, model.refresh(load)) for load in job.each_run()], nothing)
+    copy, reports = follow(model, job.each_run())
     copy.verify()
-    return report
+    nothing = spark.createDataFrame([], "run_id bigint, repository_url string, changed_rows bigint, rows bigint")
+    return reduce(DataFrame.unionByName, reports, nothing)

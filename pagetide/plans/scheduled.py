@@ -29,6 +29,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -41,6 +42,7 @@ from pagetide.operators import merge
 from pagetide.operators.keyed_table import KeyedTable
 from pagetide.operators.tables import ensure_namespace
 from pagetide.plans import batches, cursors
+from pagetide.session import beside
 from pagetide.sources import landing, records, tables
 from pagetide.workspace import join, new_folder
 from pagetide.sources.landing_sql import COMMENT_CTES, CURSOR_CTES, ISSUE_CTES, with_ctes
@@ -270,9 +272,11 @@ class ScheduledLoad:
         folder = join(self.folder, "_pending", uuid.uuid4().hex)
         # Listed before they are read: a page that lands in between counts as late and is read again.
         pages = self.written("pages", self.landed_pages().where(F.col("run_id").isin(runs)), folder=folder)
-        self.quarantine_pages(runs)
-        batch, run_cursor = self.batches(runs, before, folder)
-        comments = self.written("comments", self.child_batch(runs, batch), "run_id", folder)
+        with ThreadPoolExecutor(1) as pool:
+            unusable = beside(pool, self.spark, self.quarantine_pages, runs)
+            batch, run_cursor = self.batches(runs, before, folder)
+            comments = self.written("comments", self.child_batch(runs, batch), "run_id", folder)
+            unusable.result()
         parts = {"batch": batch, "run_cursor": run_cursor, "comments": comments, "pages": pages}
         schemas = json.dumps({name: part.schema.jsonValue() for name, part in parts.items()})
         if keep:

@@ -1,11 +1,13 @@
 """The refreshed model and its copy against a rebuild after every load, and against counting row by row."""
 
 import os
+import threading
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 
-from pagetide.plans import replay, scheduled
+from pagetide.plans import issue_model, replay, scheduled
 from pagetide.plans.issue_model import IssueModel, ModelCopy, Refreshed
 from tests.compare import normalize
 
@@ -77,3 +79,42 @@ def test_moved_and_emptied_repositories(spark, data_root):
     assert sorted(map(tuple, report), key=str) == [(7, "b", 1, 0), (7, None, 1, 2)]
     copy.verify()
     assert len({os.path.dirname(f) for f in files(copy.folder)}) == 2
+
+
+def test_a_copy_holds_the_model_of_its_load(spark, data_root):
+    """Also if a later load changes the model before the copy is written."""
+    job = scheduled.ScheduledLoad(spark, os.path.join(data_root, "odd"))
+    model = IssueModel(job)
+    columns = model.table().schema
+    first, second, third = (
+        spark.createDataFrame([(1, "a", state, None, 0, 0, 0, None)], columns) for state in ("open", "closed", "reopened")
+    )
+    before = job.commit("issue_model", first)
+    copy = ModelCopy(model, before)
+    after = job.commit("issue_model", second)
+    job.commit("issue_model", third)
+    assert [tuple(r) for r in copy.sync(7, Refreshed(before, after, after)).collect()] == [(7, "a", 1, 1)]
+    assert [r.state for r in copy.read().collect()] == ["closed"]
+
+
+def test_the_next_load_runs_while_the_copy_is_written(spark, monkeypatch):
+    next_load, order = threading.Event(), []
+
+    class Copy:
+        def __init__(self, model, table):
+            order.append(table)
+
+        def sync(self, run_id, refreshed):
+            assert next_load.wait(60)
+            order.append((run_id, refreshed))
+            return run_id
+
+    def loads():
+        yield SimpleNamespace(run_id=1)
+        next_load.set()
+        yield SimpleNamespace(run_id=2)
+
+    monkeypatch.setattr(issue_model, "ModelCopy", Copy)
+    model = SimpleNamespace(job=SimpleNamespace(spark=spark), table=lambda: "stored", refresh=lambda load: f"after {load.run_id}")
+    assert issue_model.follow(model, loads())[1] == [1, 2]
+    assert order == ["stored", (1, "after 1"), (2, "after 2")]
